@@ -61,6 +61,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain files in ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = (s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (overwriting), through the cluster file system."""
     fs, hpath = _fs_and_path(spark, path)
