@@ -10,7 +10,7 @@ from shelfgraph import vocab
 
 def idf(df: Column, n_docs: Column) -> Column:
     """ln(1 + (N - df + 0.5) / (df + 0.5))."""
-    return F.log1p((n_docs - df + 0.5) / (df + 0.5))
+    return F.log(F.lit(1.0) + (n_docs - df + 0.5) / (df + 0.5))
 
 
 def bm25(idf_value: Column, tf: Column, dl: Column, avgdl: Column,

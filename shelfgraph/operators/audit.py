@@ -157,3 +157,93 @@ def author_book_titles(triples: DataFrame) -> DataFrame:
     names = smallest_english_name(triples, pairs.select("author_id").distinct(), "author_id")
     return pairs.join(names, "author_id", "left").select(
         "book_id", "title", "author_id", F.col("name").alias("author_name"))
+
+
+# Reference SQL (DuckDB) over a ``triples`` view holding the parsed dump.
+_BOOKS = """books AS (SELECT DISTINCT subject FROM triples
+                  WHERE predicate = 'type.object.type' AND object = 'book.book' AND NOT is_literal)"""
+_EN_NAMES = """en_names AS (SELECT subject, min(object) AS name FROM triples
+                     WHERE predicate = 'type.object.name' AND is_literal AND lang = 'en' GROUP BY subject)"""
+
+REFERENCE_IN_DEGREE_SQL = f"""
+WITH refs AS (SELECT DISTINCT subject, predicate, object FROM triples
+              WHERE NOT is_literal AND predicate <> 'type.object.type'),
+counts AS (SELECT object, count(*) AS refs, count(DISTINCT subject) AS subjects FROM refs GROUP BY object),
+top AS (SELECT *, row_number() OVER (ORDER BY refs DESC, object) AS rk FROM counts QUALIFY rk <= 100),
+{_EN_NAMES}
+SELECT CAST(rk AS INTEGER) AS rank, object, refs AS "references", subjects, en_names.name AS name
+FROM top LEFT JOIN en_names ON en_names.subject = top.object
+"""
+
+DANGLING_REFERENCES_SQL = """
+SELECT DISTINCT subject, predicate, object FROM triples
+WHERE predicate IN ('book.written_work.author', 'book.book.genre', 'book.book.editions', 'book.author.works_written')
+  AND NOT is_literal AND object NOT IN (SELECT subject FROM triples)
+"""
+
+INVERSE_LINK_MISMATCHES_SQL = """
+WITH b AS (SELECT DISTINCT subject AS book_id, object AS author_id FROM triples
+           WHERE predicate = 'book.written_work.author' AND NOT is_literal),
+w AS (SELECT DISTINCT object AS book_id, subject AS author_id FROM triples
+      WHERE predicate = 'book.author.works_written' AND NOT is_literal)
+SELECT book_id, author_id, 'book' AS stated_by FROM (SELECT * FROM b EXCEPT SELECT * FROM w)
+UNION ALL
+SELECT book_id, author_id, 'author' AS stated_by FROM (SELECT * FROM w EXCEPT SELECT * FROM b)
+"""
+
+NAMESAKE_AUTHORS_SQL = """
+WITH authors AS (SELECT DISTINCT subject FROM triples
+                 WHERE predicate = 'type.object.type' AND object = 'book.author' AND NOT is_literal),
+names AS (SELECT DISTINCT subject, object AS name FROM triples
+          WHERE predicate = 'type.object.name' AND is_literal AND lang = 'en'
+            AND subject IN (SELECT subject FROM authors))
+SELECT name, count(*) AS authors, list_sort(list(subject)) AS author_ids
+FROM names GROUP BY name HAVING count(*) >= 2
+"""
+
+SHARED_ISBNS_SQL = """
+SELECT object AS isbn13, count(DISTINCT subject) AS editions, list_sort(list(DISTINCT subject)) AS edition_ids
+FROM triples WHERE predicate = 'media_common.cataloged_instance.isbn13'
+GROUP BY object HAVING count(DISTINCT subject) >= 2
+"""
+
+BOOKS_MISSING_ATTRIBUTES_SQL = f"""
+WITH {_BOOKS},
+flags AS (
+    SELECT b.subject AS id,
+           coalesce(bool_or(t.predicate = 'type.object.name' AND t.is_literal AND t.lang = 'en'), false) AS has_name,
+           coalesce(bool_or(t.predicate = 'common.topic.description' AND t.is_literal AND t.lang = 'en'), false)
+               AS has_description,
+           coalesce(bool_or(t.predicate = 'book.written_work.author'), false) AS has_author,
+           coalesce(bool_or(t.predicate = 'book.book.editions'), false) AS has_edition,
+           coalesce(bool_or(t.predicate IN ('book.written_work.date_of_first_publication', 'book.book.genre')), false)
+               AS has_other
+    FROM books b LEFT JOIN triples t ON t.subject = b.subject
+    GROUP BY b.subject
+)
+SELECT id, has_name, has_description, has_author, has_edition,
+       has_name OR has_description OR has_author OR has_edition OR has_other AS in_catalog
+FROM flags WHERE NOT (has_name AND has_description AND has_author AND has_edition)
+"""
+
+PROLIFIC_AUTHORS_SQL = f"""
+WITH {_BOOKS}, {_EN_NAMES},
+links AS (SELECT DISTINCT subject AS book, object AS author_id FROM triples
+          WHERE predicate = 'book.written_work.author' AND subject IN (SELECT subject FROM books)),
+counts AS (SELECT author_id, count(*) AS books FROM links GROUP BY author_id),
+top AS (SELECT *, row_number() OVER (ORDER BY books DESC, author_id) AS rk FROM counts QUALIFY rk <= 100)
+SELECT CAST(rk AS INTEGER) AS rank, author_id, en_names.name AS name, books
+FROM top LEFT JOIN en_names ON en_names.subject = top.author_id
+"""
+
+AUTHOR_BOOK_TITLES_SQL = f"""
+WITH {_BOOKS}, {_EN_NAMES},
+titles AS (SELECT DISTINCT subject AS book_id, object AS title FROM triples
+           WHERE predicate = 'type.object.name' AND is_literal AND lang = 'en'
+             AND subject IN (SELECT subject FROM books)),
+links AS (SELECT DISTINCT subject AS book_id, object AS author_id FROM triples
+          WHERE predicate = 'book.written_work.author')
+SELECT titles.book_id, title, links.author_id, en_names.name AS author_name
+FROM titles JOIN links ON links.book_id = titles.book_id
+LEFT JOIN en_names ON en_names.subject = links.author_id
+"""

@@ -87,3 +87,71 @@ def genre_book_counts(catalog: DataFrame) -> DataFrame:
     """Number of catalog books whose genres contain each value."""
     return (catalog.select("id", F.explode(F.array_distinct("genres")).alias("genre"))
             .groupBy("genre").agg(F.count(F.lit(1)).alias("books")))
+
+
+# Reference SQL (DuckDB) over a ``triples`` view holding the parsed dump.
+BOOK_CATALOG_SQL = """
+WITH t AS (SELECT DISTINCT subject, predicate, object, is_literal, lang, datatype FROM triples),
+books AS (SELECT DISTINCT subject AS id FROM t
+          WHERE predicate = 'type.object.type' AND object = 'book.book' AND NOT is_literal),
+facts AS (
+    SELECT subject AS id, predicate, object, is_literal FROM t
+    WHERE subject IN (SELECT id FROM books)
+      AND ((predicate IN ('type.object.name', 'common.topic.description') AND is_literal AND lang = 'en')
+           OR predicate IN ('book.written_work.date_of_first_publication', 'book.written_work.author',
+                            'book.book.genre', 'book.book.editions'))
+),
+names AS (SELECT subject, object AS name FROM t
+          WHERE predicate = 'type.object.name' AND is_literal AND lang = 'en'),
+vals AS (
+    SELECT id, predicate, object AS value FROM facts
+    WHERE predicate IN ('type.object.name', 'common.topic.description', 'book.written_work.date_of_first_publication')
+       OR (predicate IN ('book.written_work.author', 'book.book.genre') AND is_literal)
+    UNION ALL
+    SELECT f.id, f.predicate, coalesce(n.name, f.object) FROM facts f LEFT JOIN names n ON n.subject = f.object
+    WHERE f.predicate IN ('book.written_work.author', 'book.book.genre') AND NOT f.is_literal
+),
+edition_ids AS (SELECT DISTINCT object AS eid FROM facts WHERE predicate = 'book.book.editions' AND NOT is_literal),
+edition_recs AS (
+    SELECT eid,
+           coalesce(list_sort(list(DISTINCT object) FILTER (
+               WHERE predicate = 'type.object.name' AND is_literal AND lang = 'en')), []::VARCHAR[]) AS names,
+           coalesce(list_sort(list(DISTINCT object) FILTER (
+               WHERE predicate = 'media_common.cataloged_instance.isbn13')), []::VARCHAR[]) AS isbn13,
+           coalesce(list_sort(list(DISTINCT object) FILTER (
+               WHERE predicate = 'book.book_edition.publication_date')), []::VARCHAR[]) AS publication_dates
+    FROM edition_ids LEFT JOIN t ON t.subject = edition_ids.eid GROUP BY eid
+),
+editions AS (
+    SELECT f.id, {'id': f.object,
+                  'names': coalesce(r.names, []::VARCHAR[]),
+                  'isbn13': coalesce(r.isbn13, []::VARCHAR[]),
+                  'publication_dates': coalesce(r.publication_dates, []::VARCHAR[])} AS e
+    FROM facts f LEFT JOIN edition_recs r ON r.eid = f.object AND NOT f.is_literal
+    WHERE f.predicate = 'book.book.editions'
+),
+v AS (
+    SELECT id,
+           list_sort(list(DISTINCT value) FILTER (WHERE predicate = 'type.object.name')) AS names,
+           list_sort(list(DISTINCT value) FILTER (WHERE predicate = 'common.topic.description')) AS descriptions,
+           list_sort(list(DISTINCT value) FILTER (
+               WHERE predicate = 'book.written_work.date_of_first_publication')) AS first_published,
+           list_sort(list(DISTINCT value) FILTER (WHERE predicate = 'book.written_work.author')) AS authors,
+           list_sort(list(DISTINCT value) FILTER (WHERE predicate = 'book.book.genre')) AS genres
+    FROM vals GROUP BY id
+),
+e AS (SELECT id, list_sort(list(DISTINCT e)) AS editions FROM editions GROUP BY id)
+SELECT ids.id,
+       coalesce(v.names, []::VARCHAR[]) AS names,
+       coalesce(v.descriptions, []::VARCHAR[]) AS descriptions,
+       coalesce(v.first_published, []::VARCHAR[]) AS first_published,
+       coalesce(v.authors, []::VARCHAR[]) AS authors,
+       coalesce(v.genres, []::VARCHAR[]) AS genres,
+       coalesce(e.editions, []) AS editions
+FROM (SELECT DISTINCT id FROM facts) ids LEFT JOIN v ON v.id = ids.id LEFT JOIN e ON e.id = ids.id
+"""
+
+# Over a ``catalog`` view holding the output of BOOK_CATALOG_SQL.
+GENRE_BOOK_COUNTS_SQL = """
+SELECT genre, count(DISTINCT id) AS books FROM (SELECT id, unnest(genres) AS genre FROM catalog) GROUP BY genre
+"""

@@ -111,3 +111,39 @@ def author_records(entities: DataFrame) -> DataFrame:
 def count_entities_by_type(entities: DataFrame) -> DataFrame:
     """Number of distinct ids filed under each type."""
     return entities.groupBy("entity_type").agg(F.countDistinct("id").alias("entities"))
+
+
+# Reference SQL (DuckDB) over a ``triples`` view holding the parsed dump.
+LABEL_LISTS_SQL = """
+SELECT subject, list_sort(list(DISTINCT object)) AS names
+FROM triples WHERE predicate = 'type.object.name' AND is_literal AND lang = 'en'
+GROUP BY subject
+"""
+
+EDITION_RECORDS_SQL = """
+WITH ids AS (
+    SELECT subject AS id FROM triples
+    WHERE predicate = 'type.object.type' AND object = 'book.book_edition' AND NOT is_literal
+    UNION
+    SELECT object FROM triples WHERE predicate = 'book.book.editions' AND NOT is_literal
+)
+SELECT id,
+       coalesce(list_sort(list(DISTINCT object) FILTER (
+           WHERE predicate = 'type.object.name' AND is_literal AND lang = 'en')), []::VARCHAR[]) AS names,
+       coalesce(list_sort(list(DISTINCT object) FILTER (
+           WHERE predicate = 'media_common.cataloged_instance.isbn13')), []::VARCHAR[]) AS isbn13,
+       coalesce(list_sort(list(DISTINCT object) FILTER (
+           WHERE predicate = 'book.book_edition.publication_date')), []::VARCHAR[]) AS publication_dates
+FROM ids LEFT JOIN triples ON triples.subject = ids.id
+GROUP BY id
+"""
+
+ENTITY_RECORDS_SQL = """
+WITH facts AS (SELECT DISTINCT subject, predicate, object, lang, datatype FROM triples),
+per_predicate AS (
+    SELECT subject, predicate, count(*) AS n, list_sort(list(DISTINCT object)) AS vals
+    FROM facts GROUP BY subject, predicate
+)
+SELECT subject, sum(n)::BIGINT AS n_triples, map_from_entries(list({'k': predicate, 'v': vals})) AS attrs
+FROM per_predicate GROUP BY subject
+"""

@@ -69,3 +69,52 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     status = (F.when(F.col("id").isNull() | F.col("id").rlike(r"^\s*$"), F.lit("empty_id"))
               .when(~text.rlike(r"[\p{L}\p{N}]"), F.lit("no_words")).otherwise(F.lit("ok")))
     return rows.select("id", "batch_no", status.alias("status"))
+
+
+# Reference SQL (DuckDB) over the ``catalog_feed`` table.
+UPSERT_CATALOG_FEED_SQL = """
+SELECT id, batch_no, delivered_at, names, descriptions, first_published, authors, genres, editions
+FROM catalog_feed
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered_at DESC, batch_no DESC) = 1
+"""
+
+FEED_CHANGE_LOG_SQL = """
+WITH d AS (SELECT * FROM catalog_feed QUALIFY row_number() OVER (PARTITION BY id, batch_no) = 1),
+w AS (
+    SELECT id, batch_no,
+           lag(batch_no) OVER win AS previous_batch_no,
+           row_number() OVER win AS rn,
+           [CASE WHEN authors IS DISTINCT FROM lag(authors) OVER win THEN 'authors' END,
+            CASE WHEN descriptions IS DISTINCT FROM lag(descriptions) OVER win THEN 'descriptions' END,
+            CASE WHEN editions IS DISTINCT FROM lag(editions) OVER win THEN 'editions' END,
+            CASE WHEN first_published IS DISTINCT FROM lag(first_published) OVER win THEN 'first_published' END,
+            CASE WHEN genres IS DISTINCT FROM lag(genres) OVER win THEN 'genres' END,
+            CASE WHEN names IS DISTINCT FROM lag(names) OVER win THEN 'names' END] AS flags
+    FROM d WINDOW win AS (PARTITION BY id ORDER BY delivered_at, batch_no)
+)
+SELECT id, batch_no, previous_batch_no, list_filter(flags, lambda x: x IS NOT NULL) AS changed
+FROM w WHERE rn > 1
+"""
+
+VALIDATE_CATALOG_FEED_SQL = r"""
+WITH d AS (SELECT * FROM catalog_feed QUALIFY row_number() OVER (PARTITION BY id, batch_no) = 1),
+texts AS (
+    SELECT id, batch_no,
+           concat_ws(' ',
+               array_to_string(list_filter(coalesce(names, []), lambda x: x IS NOT NULL), ' '),
+               array_to_string(list_filter(coalesce(descriptions, []), lambda x: x IS NOT NULL), ' '),
+               array_to_string(list_filter(coalesce(first_published, []), lambda x: x IS NOT NULL), ' '),
+               array_to_string(list_filter(coalesce(authors, []), lambda x: x IS NOT NULL), ' '),
+               array_to_string(list_filter(coalesce(genres, []), lambda x: x IS NOT NULL), ' '),
+               array_to_string(list_filter(flatten(list_transform(list_filter(coalesce(editions, []),
+                   lambda e: e IS NOT NULL),
+                   lambda e: coalesce(e.names, []) || coalesce(e.isbn13, []) || coalesce(e.publication_dates, []))),
+                   lambda x: x IS NOT NULL), ' ')) AS txt
+    FROM d
+)
+SELECT id, batch_no,
+       CASE WHEN id IS NULL OR regexp_matches(id, '^\s*$') THEN 'empty_id'
+            WHEN NOT regexp_matches(coalesce(txt, ''), '[\p{L}\p{N}]') THEN 'no_words'
+            ELSE 'ok' END AS status
+FROM texts
+"""

@@ -105,3 +105,83 @@ def top_terms(stats: DataFrame, postings: DataFrame, k: int = 100) -> DataFrame:
     totals = postings.join(ranked.select("field", "term"), ["field", "term"], "left_semi").groupBy(
         "field", "term").agg(F.sum("tf").alias("total_tf"))
     return ranked.join(totals, ["field", "term"]).select("field", "rank", "term", "df", "total_tf")
+
+
+# Reference SQL (DuckDB) over the ``catalog_feed`` table: the indexed records and
+# the index tables built from them.  Words are matched by the same pattern.
+INDEXED_RECORDS_SQL = """
+SELECT * FROM catalog_feed
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered_at, batch_no) = 1
+"""
+
+FIELDS_SQL = """
+WITH r AS (
+    SELECT id, names, descriptions, first_published, authors, genres,
+           list_filter(coalesce(editions, []), lambda e: e IS NOT NULL) AS eds
+    FROM records
+),
+v AS (
+    SELECT id,
+           list_filter(coalesce(names, []::VARCHAR[]), lambda x: x IS NOT NULL) AS names,
+           list_filter(coalesce(descriptions, []::VARCHAR[]), lambda x: x IS NOT NULL) AS descriptions,
+           list_filter(coalesce(first_published, []::VARCHAR[]), lambda x: x IS NOT NULL) AS first_published,
+           list_filter(coalesce(authors, []::VARCHAR[]), lambda x: x IS NOT NULL) AS authors,
+           list_filter(coalesce(genres, []::VARCHAR[]), lambda x: x IS NOT NULL) AS genres,
+           flatten(list_transform(eds, lambda e: list_filter(coalesce(e.names, []::VARCHAR[]), lambda x: x IS NOT NULL)))
+               AS ed_names,
+           flatten(list_transform(eds, lambda e: list_filter(coalesce(e.isbn13, []::VARCHAR[]), lambda x: x IS NOT NULL)))
+               AS ed_isbn,
+           flatten(list_transform(eds, lambda e: list_filter(coalesce(e.publication_dates, []::VARCHAR[]),
+                                                             lambda x: x IS NOT NULL))) AS ed_dates
+    FROM r
+),
+per_field AS (
+    SELECT id, unnest([
+        {'field': 'id', 'vals': [id]},
+        {'field': 'type.object.name', 'vals': names || ed_names},
+        {'field': 'common.topic.description', 'vals': descriptions},
+        {'field': 'book.written_work.date_of_first_publication', 'vals': first_published},
+        {'field': 'book.written_work.author', 'vals': authors},
+        {'field': 'book.book.genre', 'vals': genres},
+        {'field': 'media_common.cataloged_instance.isbn13', 'vals': ed_isbn},
+        {'field': 'book.book_edition.publication_date', 'vals': ed_dates},
+        {'field': 'book.book.editions', 'vals': ed_names || ed_isbn || ed_dates}]) AS fv
+    FROM v
+)
+SELECT id, fv.field AS field, CAST(i - 1 AS INTEGER) AS value_idx, fv.vals[i] AS value
+FROM per_field, generate_series(1, len(fv.vals)) AS g(i)
+"""
+
+POSTINGS_SQL = r"""
+WITH w AS (
+    SELECT id, field, value_idx,
+           regexp_extract_all(lower(value), '[\p{L}\p{N}][\p{L}\p{M}\p{N}_]*') AS ws
+    FROM fields
+),
+occ AS (
+    SELECT id, field, ws[i] AS term, CAST(value_idx AS BIGINT) * 4294967296 + (i - 1) AS position
+    FROM w, generate_series(1, len(ws)) AS g(i)
+)
+SELECT field, term, id, CAST(count(*) AS INTEGER) AS tf, list_sort(list(position)) AS positions
+FROM occ GROUP BY field, term, id
+"""
+
+DOC_LENGTHS_SQL = """
+SELECT field, id, CAST(sum(tf) AS BIGINT) AS dl FROM postings GROUP BY field, id
+"""
+
+TERM_STATS_SQL = """
+SELECT field, term, count(*) AS df FROM postings GROUP BY field, term
+"""
+
+FIELD_STATS_SQL = """
+SELECT field, count(*) AS n_docs, CAST(sum(dl) AS DOUBLE) / count(*) AS avgdl FROM doc_lengths GROUP BY field
+"""
+
+TOP_TERMS_SQL = """
+SELECT field, CAST(rank AS INTEGER) AS rank, term, df, total_tf FROM (
+    SELECT field, term, count(*) AS df, CAST(sum(tf) AS BIGINT) AS total_tf,
+           row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, term) AS rank
+    FROM postings GROUP BY field, term
+) WHERE rank <= 100
+"""

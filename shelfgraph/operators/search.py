@@ -341,3 +341,20 @@ def count_hits(hits: DataFrame, k: int = vocab.DEFAULT_K) -> DataFrame:
     """(total, returned): the true number of hits and how many the ``k`` limit returns."""
     return hits.agg(F.count(F.lit(1)).alias("total")).select(
         "total", F.least(F.col("total"), F.lit(k).cast("bigint")).alias("returned"))
+
+
+# Reference SQL (DuckDB) for one-word and any-word searches over the ``postings``,
+# ``doc_lengths``, ``term_stats`` and ``field_stats`` views; {field} and {terms}
+# are filled in by the caller.
+TERM_SCORES_SQL = """
+SELECT p.id, p.term,
+       ln(1 + (fs.n_docs - ts.df + 0.5) / (ts.df + 0.5)) * p.tf
+       / (p.tf + 1.2 * (0.25 + 0.75 * dl.dl / fs.avgdl)) AS score
+FROM postings p
+JOIN term_stats ts ON ts.field = p.field AND ts.term = p.term
+JOIN field_stats fs ON fs.field = p.field
+JOIN doc_lengths dl ON dl.field = p.field AND dl.id = p.id
+WHERE p.field = '{field}' AND p.term IN ({terms})
+"""
+
+MATCH_ANY_SQL = "SELECT id, sum(score) AS score FROM ({term_scores}) GROUP BY id"

@@ -108,3 +108,41 @@ def language_tag_counts(triples: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("literals"),
         F.countDistinct("subject").alias("subjects"),
     )
+
+
+# Reference SQL (DuckDB) over a ``triples`` view holding the parsed dump.
+DEDUP_TRIPLES_SQL = """
+SELECT subject, predicate, object, is_literal, lang, datatype,
+       count(*) AS occurrences, min(line_no) AS first_line_no
+FROM triples GROUP BY subject, predicate, object, is_literal, lang, datatype
+"""
+
+SHORTEN_PREDICATES_SQL = r"""
+SELECT predicate, regexp_replace(predicate, '^type\.[A-Za-z0-9_]+\.', '') AS short_name, count(*) AS triples
+FROM triples GROUP BY predicate
+"""
+
+SUBJECTS_MATCHING_TYPES_SQL = r"""
+SELECT subject, list_sort(list(DISTINCT p)) AS matched
+FROM triples, (VALUES ('book\.book_edition'), ('book\.author'), ('book\.book\.genre')) AS pats(p)
+WHERE regexp_matches(object, p)
+GROUP BY subject
+"""
+
+PREVIEW_TRIPLES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY subject, predicate, object, line_no) AS INTEGER) AS ord,
+       line_no, subject, predicate, object, lang, datatype
+FROM triples QUALIFY ord <= 20
+"""
+
+PREDICATE_PROFILE_SQL = """
+SELECT predicate, count(*) AS triples, count(DISTINCT subject) AS subjects, count(DISTINCT object) AS objects,
+       count(*) FILTER (WHERE is_literal) AS literals, count(*) FILTER (WHERE lang = 'en') AS english,
+       CAST(max(length(object)) AS INTEGER) AS max_object_chars
+FROM triples GROUP BY predicate
+"""
+
+LANGUAGE_TAG_COUNTS_SQL = """
+SELECT predicate, lang, count(*) AS literals, count(DISTINCT subject) AS subjects
+FROM triples WHERE is_literal GROUP BY predicate, lang
+"""
