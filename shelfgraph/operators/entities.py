@@ -9,7 +9,8 @@ from shelfgraph import vocab
 from shelfgraph.functions.labels import distinct_texts, pick_label
 from shelfgraph.operators.triples import distinct_statements, english, subjects_of_type
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def _empty_strings():
+    return F.array().cast("array<string>")
 
 
 def label_lists(triples: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def edition_records_of(triples: DataFrame, ids: DataFrame) -> DataFrame:
     )
     return ids.join(grouped, "id", "left").select(
         "id",
-        *[F.coalesce(c, EMPTY_STRINGS).alias(c) for c in ("names", "isbn13", "publication_dates")])
+        *[F.coalesce(c, _empty_strings()).alias(c) for c in ("names", "isbn13", "publication_dates")])
 
 
 def edition_records(triples: DataFrame) -> DataFrame:
