@@ -26,10 +26,15 @@ REFERENCE_COLUMNS = {vocab.AUTHOR: "authors", vocab.GENRE: "genres"}
 CATALOG_COLUMNS = [f.name for f in schemas.CATALOG.fields]
 
 
-def book_facts(triples: DataFrame) -> DataFrame:
-    """Distinct facts of books for the six catalog predicates (English only for texts)."""
+def book_facts(triples: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Distinct facts of books for the six catalog predicates (English only for texts).
+
+    With ``only`` (a frame of ``id``), just the facts of those ids are kept.
+    """
     pred = F.col("predicate")
     books = subjects_of_type(triples, vocab.BOOK)
+    if only is not None:
+        books = books.join(only.select("id").distinct(), "id", "left_semi")
     wanted = triples.where(
         (pred.isin(vocab.NAME, vocab.DESCRIPTION) & F.col("is_literal") & english())
         | pred.isin(vocab.FIRST_PUBLISHED, vocab.AUTHOR, vocab.GENRE, vocab.EDITIONS))
@@ -46,10 +51,13 @@ def resolve_labels(refs: DataFrame, triples: DataFrame) -> DataFrame:
     return joined.select("id", "predicate", F.coalesce(F.col("name"), F.col("object")).alias("value"))
 
 
-def build_catalog(triples: DataFrame) -> DataFrame:
-    """Triples -> ``catalog`` (id, names, descriptions, first_published, authors, genres, editions)."""
+def build_catalog(triples: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Triples -> ``catalog`` (id, names, descriptions, first_published, authors, genres, editions).
+
+    With ``only`` (a frame of ``id``) just those books' records are built.
+    """
     t = distinct_statements(triples)
-    facts = book_facts(t)
+    facts = book_facts(t, only)
     pred = F.col("predicate")
     is_ref = pred.isin(*REFERENCE_COLUMNS) & ~F.col("is_literal")
 

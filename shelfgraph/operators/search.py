@@ -358,3 +358,47 @@ WHERE p.field = '{field}' AND p.term IN ({terms})
 """
 
 MATCH_ANY_SQL = "SELECT id, sum(score) AS score FROM ({term_scores}) GROUP BY id"
+
+# Phrase search over the ``fields``, ``term_stats`` and ``field_stats`` views, for a
+# phrase of at least one word; {field} and {words} (a quoted list, repeats kept) are
+# filled in by the caller.
+PHRASE_SQL = r"""
+WITH q AS (SELECT [{words}] AS qw),
+w AS (SELECT id, regexp_extract_all(lower(value), '[\p{{L}}\p{{N}}][\p{{L}}\p{{M}}\p{{N}}_]*') AS ws
+      FROM fields WHERE field = '{field}'),
+starts AS (
+    SELECT id, count(*) AS pf FROM w, q, generate_series(1, len(ws) - len(qw) + 1) AS g(i)
+    WHERE ws[i:i + len(qw) - 1] = qw GROUP BY id
+),
+idf AS (
+    SELECT sum(ln(1 + (fs.n_docs - ts.df + 0.5) / (ts.df + 0.5))) AS s
+    FROM (SELECT unnest(qw) AS term FROM q) t
+    JOIN term_stats ts ON ts.field = '{field}' AND ts.term = t.term
+    JOIN field_stats fs ON fs.field = '{field}'
+)
+SELECT starts.id, idf.s * pf / (pf + 1.2 * (0.25 + 0.75 * dl.dl / fs.avgdl)) AS score
+FROM starts, idf, field_stats fs, doc_lengths dl
+WHERE fs.field = '{field}' AND dl.field = '{field}' AND dl.id = starts.id
+"""
+
+# The best {k} of a hits query {hits} with the stored fields, as search_books returns them.
+SEARCH_BOOKS_SQL = """
+WITH top AS (
+    SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, round(score, 6) AS score
+    FROM ({hits}) QUALIFY rank <= {k}
+),
+stored AS (
+    SELECT f.id,
+           list_sort(list(value) FILTER (WHERE field = 'type.object.name')) AS names,
+           list_sort(list(value) FILTER (WHERE field = 'common.topic.description')) AS descriptions,
+           list_sort(list(value) FILTER (WHERE field = 'book.written_work.author')) AS authors,
+           list_sort(list(value) FILTER (WHERE field = 'book.written_work.date_of_first_publication'))
+               AS first_published,
+           list_sort(list(value) FILTER (WHERE field = 'book.book.editions')) AS editions
+    FROM fields f WHERE f.id IN (SELECT id FROM top) GROUP BY f.id
+)
+SELECT rank, top.id, score, coalesce(names, []::VARCHAR[]) AS names,
+       coalesce(descriptions, []::VARCHAR[]) AS descriptions, coalesce(authors, []::VARCHAR[]) AS authors,
+       coalesce(first_published, []::VARCHAR[]) AS first_published, coalesce(editions, []::VARCHAR[]) AS editions
+FROM top LEFT JOIN stored ON stored.id = top.id
+"""

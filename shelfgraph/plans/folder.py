@@ -309,7 +309,7 @@ def match_any(spark: SparkSession, folder: str, field: str = vocab.DESCRIPTION,
 
 
 def match_phrase(spark: SparkSession, folder: str, field: str = vocab.NAME,
-                 text: str = "Lyrvo of the Kiendsurk") -> DataFrame:
+                 text: str = "Veamdut Lyrvo") -> DataFrame:
     return search.match_phrase(feed_index(spark, folder), field, text)
 
 
@@ -356,7 +356,7 @@ def match_all_except(spark: SparkSession, folder: str, field: str = vocab.NAME,
     return search.match_all_except(feed_index(spark, folder), field, text)
 
 
-def search_books(spark: SparkSession, folder: str, field: str = vocab.NAME, text: str = "Lyrvo of the Kiendsurk",
+def search_books(spark: SparkSession, folder: str, field: str = vocab.NAME, text: str = "the Kiendsurk",
                  phrase: bool = True, k: int = vocab.DEFAULT_K) -> DataFrame:
     return search.search_books(feed_index(spark, folder), field, text, phrase, k)
 

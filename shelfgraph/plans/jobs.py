@@ -107,7 +107,7 @@ def index_dump_catalog(spark: SparkSession, dump_path: str, prefixes_path: str,
     return index_records(spark, catalog_io.read_catalog(spark, catalog_path), f"{out_dir}/index")
 
 
-def _batch_key(row) -> str:
+def batch_key(row) -> str:
     return f"{row.delivered_at.isoformat()}|{row.batch_no}"
 
 
@@ -141,7 +141,7 @@ def append_to_index(spark: SparkSession, feed_path: str, index_path: str) -> Ind
     index = Index(spark, index_path)
     for b in feed_batches(feed):
         rows = feed.where((F.col("delivered_at") == F.lit(b.delivered_at)) & (F.col("batch_no") == b.batch_no))
-        append_batch(index, rows, _batch_key(b))
+        append_batch(index, rows, batch_key(b))
     return index
 
 
@@ -155,7 +155,7 @@ def upsert_feed(spark: SparkSession, feed_path: str, table_path: str) -> DataFra
     versions = storage.list_files(spark, f"{table_path}/_versions")
     applied = {storage.read_text(spark, f"{table_path}/_versions/{v}") for v in versions}
     for b in feed_batches(feed):
-        key = _batch_key(b)
+        key = batch_key(b)
         if key in applied:
             continue
         rows = feed.where((F.col("delivered_at") == F.lit(b.delivered_at)) & (F.col("batch_no") == b.batch_no))

@@ -66,7 +66,16 @@ def all_queries() -> dict[str, str]:
         field="common.topic.description", terms=_quoted(["staidreas", "gydrieth", "jouththai"])))
     match_term_body = "SELECT id, score FROM ({}) AS s".format(search.TERM_SCORES_SQL.format(
         field="type.object.name", terms=_quoted(["lyrvo"])))
+    phrase_body = search.PHRASE_SQL.format(field="type.object.name", words=_quoted(["veamdut", "lyrvo"]))
+    books_body = search.SEARCH_BOOKS_SQL.format(k=50, hits=search.PHRASE_SQL.format(
+        field="type.object.name", words=_quoted(["the", "kiendsurk"])))
+    count_body = "SELECT count(*) AS total, least(count(*), 50) AS returned FROM ({}) AS h".format(
+        search.MATCH_ANY_SQL.format(term_scores=search.TERM_SCORES_SQL.format(
+            field="common.topic.description", terms=_quoted(["traixsiend"]))))
     return {
+        "match_phrase": _over_index(phrase_body),
+        "search_books": _over_index(books_body),
+        "count_search_hits": _over_index(count_body),
         "read_triples": triples_sql(),
         "quarantine_rejected_lines": rejects_sql(),
         "dedup_triples": _over_triples(triples.DEDUP_TRIPLES_SQL),
