@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph import vocab
 from shelfgraph.functions.labels import distinct_texts, pick_label
-from shelfgraph.operators.triples import distinct_statements, english, subjects_of_type
+from shelfgraph.operators.triples import distinct_statements, english, subjects_of_type, typed_entities
 
 def _empty_strings():
     return F.array().cast("array<string>")
@@ -78,8 +78,7 @@ def entities_by_type(triples: DataFrame, pattern: str = "book") -> DataFrame:
     value then lang with NULL first; datatypes are dropped.  An entity with two
     matching types gives two rows.
     """
-    types = (triples.where((F.col("predicate") == vocab.TYPE) & F.col("object").contains(pattern))
-             .select(F.col("subject").alias("id"), F.col("object").alias("entity_type")).distinct())
+    types = typed_entities(triples, pattern)
     values = triples.join(types.select("id").distinct(), triples.subject == F.col("id"), "left_semi")
     values = values.select("subject", "predicate",
                            F.struct(F.col("object").alias("value"), F.col("lang")).alias("v")).distinct()

@@ -17,16 +17,23 @@ def distinct_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["id", "batch_no"])
 
 
+_REST = FEED_COLUMNS[1:]
+
+
 def first_versions(feed: DataFrame) -> DataFrame:
-    """Per id, the feed row with the smallest (delivered_at, batch_no)."""
-    row = F.min_by(F.struct(*FEED_COLUMNS), F.struct("delivered_at", "batch_no"))
-    return feed.groupBy("id").agg(row.alias("r")).select("r.*")
+    """Per id, the feed row with the smallest (delivered_at, batch_no).
+
+    The id stays the grouping column (not a field unpacked from the chosen row),
+    so the result keeps its hash partitioning by id for later per-id work.
+    """
+    row = F.min_by(F.struct(*_REST), F.struct("delivered_at", "batch_no"))
+    return feed.groupBy("id").agg(row.alias("r")).select("id", *[F.col(f"r.{c}").alias(c) for c in _REST])
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:
     """Per id, the feed row with the largest (delivered_at, batch_no)."""
-    row = F.max_by(F.struct(*FEED_COLUMNS), F.struct("delivered_at", "batch_no"))
-    return feed.groupBy("id").agg(row.alias("r")).select("r.*")
+    row = F.max_by(F.struct(*_REST), F.struct("delivered_at", "batch_no"))
+    return feed.groupBy("id").agg(row.alias("r")).select("id", *[F.col(f"r.{c}").alias(c) for c in _REST])
 
 
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -35,6 +35,39 @@ def english_names(triples: DataFrame) -> DataFrame:
             .select("subject", F.col("object").alias("name")).distinct())
 
 
+def distinct_subjects(triples: DataFrame) -> DataFrame:
+    """The distinct ids (``subject``) of a set of triples."""
+    return triples.select("subject").distinct()
+
+
+def filter_language(triples: DataFrame, predicate: str, lang: str = vocab.ENGLISH) -> DataFrame:
+    """One predicate's literal values in one language (tag compared exactly)."""
+    return triples.where((F.col("predicate") == predicate) & F.col("is_literal") & (F.col("lang") == lang))
+
+
+def select_attributes(triples: DataFrame, plain: Sequence[str], text: Sequence[str] = (),
+                      lang: str = vocab.ENGLISH) -> DataFrame:
+    """Triples of the ``plain`` predicates, and of the ``text`` predicates in language ``lang`` only."""
+    pred = F.col("predicate")
+    return triples.where(pred.isin(list(plain)) | (pred.isin(list(text)) & F.col("is_literal") & (F.col("lang") == lang)))
+
+
+def typed_entities(triples: DataFrame, pattern: str) -> DataFrame:
+    """(id, entity_type) for every type of an entity whose name contains ``pattern``."""
+    return (triples.where((F.col("predicate") == vocab.TYPE) & F.col("object").contains(pattern))
+            .select(F.col("subject").alias("id"), F.col("object").alias("entity_type")).distinct())
+
+
+def with_short_predicates(triples: DataFrame) -> DataFrame:
+    """Triples with ``type.<word>.`` dropped from the front of each predicate."""
+    return triples.withColumn("predicate", F.regexp_replace("predicate", r"^type\.[A-Za-z0-9_]+\.", ""))
+
+
+def order_by_subject(df: DataFrame) -> DataFrame:
+    """A global sort by subject, for presenting output (never needed before grouping)."""
+    return df.orderBy("subject")
+
+
 def dedup_triples(triples: DataFrame) -> DataFrame:
     """Distinct statements with how often each occurs and its first line number."""
     return triples.groupBy(*STATEMENT_KEY).agg(

@@ -280,6 +280,10 @@ def top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return index_ops.top_terms(index.term_stats(), index.postings(), k)
 
 
+def approx_top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    return index_ops.approx_top_terms(feed_index(spark, folder).postings(), k)
+
+
 def upsert_catalog_feed(spark: SparkSession, folder: str) -> DataFrame:
     f = table(folder, "catalog_feed")
     return jobs.upsert_feed(spark, f, storage.job_dir(spark, "current-feed", f))

@@ -58,10 +58,16 @@ def dump_to_author_works(spark: SparkSession, dump_path: str, prefixes_path: str
     return books_by_author(entity_store.read_entity_store(spark, store), pattern)
 
 
-def _write_index_part(index: Index, n: int, records: DataFrame, previous: Index | None) -> None:
-    """Index ``records`` as part ``n`` and write cumulative statistics for it."""
-    spark = index.spark
-    records = records.repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
+def _write_index_part(index: Index, n: int, records: DataFrame, previous: Index | None,
+                      by_id: bool = False) -> None:
+    """Index ``records`` as part ``n`` and write cumulative statistics for it.
+
+    Records are hash-partitioned by id (``by_id`` says they already are), so the
+    postings and length aggregations, whose keys contain the id, need no shuffle.
+    """
+    if not by_id:
+        records = records.repartition("id")
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fields = index_ops.flatten_fields(records)
         postings = index_ops.build_postings(fields)
@@ -72,6 +78,7 @@ def _write_index_part(index: Index, n: int, records: DataFrame, previous: Index
         index.write_part(n, fields, postings, lengths, indexed)
     finally:
         records.unpersist()
+    spark = index.spark
     p = f"{n:06d}"
     new_postings = index._read("postings", [p])
     new_lengths = index._read("doc_lengths", [p])
@@ -85,12 +92,12 @@ def _write_index_part(index: Index, n: int, records: DataFrame, previous: Index
     index.write_stats(n, terms, field_stats)
 
 
-def index_records(spark: SparkSession, records: DataFrame, index_path: str) -> Index:
+def index_records(spark: SparkSession, records: DataFrame, index_path: str, by_id: bool = False) -> Index:
     """Build the index of ``records`` (one per id) unless a complete index exists there."""
     index = Index(spark, index_path)
     if index.is_complete():
         return index
-    _write_index_part(index, 0, records, None)
+    _write_index_part(index, 0, records, None, by_id)
     index.commit(0, "all")
     return index
 
@@ -98,7 +105,7 @@ def index_records(spark: SparkSession, records: DataFrame, index_path: str) -> I
 def build_search_index(spark: SparkSession, feed_path: str, index_path: str) -> Index:
     """Feed -> index of each id's first-delivered version (skipped when complete)."""
     feed = read_catalog_feed(spark, feed_path)
-    return index_records(spark, feed_ops.first_versions(feed), index_path)
+    return index_records(spark, feed_ops.first_versions(feed), index_path, by_id=True)
 
 
 def index_dump_catalog(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir: str) -> Index:
@@ -130,7 +137,7 @@ def append_batch(index: Index, batch: DataFrame, key: str) -> bool:
     records = feed_ops.first_versions(batch)
     if parts:
         records = records.join(index.indexed().select("id"), "id", "left_anti")
-    _write_index_part(index, n, records, index if parts else None)
+    _write_index_part(index, n, records, index if parts else None, by_id=not parts)
     index.commit(n, key)
     return True
 

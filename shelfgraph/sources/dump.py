@@ -93,6 +93,12 @@ def rejects_of(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "rejected").select(*REJECT_COLUMNS)
 
 
+def parse_triples(lines: DataFrame, bases: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Parse dump lines into (triples, rejects); blank and comment lines are dropped."""
+    classified = classify_lines(lines, bases)
+    return triples_of(classified), rejects_of(classified)
+
+
 def read_triples(spark: SparkSession, dump_path: str, prefixes_path: str) -> DataFrame:
     """Parse a dump into triples (line_no, subject, predicate, object, is_literal, lang, datatype)."""
     bases = read_prefix_bases(spark, prefixes_path)

@@ -1,0 +1,12 @@
+"""Expose intermediate tables to Spark SQL by name."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def register_views(**frames: DataFrame) -> list[str]:
+    """Register each frame as a temporary view under its keyword name; returns the names."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return sorted(frames)
