@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgraph import vocab
-from shelfgraph.operators.triples import distinct_statements, english, english_names, subjects_of_type
+from shelfgraph.operators.triples import english, english_names, subjects_of_type
 
 REPEAT_KEY = ["subject", "predicate", "object", "lang", "datatype"]
 
@@ -16,13 +16,13 @@ def dump_file_summary(classified: DataFrame) -> DataFrame:
 
     ``classified`` is the output of ``sources.dump.classify_lines``.  A statement is a
     repeat when the same statement occurs on a line with a smaller line number in
-    any file; the earliest occurrence is found by one window over the statement key.
+    any file, so a file's repeats are its statements minus the distinct statements
+    first seen in it; one hash aggregation over the statement key finds those.
     """
     is_stmt = F.col("kind") == "statement"
-    stmts = classified.where(is_stmt).select(
-        "file_name", "line_no",
-        (F.col("line_no") > F.min("line_no").over(Window.partitionBy(*REPEAT_KEY))).alias("repeat"))
-    repeats = stmts.where("repeat").groupBy("file_name").agg(F.count(F.lit(1)).alias("repeats"))
+    firsts = (classified.where(is_stmt).groupBy(*REPEAT_KEY)
+              .agg(F.min_by("file_name", "line_no").alias("file_name"))
+              .groupBy("file_name").agg(F.count(F.lit(1)).alias("firsts")))
     per_file = classified.groupBy("file_name").agg(
         F.max("file_mtime").alias("file_mtime"),
         F.count(F.lit(1)).alias("lines"),
@@ -32,9 +32,9 @@ def dump_file_summary(classified: DataFrame) -> DataFrame:
         F.min("line_no").alias("min_line_no"),
         F.max("line_no").alias("max_line_no"),
     )
-    return per_file.join(repeats, "file_name", "left").select(
+    return per_file.join(firsts, "file_name", "left").select(
         "file_name", "file_mtime", "lines", "statements", "skipped", "rejected",
-        F.coalesce("repeats", F.lit(0)).alias("repeats"), "min_line_no", "max_line_no")
+        (F.col("statements") - F.coalesce("firsts", F.lit(0))).alias("repeats"), "min_line_no", "max_line_no")
 
 
 def smallest_english_name(triples: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
@@ -46,7 +46,7 @@ def smallest_english_name(triples: DataFrame, ids: DataFrame, id_col: str = "id"
 
 def reference_in_degree(triples: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` entities pointed at by most distinct (subject, predicate) pairs."""
-    t = distinct_statements(triples)
+    t = triples
     refs = (t.where(~F.col("is_literal") & (F.col("predicate") != vocab.TYPE))
             .select("subject", "predicate", "object").distinct())
     counts = refs.groupBy("object").agg(
@@ -61,7 +61,7 @@ def reference_in_degree(triples: DataFrame, k: int = 100) -> DataFrame:
 
 def dangling_references(triples: DataFrame) -> DataFrame:
     """References (author, genre, edition, work) to ids that are never a subject."""
-    t = distinct_statements(triples)
+    t = triples
     refs = (t.where(F.col("predicate").isin(*vocab.REFERENCE_PREDICATES) & ~F.col("is_literal"))
             .select("subject", "predicate", "object").distinct())
     described = t.select(F.col("subject").alias("described")).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph import schemas, vocab
 from shelfgraph.operators.entities import edition_records_of
-from shelfgraph.operators.triples import distinct_statements, english, english_names, subjects_of_type
+from shelfgraph.operators.triples import english, english_names, subjects_of_type
 
 TEXT_COLUMNS = {
     vocab.NAME: "names",
@@ -54,10 +54,12 @@ def resolve_labels(refs: DataFrame, triples: DataFrame) -> DataFrame:
 def build_catalog(triples: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Triples -> ``catalog`` (id, names, descriptions, first_published, authors, genres, editions).
 
-    With ``only`` (a frame of ``id``) just those books' records are built.
+    With ``only`` (a frame of ``id``) just those books' records are built.  Repeated
+    statements need no separate pass: book facts are made distinct after they are
+    cut down to books, and every array is built as a set.
     """
-    t = distinct_statements(triples)
-    facts = book_facts(t, only)
+    t = triples
+    facts = book_facts(t, only).distinct()
     pred = F.col("predicate")
     is_ref = pred.isin(*REFERENCE_COLUMNS) & ~F.col("is_literal")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph import vocab
 from shelfgraph.functions.labels import distinct_texts, pick_label
-from shelfgraph.operators.triples import distinct_statements, english, subjects_of_type, typed_entities
+from shelfgraph.operators.triples import english, subjects_of_type, typed_entities
 
 def _empty_strings():
     return F.array().cast("array<string>")
@@ -50,21 +50,21 @@ def edition_records_of(triples: DataFrame, ids: DataFrame) -> DataFrame:
 
 def edition_records(triples: DataFrame) -> DataFrame:
     """One record per edition id, keeping editions that have no attribute at all."""
-    t = distinct_statements(triples)
-    return edition_records_of(t, edition_ids(t))
+    return edition_records_of(triples, edition_ids(triples))
 
 
 def entity_records(triples: DataFrame) -> DataFrame:
     """One record per subject: number of distinct facts and predicate -> sorted distinct texts.
 
-    Facts are first made distinct, which spreads a hot subject over many tasks; the
-    per-predicate arrays are then built with partial aggregation.
+    Distinct facts per (subject, predicate) are gathered as sets with partial
+    aggregation, so repeated statements are dropped on the map side and a hot
+    subject sends one partial set per task, not its rows.
     """
-    facts = triples.select("subject", "predicate", "object", "lang", "datatype").distinct()
-    per_predicate = facts.groupBy("subject", "predicate").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_sort(F.collect_set("object")).alias("values"),
-    )
+    facts = triples.groupBy("subject", "predicate").agg(
+        F.collect_set(F.struct("object", "lang", "datatype")).alias("facts"))
+    per_predicate = facts.select(
+        "subject", "predicate", F.size("facts").alias("n"),
+        F.array_sort(F.array_distinct(F.transform("facts", lambda f: f["object"]))).alias("values"))
     return per_predicate.groupBy("subject").agg(
         F.sum("n").alias("n_triples"),
         F.map_from_entries(F.collect_list(F.struct("predicate", "values"))).alias("attrs"),
@@ -80,9 +80,8 @@ def entities_by_type(triples: DataFrame, pattern: str = "book") -> DataFrame:
     """
     types = typed_entities(triples, pattern)
     values = triples.join(types.select("id").distinct(), triples.subject == F.col("id"), "left_semi")
-    values = values.select("subject", "predicate",
-                           F.struct(F.col("object").alias("value"), F.col("lang")).alias("v")).distinct()
-    per_predicate = values.groupBy("subject", "predicate").agg(F.sort_array(F.collect_list("v")).alias("values"))
+    values = values.select("subject", "predicate", F.struct(F.col("object").alias("value"), F.col("lang")).alias("v"))
+    per_predicate = values.groupBy("subject", "predicate").agg(F.sort_array(F.collect_set("v")).alias("values"))
     records = per_predicate.groupBy(F.col("subject").alias("id")).agg(
         F.map_from_entries(F.collect_list(F.struct("predicate", "values"))).alias("attrs"))
     return types.join(records, "id").select("entity_type", "id", "attrs")

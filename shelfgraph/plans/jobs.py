@@ -10,7 +10,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgraph import storage
+from pyspark.sql.types import LongType, StructField, StructType
+
+from shelfgraph import schemas, storage
 from shelfgraph.operators import feed as feed_ops
 from shelfgraph.operators import index as index_ops
 from shelfgraph.operators.catalog import build_catalog
@@ -126,19 +128,28 @@ def feed_batches(feed: DataFrame) -> list:
     return feed.select("delivered_at", "batch_no").distinct().orderBy("delivered_at", "batch_no").collect()
 
 
-def append_batch(index: Index, batch: DataFrame, key: str) -> bool:
-    """Add the records of one batch whose id is not indexed yet; False when already applied."""
-    spark = index.spark
-    parts = index.committed_parts()
-    applied = {storage.read_text(spark, f"{index.path}/_parts/{p}") for p in parts}
+def applied_batches(index: Index) -> set[str]:
+    """Keys of the batches already committed to an index."""
+    return {storage.read_text(index.spark, f"{index.path}/_parts/{p}") for p in index.committed_parts()}
+
+
+def append_batch(index: Index, batch: DataFrame, key: str, applied: set[str] | None = None) -> bool:
+    """Add the records of one batch whose id is not indexed yet; False when already applied.
+
+    ``applied`` (kept up to date here) saves re-reading the commit markers per batch.
+    """
+    if applied is None:
+        applied = applied_batches(index)
     if key in applied:
         return False
+    parts = index.committed_parts()
     n = int(parts[-1]) + 1 if parts else 0
     records = feed_ops.first_versions(batch)
     if parts:
         records = records.join(index.indexed().select("id"), "id", "left_anti")
     _write_index_part(index, n, records, index if parts else None, by_id=not parts)
     index.commit(n, key)
+    applied.add(key)
     return True
 
 
@@ -146,37 +157,68 @@ def append_to_index(spark: SparkSession, feed_path: str, index_path: str) -> Ind
     """Apply feed batches in arrival order, each adding only ids not indexed yet."""
     feed = read_catalog_feed(spark, feed_path)
     index = Index(spark, index_path)
+    applied = applied_batches(index)
     for b in feed_batches(feed):
         rows = feed.where((F.col("delivered_at") == F.lit(b.delivered_at)) & (F.col("batch_no") == b.batch_no))
-        append_batch(index, rows, batch_key(b))
+        append_batch(index, rows, batch_key(b), applied)
     return index
 
 
+UPSERT_BUCKETS = 64
+
+
+def _bucket():
+    return F.pmod(F.xxhash64(F.col("id")), F.lit(UPSERT_BUCKETS))
+
+
+def merge_batch(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
+    """Merge one batch into the current table, rewriting only the buckets it touches.
+
+    The table is partitioned by a hash bucket of the id.  The touched buckets are
+    read, merged with the batch (later version wins), checkpointed, and written
+    back with dynamic partition overwrite; other buckets are left as they are.
+    Merging is idempotent, so a batch merged twice changes nothing.
+    """
+    storage.work_root(spark)
+    batch = rows.withColumn("bucket", _bucket())
+    touched = batch.select("bucket").distinct()
+    schema = StructType([*schemas.CATALOG_FEED.fields, StructField("bucket", LongType())])
+    if storage.list_dirs(spark, table_path):
+        current = spark.read.schema(schema).parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi")
+    else:
+        current = spark.createDataFrame([], schema)
+    merged = feed_ops.merge_latest(current.drop("bucket"), batch.drop("bucket")).withColumn("bucket", _bucket())
+    (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table_path))
+
+
 def upsert_feed(spark: SparkSession, feed_path: str, table_path: str) -> DataFrame:
     """Merge feed batches in arrival order into a current table (one row per id).
 
-    Each merge writes a new version folder and then its commit marker; merged
-    batches are recorded, so a batch merged again is skipped.
+    Merged batches are recorded under ``_merged``; a batch already recorded is skipped.
     """
     feed = read_catalog_feed(spark, feed_path)
-    versions = storage.list_files(spark, f"{table_path}/_versions")
-    applied = {storage.read_text(spark, f"{table_path}/_versions/{v}") for v in versions}
+    log = f"{table_path}/_merged"
+    done = storage.list_files(spark, log)
+    applied = {storage.read_text(spark, f"{log}/{m}") for m in done}
+    n = len(done)
     for b in feed_batches(feed):
         key = batch_key(b)
         if key in applied:
             continue
         rows = feed.where((F.col("delivered_at") == F.lit(b.delivered_at)) & (F.col("batch_no") == b.batch_no))
-        n = int(versions[-1]) + 1 if versions else 0
-        current = (spark.read.schema(rows.schema).parquet(f"{table_path}/v={versions[-1]}") if versions
-                   else spark.createDataFrame([], rows.schema))
-        merged = feed_ops.merge_latest(current, rows)
-        merged.write.mode("overwrite").parquet(f"{table_path}/v={n:06d}")
-        storage.write_text(spark, f"{table_path}/_versions/{n:06d}", key)
-        versions.append(f"{n:06d}")
+        merge_batch(spark, rows, f"{table_path}/current")
+        storage.write_text(spark, f"{log}/{n:06d}", key)
         applied.add(key)
-    if not versions:
-        return spark.createDataFrame([], feed.schema)
-    return spark.read.schema(feed.schema).parquet(f"{table_path}/v={versions[-1]}")
+        n += 1
+    return read_current_feed(spark, table_path)
+
+
+def read_current_feed(spark: SparkSession, table_path: str) -> DataFrame:
+    if not storage.list_dirs(spark, f"{table_path}/current"):
+        return spark.createDataFrame([], schemas.CATALOG_FEED)
+    schema = StructType([*schemas.CATALOG_FEED.fields, StructField("bucket", LongType())])
+    return spark.read.schema(schema).parquet(f"{table_path}/current").drop("bucket")
 
 
 def export_catalog_json(catalog: DataFrame, path: str) -> str:

@@ -69,7 +69,7 @@ def classify_lines(lines: DataFrame, bases: list[str]) -> DataFrame:
     dtype = F.get(F.col("_p"), 5)
 
     def compacted(t: Column) -> Column:
-        return F.when(t.startswith("<"), compact_iri(F.regexp_extract(t, r"^<(.*)>$", 1), bases)).otherwise(t)
+        return F.when(t.startswith("<"), compact_iri(t.substr(F.lit(2), F.length(t) - 2), bases)).otherwise(t)
 
     is_literal = iri_obj == ""
     return staged.select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,11 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{work_root(spark)}/shelfgraph/{job}-{digest}"
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job (never reused)."""
+    return f"{work_root(spark)}/shelfgraph/{job}-run-{uuid.uuid4().hex[:12]}"
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -133,3 +133,20 @@ def test_answer_lookups_marks_invalid_patterns(spark, store):
     assert sorted(r.book_id for r in by_request[1]) == ["m.b1", "m.b2", "m.b5"]
     assert sorted((r.author_id, r.book_id or "") for r in by_request[2]) == [
         ("m.a2", "m.b2"), ("m.a4", "m.b5"), ("m.a6", "")]
+
+
+def test_regex_matches_equal_brute_force(spark, data_dir):
+    import re
+
+    from shelfgraph.operators.entities import book_summaries
+    from shelfgraph.plans import folder as reports
+
+    store = reports.store_of(spark, f"{data_dir}/sf0.01")
+    names = book_summaries(store)
+    patterns = ["Lyrvo", "^The Kiendsurk", "Kiendsurk$", "Drand|Glyrkkamhal", "Ly.vo", "^(The|A) ", "of",
+                "Ünï", "varktu", "Lyrvo|x"]
+    pats = spark.createDataFrame([(p,) for p in patterns], "pattern string")
+    got = sorted((r.pattern, r.id) for r in lookup.regex_matches(names, pats).collect())
+    rows = [(r.id, r.name) for r in names.collect() if r.name is not None]
+    want = sorted((p, i) for p in patterns for i, n in rows if re.search(p, n))
+    assert got == want
