@@ -26,6 +26,25 @@ REFERENCE_COLUMNS = {vocab.AUTHOR: "authors", vocab.GENRE: "genres"}
 CATALOG_COLUMNS = [f.name for f in schemas.CATALOG.fields]
 
 
+CATALOG_INPUT_COLUMNS = ["subject", "predicate", "object", "is_literal", "lang"]
+
+
+def catalog_inputs(triples: DataFrame) -> DataFrame:
+    """The only triples the catalog reads: book types, English names and descriptions,
+    the four book references and first publication, and edition ISBNs and dates.
+
+    This is a small slice of a dump; staging it once (as a table or checkpoint)
+    lets every branch of the catalog plan read it instead of the whole dump.
+    """
+    pred = F.col("predicate")
+    return triples.where(
+        ((pred == vocab.TYPE) & (F.col("object") == vocab.BOOK) & ~F.col("is_literal"))
+        | (pred.isin(vocab.NAME, vocab.DESCRIPTION) & F.col("is_literal") & english())
+        | pred.isin(vocab.FIRST_PUBLISHED, vocab.AUTHOR, vocab.GENRE, vocab.EDITIONS,
+                    vocab.ISBN13, vocab.PUBLICATION_DATE)
+    ).select(*CATALOG_INPUT_COLUMNS)
+
+
 def book_facts(triples: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Distinct facts of books for the six catalog predicates (English only for texts).
 
@@ -56,7 +75,8 @@ def build_catalog(triples: DataFrame, only: DataFrame | None = None) -> DataFram
 
     With ``only`` (a frame of ``id``) just those books' records are built.  Repeated
     statements need no separate pass: book facts are made distinct after they are
-    cut down to books, and every array is built as a set.
+    cut down to books, and every array is built as a set.  ``triples`` may be the
+    whole dump or its :func:`catalog_inputs` slice (the same result, far less to scan).
     """
     t = triples
     facts = book_facts(t, only).distinct()

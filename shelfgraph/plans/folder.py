@@ -49,7 +49,8 @@ def catalog_of(spark: SparkSession, folder: str) -> DataFrame:
     d, p = _dump_paths(folder)
     out = storage.job_dir(spark, "catalog", d, p)
     if not storage.is_complete(spark, f"{out}/catalog"):
-        catalog_io.write_catalog(build_catalog(triples_of(spark, folder)), f"{out}/catalog")
+        inputs = jobs.stage_catalog_inputs(spark, triples_of(spark, folder), f"{out}/catalog_inputs")
+        catalog_io.write_catalog(build_catalog(inputs), f"{out}/catalog")
     return catalog_io.read_catalog(spark, f"{out}/catalog")
 
 

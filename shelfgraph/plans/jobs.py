@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shelfgraph import schemas, storage
 from shelfgraph.operators import feed as feed_ops
 from shelfgraph.operators import index as index_ops
-from shelfgraph.operators.catalog import build_catalog
+from shelfgraph.operators.catalog import build_catalog, catalog_inputs
 from shelfgraph.operators.entities import entities_by_type
 from shelfgraph.operators.lookup import answer_lookups, books_by_author
 from shelfgraph.operators.requests import answer_search_requests
@@ -36,10 +36,17 @@ def stage_dump(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir:
             dump.read_staged_rejects(spark, f"{out_dir}/kind=rejected"))
 
 
+def stage_catalog_inputs(spark: SparkSession, triples: DataFrame, path: str) -> DataFrame:
+    """Write the catalog's slice of the triples once and return it read back."""
+    catalog_inputs(triples).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def catalog_job(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir: str) -> str:
     """Dump -> ``out_dir/lines`` (triples and rejects) -> ``out_dir/catalog`` (Parquet parts)."""
     triples, _ = stage_dump(spark, dump_path, prefixes_path, f"{out_dir}/lines", reuse=False)
-    catalog_io.write_catalog(build_catalog(triples), f"{out_dir}/catalog")
+    inputs = stage_catalog_inputs(spark, triples, f"{out_dir}/catalog_inputs")
+    catalog_io.write_catalog(build_catalog(inputs), f"{out_dir}/catalog")
     return f"{out_dir}/catalog"
 
 

@@ -31,8 +31,17 @@ REJECT_COLUMNS = ["line_no", "file_name", "line"]
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Dump lines (line_no, file_name, file_mtime, line), read with the declared schema."""
-    return spark.read.schema(schemas.DUMP_LINES).parquet(path)
+    """Dump lines (line_no, file_name, file_mtime, line), read with the declared schema.
+
+    A dump that arrives in fewer input splits than the cluster has cores (one large
+    or compressed file) is spread round-robin first, since parsing is the CPU-heavy
+    step; a dump of many files is parsed where it is read.
+    """
+    lines = spark.read.schema(schemas.DUMP_LINES).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
 
 
 def read_prefix_bases(spark: SparkSession, path: str) -> list[str]:
