@@ -247,3 +247,33 @@ SELECT titles.book_id, title, links.author_id, en_names.name AS author_name
 FROM titles JOIN links ON links.book_id = titles.book_id
 LEFT JOIN en_names ON en_names.subject = links.author_id
 """
+
+
+def isbn_checks(triples: DataFrame) -> DataFrame:
+    """(subject, isbn13, digits, valid) for every distinct ISBN statement.
+
+    ``digits`` keeps only the digits of the value as written; ``valid`` is true for
+    13 digits whose weighted sum (weights 1, 3, 1, 3, ...) is a multiple of 10.
+    """
+    isbns = (triples.where(F.col("predicate") == vocab.ISBN13)
+             .select("subject", F.col("object").alias("isbn13")).distinct())
+    digits = F.regexp_replace("isbn13", r"[^0-9]", "")
+    weighted = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.length("digits"), F.lit(1))), F.lit(0),
+        lambda acc, i: acc + F.coalesce(F.substring(F.col("digits"), i, 1).try_cast("int"), F.lit(0))
+        * F.when(i % 2 == 1, F.lit(1)).otherwise(F.lit(3)))
+    return isbns.select("subject", "isbn13", digits.alias("digits")).select(
+        "subject", "isbn13", "digits",
+        ((F.length("digits") == 13) & (weighted % 10 == 0)).alias("valid"))
+
+
+ISBN_CHECKS_SQL = r"""
+WITH i AS (SELECT DISTINCT subject, object AS isbn13 FROM triples
+           WHERE predicate = 'media_common.cataloged_instance.isbn13'),
+d AS (SELECT subject, isbn13, regexp_replace(isbn13, '[^0-9]', '', 'g') AS digits FROM i)
+SELECT subject, isbn13, digits,
+       length(digits) = 13 AND
+       (SELECT sum(coalesce(TRY_CAST(digits[k] AS INTEGER), 0) * CASE WHEN k % 2 = 1 THEN 1 ELSE 3 END)
+        FROM range(1, 14) AS r(k)) % 10 = 0 AS valid
+FROM d
+"""

@@ -185,3 +185,21 @@ FROM (SELECT DISTINCT id FROM facts) ids LEFT JOIN v ON v.id = ids.id LEFT JOIN
 GENRE_BOOK_COUNTS_SQL = """
 SELECT genre, count(DISTINCT id) AS books FROM (SELECT id, unnest(genres) AS genre FROM catalog) GROUP BY genre
 """
+
+
+def catalog_field_coverage(catalog: DataFrame) -> DataFrame:
+    """Per catalog column: books with at least one value, total values, most values in one book."""
+    columns = [c for c in CATALOG_COLUMNS if c != "id"]
+    long = catalog.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.size(F.coalesce(F.col(c), F.array())).alias("n")) for c in columns])))
+    return long.groupBy("column").agg(
+        F.count(F.when(F.col("n") > 0, 1)).alias("books"),
+        F.sum("n").cast("bigint").alias("values"),
+        F.max("n").cast("int").alias("max_values"))
+
+
+# Over a ``catalog`` view holding the output of BOOK_CATALOG_SQL.
+CATALOG_FIELD_COVERAGE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE len({c}) > 0) AS books, "
+    f"CAST(sum(len({c})) AS BIGINT) AS \"values\", CAST(max(len({c})) AS INTEGER) AS max_values FROM catalog"
+    for c in ("names", "descriptions", "first_published", "authors", "genres", "editions"))

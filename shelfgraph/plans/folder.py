@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfgraph import storage, vocab
 from shelfgraph.operators import audit, entities, feed as feed_ops, index as index_ops, lookup, requests
 from shelfgraph.operators import search, triples as triple_ops
+from shelfgraph.operators import catalog as catalog_ops
 from shelfgraph.operators.catalog import build_catalog, genre_book_counts as genre_counts
 from shelfgraph.plans import jobs
 from shelfgraph.sources import catalog_io, dump, entity_store
@@ -180,6 +181,14 @@ def export_catalog_json(spark: SparkSession, folder: str) -> DataFrame:
     return exported.select(F.get_json_object("json", "$.id").alias("id"), "json")
 
 
+def catalog_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_ops.catalog_field_coverage(catalog_of(spark, folder))
+
+
+def isbn_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.isbn_checks(triples_of(spark, folder))
+
+
 def genre_book_counts(spark: SparkSession, folder: str) -> DataFrame:
     return genre_counts(catalog_of(spark, folder))
 
@@ -397,5 +406,10 @@ def zero_hit_queries(spark: SparkSession, folder: str) -> DataFrame:
     return requests.zero_hit_queries(requests.search_request_hit_counts(feed_index(spark, folder), log), log)
 
 
+def search_field_usage(spark: SparkSession, folder: str) -> DataFrame:
+    index, log = feed_index(spark, folder), _search_log(spark, folder)
+    return requests.search_field_usage(index, log, requests.search_request_hit_counts(index, log))
+
+
 def popular_queries(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return requests.popular_queries(_search_log(spark, folder), k)

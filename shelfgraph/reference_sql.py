@@ -98,6 +98,8 @@ def all_queries() -> dict[str, str]:
         "dump_file_summary": _over_triples(DUMP_FILE_SUMMARY_SQL, f", rejects AS ({rejects_sql()})"),
         "build_book_catalog": _over_triples(cat),
         "genre_book_counts": _over_triples(catalog.GENRE_BOOK_COUNTS_SQL, f", catalog AS ({cat})"),
+        "catalog_field_coverage": _over_triples(catalog.CATALOG_FIELD_COVERAGE_SQL, f", catalog AS ({cat})"),
+        "isbn_checks": _over_triples(audit.ISBN_CHECKS_SQL),
         "upsert_catalog_feed": feed.UPSERT_CATALOG_FEED_SQL,
         "feed_change_log": feed.FEED_CHANGE_LOG_SQL,
         "validate_catalog_feed": feed.VALIDATE_CATALOG_FEED_SQL,
