@@ -1,10 +1,13 @@
 """Search operators against plain-Python versions and against each other."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfgraph import vocab
 from shelfgraph.operators import search
+from shelfgraph.operators.requests import answer_search_requests
 from shelfgraph.plans import folder as reports
 from tests.brute import BruteIndex, levenshtein
 
@@ -62,7 +65,7 @@ def test_constant_score_operators(index, brute):
     same(scores(search.match_wildcard(index, vocab.NAME, "ly?vo*")), brute.wildcard(vocab.NAME, "ly?vo*"))
     same(scores(search.match_wildcard(index, vocab.NAME, "kiend*")), brute.wildcard(vocab.NAME, "kiend*"))
     same(scores(search.match_regexp(index, vocab.NAME, "l[a-z]+o")),
-         brute.constant(vocab.NAME, lambda t: __import__("re").fullmatch("l[a-z]+o", t) is not None))
+         brute.constant(vocab.NAME, lambda t: re.fullmatch("l[a-z]+o", t) is not None))
     assert search.match_regexp(index, vocab.NAME, "(unclosed").count() == 0
     same(scores(search.match_range(index, vocab.FIRST_PUBLISHED, "1500", "1600", True, False)),
          brute.constant(vocab.FIRST_PUBLISHED, lambda t: "1500" <= t < "1600"))
@@ -112,6 +115,5 @@ def test_answers_agree_with_hit_counts(spark, folder):
 def test_single_search_equals_logged_search(spark, folder, index):
     hits = search.search_books(index, vocab.NAME, "Lyrvo Kiendsurk", phrase=False)
     log = spark.createDataFrame([(1, vocab.NAME, "  lyrvo   KIENDSURK ")], "request_id bigint, field string, query string")
-    from shelfgraph.operators.requests import answer_search_requests
     logged = answer_search_requests(index, log).orderBy("rank").collect()
     assert [(r.rank, r.id, r.score) for r in hits.collect()] == [(r.rank, r.id, r.score) for r in logged]
