@@ -17,6 +17,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
+def term_bucket(term: Column, buckets: int) -> Column:
+    """The folder bucket of a word: a hash of it modulo ``buckets`` (a literal word folds to a constant)."""
+    return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("int")
+
+
 def compact_iri(iri: Column, bases: Sequence[str]) -> Column:
     """Remove the longest of ``bases`` that starts ``iri``; other IRIs stay as they are."""
     expr = None

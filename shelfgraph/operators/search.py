@@ -52,8 +52,8 @@ def score_postings(postings: DataFrame, term_stats: DataFrame, field_stats: Data
 def scored_terms(index: Index, field: str, terms: Sequence[str]) -> DataFrame:
     """Scored postings of the given words of one field, read with pushed-down filters."""
     terms = list(dict.fromkeys(terms))
-    postings = index.postings_with_lengths().where((F.col("field") == field) & F.col("term").isin(terms))
-    stats = index.term_stats().where((F.col("field") == field) & F.col("term").isin(terms))
+    postings = index.postings_of(field, terms)
+    stats = index.term_stats_of(field, terms)
     return score_postings(postings, F.broadcast(stats), index.field_stats())
 
 
@@ -209,9 +209,9 @@ def match_fields(index: Index, texts: Mapping[str, str], weights: Mapping[str, f
 
 def _constant_hits(index: Index, field: str, term_filter) -> DataFrame:
     """Books with any term of ``field`` selected by ``term_filter``; score 1.0."""
-    terms = index.term_stats().where((F.col("field") == field) & term_filter).select("term")
-    postings = index.postings_with_lengths().where(F.col("field") == field)
-    return (postings.join(terms, "term", "left_semi").select("id").distinct()
+    terms = index.term_stats(with_bucket=True).where((F.col("field") == field) & term_filter).select("tb", "term")
+    postings = index.postings_with_lengths(with_bucket=True).where(F.col("field") == field)
+    return (postings.join(terms, ["tb", "term"], "left_semi").select("id").distinct()
             .select("id", F.lit(1.0).alias("score")))
 
 
@@ -269,13 +269,14 @@ def match_fuzzy(index: Index, field: str, term: str, max_edits: int = 2) -> Data
     if not 0 <= max_edits <= 2:
         raise ValueError("max_edits must be 0, 1 or 2")
     t = term.lower()
-    stats = index.term_stats().where(F.col("field") == field)
+    stats = index.term_stats(with_bucket=True).where(F.col("field") == field)
     variants = stats.where(
         (F.abs(F.length("term") - F.lit(len(t))) <= max_edits)
         & (F.levenshtein(F.col("term"), F.lit(t), max_edits) >= 0)
-    ).select("field", "term", "df")
-    postings = index.postings_with_lengths().where(F.col("field") == field).join(
-        variants.select("term"), "term", "left_semi")
+    ).select("field", "tb", "term", "df")
+    postings = index.postings_with_lengths(with_bucket=True).where(F.col("field") == field).join(
+        variants.select("tb", "term"), ["tb", "term"], "left_semi").drop("tb")
+    variants = variants.drop("tb")
     scored = score_postings(postings, variants, index.field_stats())
     return scored.groupBy("id").agg(F.max("score").alias("score"))
 

@@ -77,6 +77,7 @@ def _write_index_part(index: Index, n: int, records: DataFrame, previous: Index
     if not by_id:
         records = records.repartition("id")
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    index.set_layout(records.count())
     try:
         fields = index_ops.flatten_fields(records)
         postings = index_ops.build_postings(fields)

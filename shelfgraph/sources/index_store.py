@@ -2,19 +2,23 @@
 
 Layout under the index folder::
 
-    fields/part=P/field=F/       id, value_idx, value            (sorted by id)
-    postings/part=P/field=F/     term, id, tf, positions, dl     (sorted by term)
-    doc_lengths/part=P/field=F/  id, dl
-    indexed/part=P/              id, batch_no, delivered_at      (the version indexed)
-    term_stats/part=P/field=F/   term, df                        (cumulative up to part P)
-    field_stats/part=P/          field, n_docs, sum_dl, avgdl    (cumulative up to part P)
-    _parts/P                     commit marker of part P
+    fields/part=P/field=F/            id, value_idx, value          (sorted by id)
+    postings/part=P/field=F/tb=K/     term, id, tf, positions, dl   (term ranges, sorted)
+    doc_lengths/part=P/field=F/       id, dl
+    indexed/part=P/                   id, batch_no, delivered_at    (the version indexed)
+    term_stats/part=P/field=F/tb=K/   term, df                      (cumulative up to part P)
+    field_stats/part=P/               field, n_docs, sum_dl, avgdl  (cumulative up to part P)
+    _parts/P                          commit marker of part P
+    _layout                           number of term buckets, fixed by the first part
 
 A part is one build or one appended batch.  It is written with ``overwrite`` into
 its own folder, so writing it again replaces it, and it counts only once its
 commit marker exists: a crash leaves at most an uncommitted part, which readers
-ignore.  Filters on ``field`` prune folders; sorting by term and id lets Parquet
-row-group statistics skip most of a folder for a single-term or single-id lookup.
+ignore.  ``tb`` is a hash bucket of the term: a lookup of a few words filters on
+``field`` and on the words' buckets (constants) and lists only those folders.
+Postings are range-partitioned by (field, tb, term) before writing, so each file
+holds a narrow, sorted term range and no task writes more than its share of a
+large bucket; Parquet row-group statistics then skip most of a folder.
 """
 
 from __future__ import annotations
@@ -25,21 +29,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from shelfgraph import storage
+from shelfgraph import storage, vocab
+from shelfgraph.functions.text import term_bucket
 
 PART = StructField("part", StringType())
 FIELD = StructField("field", StringType())
+TB = StructField("tb", IntegerType())
 
 TABLES = {
     "fields": StructType([StructField("id", StringType()), StructField("value_idx", IntegerType()),
                           StructField("value", StringType()), PART, FIELD]),
     "postings": StructType([StructField("term", StringType()), StructField("id", StringType()),
                             StructField("tf", IntegerType()), StructField("positions", ArrayType(LongType())),
-                            StructField("dl", LongType()), PART, FIELD]),
+                            StructField("dl", LongType()), PART, FIELD, TB]),
     "doc_lengths": StructType([StructField("id", StringType()), StructField("dl", LongType()), PART, FIELD]),
     "indexed": StructType([StructField("id", StringType()), StructField("batch_no", LongType()),
                            StructField("delivered_at", TimestampType()), PART]),
-    "term_stats": StructType([StructField("term", StringType()), StructField("df", LongType()), PART, FIELD]),
+    "term_stats": StructType([StructField("term", StringType()), StructField("df", LongType()), PART, FIELD, TB]),
     "field_stats": StructType([StructField("field", StringType()), StructField("n_docs", LongType()),
                                StructField("sum_dl", LongType()), StructField("avgdl", DoubleType()), PART]),
 }
@@ -47,6 +53,17 @@ PART_TABLES = ("fields", "postings", "doc_lengths", "indexed")
 STATS_TABLES = ("term_stats", "field_stats")
 
 
+RECORDS_PER_BUCKET = 100_000
+
+
+def choose_term_buckets(records: int) -> int:
+    """A power of two near records / 100,000, between 1 and vocab.TERM_BUCKETS * 16."""
+    buckets = 1
+    while buckets * RECORDS_PER_BUCKET < records and buckets < vocab.TERM_BUCKETS * 16:
+        buckets *= 2
+    return buckets
+
+
 def part_name(n: int) -> str:
     return f"{n:06d}"
 
@@ -58,6 +75,19 @@ class Index:
     spark: SparkSession
     path: str
 
+    def term_buckets(self) -> int:
+        """Term buckets of this index (1 until a layout is written)."""
+        text = storage.read_text(self.spark, f"{self.path}/_layout")
+        return int(text.split("=")[1]) if text else 1
+
+    def set_layout(self, records: int) -> int:
+        """Fix the number of term buckets from the expected number of records, once."""
+        if storage.read_text(self.spark, f"{self.path}/_layout"):
+            return self.term_buckets()
+        buckets = choose_term_buckets(records)
+        storage.write_text(self.spark, f"{self.path}/_layout", f"term_buckets={buckets}")
+        return buckets
+
     def committed_parts(self) -> list[str]:
         fs_parts = storage.list_files(self.spark, f"{self.path}/_parts")
         return sorted(fs_parts)
@@ -90,8 +120,21 @@ class Index:
     def fields(self) -> DataFrame:
         return self._table("fields").select("id", "field", "value_idx", "value")
 
-    def postings_with_lengths(self) -> DataFrame:
-        return self._table("postings").select("field", "term", "id", "tf", "positions", "dl")
+    def postings_with_lengths(self, with_bucket: bool = False) -> DataFrame:
+        cols = ["field", "term", "id", "tf", "positions", "dl"] + (["tb"] if with_bucket else [])
+        return self._table("postings").select(*cols)
+
+    def postings_of(self, field: str, terms: list[str]) -> DataFrame:
+        """Postings (with ``dl``) of some words of one field, reading only their folders."""
+        return self.postings_with_lengths(True).where(self._words(field, terms)).drop("tb")
+
+    def term_stats_of(self, field: str, terms: list[str]) -> DataFrame:
+        return self._latest("term_stats").where(self._words(field, terms)).select("field", "term", "df")
+
+    def _words(self, field: str, terms: list[str]):
+        b = self.term_buckets()
+        return ((F.col("field") == field) & F.col("tb").isin([term_bucket(F.lit(t), b) for t in terms])
+                & F.col("term").isin(list(terms)))
 
     def postings(self) -> DataFrame:
         return self.postings_with_lengths().drop("dl")
@@ -102,8 +145,8 @@ class Index:
     def indexed(self) -> DataFrame:
         return self._table("indexed").select("id", "batch_no", "delivered_at")
 
-    def term_stats(self) -> DataFrame:
-        return self._latest("term_stats").select("field", "term", "df")
+    def term_stats(self, with_bucket: bool = False) -> DataFrame:
+        return self._latest("term_stats").select("field", "term", "df", *(["tb"] if with_bucket else []))
 
     def field_stats(self) -> DataFrame:
         return self._latest("field_stats").select("field", "n_docs", "sum_dl", "avgdl")
@@ -114,8 +157,12 @@ class Index:
         p = part_name(n)
         (fields.select("id", "value_idx", "value", "field").sortWithinPartitions("field", "id")
          .write.mode("overwrite").partitionBy("field").parquet(f"{self.path}/fields/part={p}"))
-        (postings.select("term", "id", "tf", "positions", "dl", "field").sortWithinPartitions("field", "term")
-         .write.mode("overwrite").partitionBy("field").parquet(f"{self.path}/postings/part={p}"))
+        spark = self.spark
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        bucketed = postings.withColumn("tb", term_bucket(F.col("term"), self.term_buckets()))
+        (bucketed.repartitionByRange(n, "field", "tb", "term")
+         .select("term", "id", "tf", "positions", "dl", "field", "tb").sortWithinPartitions("field", "tb", "term")
+         .write.mode("overwrite").partitionBy("field", "tb").parquet(f"{self.path}/postings/part={p}"))
         (lengths.select("id", "dl", "field").write.mode("overwrite").partitionBy("field")
          .parquet(f"{self.path}/doc_lengths/part={p}"))
         indexed.select("id", "batch_no", "delivered_at").write.mode("overwrite").parquet(
@@ -123,8 +170,9 @@ class Index:
 
     def write_stats(self, n: int, terms: DataFrame, fields: DataFrame) -> None:
         p = part_name(n)
-        (terms.select("term", "df", "field").sortWithinPartitions("field", "term")
-         .write.mode("overwrite").partitionBy("field").parquet(f"{self.path}/term_stats/part={p}"))
+        bucketed = terms.withColumn("tb", term_bucket(F.col("term"), self.term_buckets()))
+        (bucketed.repartition("field", "tb").select("term", "df", "field", "tb").sortWithinPartitions("term")
+         .write.mode("overwrite").partitionBy("field", "tb").parquet(f"{self.path}/term_stats/part={p}"))
         (fields.select("field", "n_docs", "sum_dl", "avgdl").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path}/field_stats/part={p}"))
 

@@ -57,3 +57,7 @@ DEFAULT_K = 50
 # Positions of words are value_idx * 2^32 + offset, so a phrase never spans values.
 POSITION_SHIFT = 32
 OFFSET_MASK = (1 << POSITION_SHIFT) - 1
+
+# Postings and term statistics are foldered by a hash bucket of the term inside each
+# field, so a lookup of a few words lists only their buckets.
+TERM_BUCKETS = 64

@@ -55,3 +55,26 @@ def test_logged_searches_have_no_pair_joins(spark, folder):
     log = read_search_requests(spark, f"{folder}/search_requests.parquet")
     p = plan(answer_search_requests(index, log))
     assert not any(n in p for n in PYTHON_NODES + PAIR_JOINS)
+
+
+def test_term_buckets_prune_and_keep_results(spark, folder, scratch, monkeypatch):
+    from shelfgraph.plans import jobs
+    from shelfgraph.sources import index_store
+
+    monkeypatch.setattr(index_store, "RECORDS_PER_BUCKET", 10)
+    bucketed = jobs.build_search_index(spark, f"{folder}/catalog_feed.parquet", f"{scratch}/bucketed")
+    assert bucketed.term_buckets() > 1
+    plain = reports.feed_index(spark, folder)
+    for hits in (lambda i: search.match_any(i, vocab.DESCRIPTION, "traixsiend staidreas"),
+                 lambda i: search.match_phrase(i, vocab.NAME, "veamdut lyrvo"),
+                 lambda i: search.match_wildcard(i, vocab.NAME, "ly*"),
+                 lambda i: search.match_fuzzy(i, vocab.NAME, "lyrva")):
+        a = sorted((r.id, round(r.score, 9)) for r in hits(bucketed).collect())
+        b = sorted((r.id, round(r.score, 9)) for r in hits(plain).collect())
+        assert a == b
+    text = search.match_term(bucketed, vocab.NAME, "lyrvo")._jdf.queryExecution().toString()
+    assert "tb#" in text and "PartitionFilters" in text
+    log = read_search_requests(spark, f"{folder}/search_requests.parquet")
+    a = sorted(tuple(r) for r in answer_search_requests(bucketed, log).collect())
+    b = sorted(tuple(r) for r in answer_search_requests(plain, log).collect())
+    assert a == b
