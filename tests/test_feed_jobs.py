@@ -26,8 +26,9 @@ def test_partial_part_is_ignored(spark, scratch, data_dir):
     index = jobs.build_search_index(spark, feed_path, f"{scratch}/idx")
     before = index.postings().count()
     # An uncommitted part (as a crash would leave) is not read.
-    index.postings_with_lengths().limit(3).select("term", "id", "tf", "positions", "dl", "field") \
-        .write.mode("overwrite").partitionBy("field").parquet(f"{scratch}/idx/postings/part=000099")
+    index.postings_with_lengths(with_bucket=True).limit(3) \
+        .select("term", "id", "tf", "positions", "dl", "field", "tb") \
+        .write.mode("overwrite").partitionBy("field", "tb").parquet(f"{scratch}/idx/postings/part=000099")
     assert Index(spark, f"{scratch}/idx").postings().count() == before
     assert Index(spark, f"{scratch}/empty").is_complete() is False
 
