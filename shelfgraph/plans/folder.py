@@ -51,7 +51,7 @@ def catalog_of(spark: SparkSession, folder: str) -> DataFrame:
     out = storage.job_dir(spark, "catalog", d, p)
     if not storage.is_complete(spark, f"{out}/catalog"):
         inputs = jobs.stage_catalog_inputs(spark, triples_of(spark, folder), f"{out}/catalog_inputs")
-        catalog_io.write_catalog(build_catalog(inputs), f"{out}/catalog")
+        catalog_io.write_catalog(build_catalog(inputs), f"{out}/catalog", mode="overwrite")
     return catalog_io.read_catalog(spark, f"{out}/catalog")
 
 
@@ -60,7 +60,7 @@ def store_of(spark: SparkSession, folder: str, entity_type: str | None = None) -
     d, p = _dump_paths(folder)
     out = storage.job_dir(spark, "entities", d, p)
     if not storage.is_complete(spark, out):
-        entity_store.write_entity_store(entities.entities_by_type(triples_of(spark, folder)), out)
+        entity_store.write_entity_store(entities.entities_by_type(triples_of(spark, folder)), out, mode="overwrite")
     return entity_store.read_entity_store(spark, out, entity_type)
 
 
@@ -176,8 +176,8 @@ def build_book_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def export_catalog_json(spark: SparkSession, folder: str) -> DataFrame:
     d, p = _dump_paths(folder)
     out = storage.job_dir(spark, "catalog-json", d, p)
-    jobs.export_catalog_json(catalog_of(spark, folder), out)
-    exported = spark.read.text(out).select(F.col("value").alias("json"))
+    path = jobs.export_catalog_json(catalog_of(spark, folder), out)
+    exported = spark.read.text(path).select(F.col("value").alias("json"))
     return exported.select(F.get_json_object("json", "$.id").alias("id"), "json")
 
 

@@ -31,7 +31,7 @@ def stage_dump(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir:
     With ``reuse`` an already committed staging is read instead of parsed again.
     """
     if not (reuse and storage.is_complete(spark, out_dir)):
-        dump.stage_dump(spark, dump_path, prefixes_path, out_dir)
+        dump.stage_dump(spark, dump_path, prefixes_path, out_dir, mode="overwrite")
     return (dump.read_staged_triples(spark, f"{out_dir}/kind=statement"),
             dump.read_staged_rejects(spark, f"{out_dir}/kind=rejected"))
 
@@ -46,7 +46,7 @@ def catalog_job(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir
     """Dump -> ``out_dir/lines`` (triples and rejects) -> ``out_dir/catalog`` (Parquet parts)."""
     triples, _ = stage_dump(spark, dump_path, prefixes_path, f"{out_dir}/lines", reuse=False)
     inputs = stage_catalog_inputs(spark, triples, f"{out_dir}/catalog_inputs")
-    catalog_io.write_catalog(build_catalog(inputs), f"{out_dir}/catalog")
+    catalog_io.write_catalog(build_catalog(inputs), f"{out_dir}/catalog", mode="overwrite")
     return f"{out_dir}/catalog"
 
 
@@ -54,7 +54,7 @@ def entity_store_job(spark: SparkSession, dump_path: str, prefixes_path: str, ou
                      pattern: str = "book") -> str:
     """Dump -> ``out_dir/lines`` -> ``out_dir/entities`` partitioned by type."""
     triples, _ = stage_dump(spark, dump_path, prefixes_path, f"{out_dir}/lines", reuse=False)
-    entity_store.write_entity_store(entities_by_type(triples, pattern), f"{out_dir}/entities")
+    entity_store.write_entity_store(entities_by_type(triples, pattern), f"{out_dir}/entities", mode="overwrite")
     return f"{out_dir}/entities"
 
 
@@ -229,19 +229,19 @@ def read_current_feed(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{table_path}/current").drop("bucket")
 
 
-def export_catalog_json(catalog: DataFrame, path: str) -> str:
-    """Write the catalog as exactly one JSON Lines file."""
-    return catalog_io.export_single_file(catalog, path)
+def export_catalog_json(catalog: DataFrame, out_dir: str) -> str:
+    """Write the catalog as exactly one JSON Lines file into ``out_dir/catalog_json``."""
+    return catalog_io.export_single_file(catalog, f"{out_dir}/catalog_json", mode="overwrite")
 
 
-def answer_search_log(index: Index, requests: DataFrame, hits_path: str) -> DataFrame:
-    """Answer a request log and write the hits table; returns the written table."""
-    answer_search_requests(index, requests).write.mode("overwrite").parquet(hits_path)
-    return index.spark.read.parquet(hits_path)
+def answer_search_log(index: Index, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Answer a request log and write the hits table ``out_dir/hits``; returns it read back."""
+    answer_search_requests(index, requests).write.mode("overwrite").parquet(f"{out_dir}/hits")
+    return index.spark.read.parquet(f"{out_dir}/hits")
 
 
-def answer_lookup_log(spark: SparkSession, store_path: str, requests: DataFrame, out_path: str) -> DataFrame:
-    """Answer a lookup log against a stored entity store and write the answers."""
+def answer_lookup_log(spark: SparkSession, store_path: str, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Answer a lookup log against a stored entity store into ``out_dir/answers``."""
     answers = answer_lookups(entity_store.read_entity_store(spark, store_path), requests)
-    answers.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
+    return spark.read.parquet(f"{out_dir}/answers")

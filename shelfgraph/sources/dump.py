@@ -120,12 +120,14 @@ def read_rejects(spark: SparkSession, dump_path: str, prefixes_path: str) -> Dat
     return rejects_of(classify_lines(read_dump_lines(spark, dump_path), bases))
 
 
-def stage_dump(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir: str) -> tuple[str, str]:
+def stage_dump(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir: str,
+               mode: str = "errorifexists") -> tuple[str, str]:
     """Parse the dump once and write triples and rejects side by side.
 
     One scan writes a table partitioned by ``kind``; its ``kind=statement`` folder is
     the triples table and its ``kind=rejected`` folder the rejects table.  Returns
-    their paths.  A rerun replaces both.
+    their paths.  With ``mode="overwrite"`` (jobs, for their own folder) a rerun
+    replaces both.
     """
     bases = read_prefix_bases(spark, prefixes_path)
     classified = classify_lines(read_dump_lines(spark, dump_path), bases)
@@ -134,7 +136,7 @@ def stage_dump(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir:
         F.when(F.col("kind") == "rejected", F.col("file_name")).alias("file_name"),
         F.when(F.col("kind") == "rejected", F.col("line")).alias("line"),
     )
-    out.write.mode("overwrite").partitionBy("kind").parquet(out_dir)
+    out.write.mode(mode).partitionBy("kind").parquet(out_dir)
     return f"{out_dir}/kind=statement", f"{out_dir}/kind=rejected"
 
 
