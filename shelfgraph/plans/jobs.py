@@ -137,8 +137,28 @@ def feed_batches(feed: DataFrame) -> list:
 
 
 def applied_batches(index: Index) -> set[str]:
-    """Keys of the batches already committed to an index."""
-    return {storage.read_text(index.spark, f"{index.path}/_parts/{p}") for p in index.committed_parts()}
+    """Keys of the batches already committed to an index (one per line of each commit marker)."""
+    keys = set()
+    for p in index.committed_parts():
+        keys.update((storage.read_text(index.spark, f"{index.path}/_parts/{p}") or "").splitlines())
+    return keys
+
+
+def compact_index(spark: SparkSession, index_path: str, out_path: str) -> Index:
+    """Rewrite every committed part of an index as the single part of a new index.
+
+    Appends leave one part per batch; the compacted copy holds the same tables
+    (statistics are the latest cumulative ones) in one part, and keeps the applied
+    batch keys so that later appends still skip those batches.
+    """
+    source, target = Index(spark, index_path), Index(spark, out_path)
+    if target.is_complete():
+        return target
+    target.set_layout(source.indexed().count())
+    target.write_part(0, source.fields(), source.postings_with_lengths(), source.doc_lengths(), source.indexed())
+    target.write_stats(0, source.term_stats(), source.field_stats())
+    target.commit(0, "\n".join(sorted(applied_batches(source))))
+    return target
 
 
 def append_batch(index: Index, batch: DataFrame, key: str, applied: set[str] | None = None) -> bool:

@@ -44,3 +44,17 @@ def test_upsert_batches_equal_latest_versions(spark, scratch, data_dir):
     rows = feed.where((F.col("delivered_at") == F.lit(first.delivered_at)) & (F.col("batch_no") == first.batch_no))
     jobs.merge_batch(spark, rows, f"{scratch}/current/current")
     assert not diff(jobs.read_current_feed(spark, f"{scratch}/current").collect(), current)
+
+
+def test_compacted_index_equals_appended_one(spark, scratch, data_dir):
+    feed_path = f"{data_dir}/sf0.01/catalog_feed.parquet"
+    appended = jobs.append_to_index(spark, feed_path, f"{scratch}/appended")
+    assert len(appended.committed_parts()) > 1
+    compacted = jobs.compact_index(spark, appended.path, f"{scratch}/compacted")
+    assert compacted.committed_parts() == ["000000"]
+    for table in ("indexed", "fields", "postings", "doc_lengths", "term_stats", "field_stats"):
+        problem = diff(getattr(compacted, table)().collect(), getattr(appended, table)().collect())
+        assert not problem, f"{table}: {problem}"
+    assert jobs.applied_batches(compacted) == jobs.applied_batches(appended)
+    again = jobs.append_to_index(spark, feed_path, f"{scratch}/compacted")
+    assert again.committed_parts() == ["000000"]
