@@ -77,7 +77,8 @@ def _write_index_part(index: Index, n: int, records: DataFrame, previous: Index
     if not by_id:
         records = records.repartition("id")
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    index.set_layout(records.count())
+    n_records = records.count()
+    index.set_layout(n_records)
     try:
         fields = index_ops.flatten_fields(records)
         postings = index_ops.build_postings(fields)
@@ -85,7 +86,7 @@ def _write_index_part(index: Index, n: int, records: DataFrame, previous: Index
         indexed = records.select("id", *[F.col(c) if c in records.columns else F.lit(None).alias(c)
                                          for c in ("batch_no", "delivered_at")])
         indexed = indexed.select("id", F.col("batch_no").cast("bigint"), F.col("delivered_at").cast("timestamp"))
-        index.write_part(n, fields, postings, lengths, indexed)
+        index.write_part(n, fields, postings, lengths, indexed, records=n_records)
     finally:
         records.unpersist()
     spark = index.spark

@@ -54,6 +54,7 @@ STATS_TABLES = ("term_stats", "field_stats")
 
 
 RECORDS_PER_BUCKET = 100_000
+RECORDS_PER_TASK = 2_000
 
 
 def choose_term_buckets(records: int) -> int:
@@ -152,20 +153,26 @@ class Index:
         return self._latest("field_stats").select("field", "n_docs", "sum_dl", "avgdl")
 
     def write_part(self, n: int, fields: DataFrame, postings: DataFrame, lengths: DataFrame,
-                   indexed: DataFrame) -> None:
-        """Write the tables of one part (replacing a previous attempt at it)."""
+                   indexed: DataFrame, records: int | None = None) -> None:
+        """Write the tables of one part (replacing a previous attempt at it).
+
+        ``records`` (the number of records indexed) sizes the postings write: about
+        one task per ``RECORDS_PER_TASK`` records, at most the shuffle partitions.
+        """
         p = part_name(n)
-        (fields.select("id", "value_idx", "value", "field").sortWithinPartitions("field", "id")
-         .write.mode("overwrite").partitionBy("field").parquet(f"{self.path}/fields/part={p}"))
         spark = self.spark
-        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        if records is not None:
+            tasks = max(1, min(tasks, -(-records // RECORDS_PER_TASK)))
+        (fields.coalesce(tasks).select("id", "value_idx", "value", "field").sortWithinPartitions("field", "id")
+         .write.mode("overwrite").partitionBy("field").parquet(f"{self.path}/fields/part={p}"))
         bucketed = postings.withColumn("tb", term_bucket(F.col("term"), self.term_buckets()))
-        (bucketed.repartitionByRange(n, "field", "tb", "term")
+        (bucketed.repartitionByRange(tasks, "field", "tb", "term")
          .select("term", "id", "tf", "positions", "dl", "field", "tb").sortWithinPartitions("field", "tb", "term")
          .write.mode("overwrite").partitionBy("field", "tb").parquet(f"{self.path}/postings/part={p}"))
-        (lengths.select("id", "dl", "field").write.mode("overwrite").partitionBy("field")
+        (lengths.coalesce(tasks).select("id", "dl", "field").write.mode("overwrite").partitionBy("field")
          .parquet(f"{self.path}/doc_lengths/part={p}"))
-        indexed.select("id", "batch_no", "delivered_at").write.mode("overwrite").parquet(
+        indexed.coalesce(tasks).select("id", "batch_no", "delivered_at").write.mode("overwrite").parquet(
             f"{self.path}/indexed/part={p}")
 
     def write_stats(self, n: int, terms: DataFrame, fields: DataFrame) -> None:
