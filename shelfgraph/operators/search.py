@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfgraph import vocab
 from shelfgraph.functions.patterns import is_valid_pattern
 from shelfgraph.functions.scoring import bm25, idf
-from shelfgraph.functions.text import words
+from shelfgraph.functions.text import term_bucket, words
 from shelfgraph.sources.index_store import Index
 
 HITS_SCHEMA = "id string, score double"
@@ -34,10 +34,17 @@ def empty_hits(index: Index) -> DataFrame:
 
 def query_words(index: Index, text: str | None) -> list[str]:
     """The words of ``text`` by the index's word rule, in order (repeats kept)."""
+    return [w for w, _ in query_words_and_buckets(index, text)]
+
+
+def query_words_and_buckets(index: Index, text: str | None) -> list[tuple[str, int]]:
+    """(word, term bucket) for each word of ``text``, from one one-row Spark job."""
     if text is None:
         return []
-    row = index.spark.range(1).select(words(F.lit(text)).alias("w")).first()
-    return list(row.w or [])
+    b = index.term_buckets()
+    row = index.spark.range(1).select(words(F.lit(text)).alias("w")).select(
+        "w", F.transform("w", lambda x: term_bucket(x, b)).alias("b")).first()
+    return list(zip(row.w or [], row.b or []))
 
 
 def score_postings(postings: DataFrame, term_stats: DataFrame, field_stats: DataFrame) -> DataFrame:
@@ -49,11 +56,12 @@ def score_postings(postings: DataFrame, term_stats: DataFrame, field_stats: Data
                          w.alias("idf"), bm25(w, F.col("tf"), F.col("dl"), F.col("avgdl")).alias("score"))
 
 
-def scored_terms(index: Index, field: str, terms: Sequence[str]) -> DataFrame:
-    """Scored postings of the given words of one field, read with pushed-down filters."""
-    terms = list(dict.fromkeys(terms))
-    postings = index.postings_of(field, terms)
-    stats = index.term_stats_of(field, terms)
+def scored_terms(index: Index, field: str, words_and_buckets: Sequence[tuple[str, int]]) -> DataFrame:
+    """Scored postings of the given words of one field, reading only their folders."""
+    pairs = list(dict.fromkeys(words_and_buckets))
+    terms, buckets = [w for w, _ in pairs], [b for _, b in pairs]
+    postings = index.postings_of(field, terms, buckets)
+    stats = index.term_stats_of(field, terms, buckets)
     return score_postings(postings, F.broadcast(stats), index.field_stats())
 
 
@@ -65,8 +73,17 @@ def any_word_hits(scored: DataFrame, query_terms: DataFrame, keys: Sequence[str]
 
 
 def _occurrences(scored: DataFrame, query_terms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per occurrence of a query word: value, offset, and the word's place in the query."""
-    occ = query_terms.join(scored, ["field", "term"]).select(
+    """One row per occurrence of a query word in a book that holds every word of its query.
+
+    Books are first cut to those containing all of a query's words (each query
+    position matches at most one posting per book, so counting rows counts the
+    positions found, before any position is expanded), so the
+    positions of a common word are only expanded where the rarer words occur too.
+    """
+    matched = query_terms.join(scored, ["field", "term"])
+    complete = (matched.groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("found"), F.first("n_words").alias("m"))
+                .where(F.col("found") == F.col("m")).select(*keys, "id"))
+    occ = matched.join(complete, [*keys, "id"], "left_semi").select(
         *keys, "id", "qpos", "n_words", "idf", "dl", "avgdl", F.explode("positions").alias("position"))
     return occ.select(
         *keys, "id", "qpos", "n_words", "idf", "dl", "avgdl",
@@ -132,36 +149,39 @@ def _one_query(index: Index, field: str, w: Sequence[str]) -> DataFrame:
 
 def match_term(index: Index, field: str, term: str) -> DataFrame:
     """Books whose ``field`` contains the single word ``term`` (lower-cased), BM25-scored."""
-    w = query_words(index, term)
-    if term is None or len(w) != 1 or w[0] != term.lower():
+    wb = query_words_and_buckets(index, term)
+    if term is None or len(wb) != 1 or wb[0][0] != term.lower():
         return empty_hits(index)
-    return scored_terms(index, field, w).select("id", "score")
+    return scored_terms(index, field, wb).select("id", "score")
 
 
 def match_any(index: Index, field: str, text: str) -> DataFrame:
     """Books containing any word of ``text``; scores of the distinct matched words add."""
-    w = query_words(index, text)
-    if not w:
+    wb = query_words_and_buckets(index, text)
+    if not wb:
         return empty_hits(index)
-    return any_word_hits(scored_terms(index, field, w), _one_query(index, field, w), [])
+    w = [x for x, _ in wb]
+    return any_word_hits(scored_terms(index, field, wb), _one_query(index, field, w), [])
 
 
 def match_phrase(index: Index, field: str, text: str) -> DataFrame:
     """Books where the words of ``text`` occur adjacent and in order within one value."""
-    w = query_words(index, text)
-    if not w:
+    wb = query_words_and_buckets(index, text)
+    if not wb:
         return empty_hits(index)
-    return phrase_hits(scored_terms(index, field, w), _one_query(index, field, w), [])
+    w = [x for x, _ in wb]
+    return phrase_hits(scored_terms(index, field, wb), _one_query(index, field, w), [])
 
 
 def match_near(index: Index, field: str, text: str, slop: int) -> DataFrame:
     """Books where the words of ``text`` occur in order, each displaced by at most ``slop``."""
     if slop < 0:
         raise ValueError("slop must be >= 0")
-    w = query_words(index, text)
-    if not w:
+    wb = query_words_and_buckets(index, text)
+    if not wb:
         return empty_hits(index)
-    scored = scored_terms(index, field, w)
+    w = [x for x, _ in wb]
+    scored = scored_terms(index, field, wb)
     if len(w) == 1:
         return scored.select("id", "score")
     return near_hits(scored, _one_query(index, field, w), [], slop)

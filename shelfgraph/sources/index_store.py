@@ -24,6 +24,7 @@ large bucket; Parquet row-group statistics then skip most of a folder.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
@@ -125,17 +126,33 @@ class Index:
         cols = ["field", "term", "id", "tf", "positions", "dl"] + (["tb"] if with_bucket else [])
         return self._table("postings").select(*cols)
 
-    def postings_of(self, field: str, terms: list[str]) -> DataFrame:
-        """Postings (with ``dl``) of some words of one field, reading only their folders."""
-        return self.postings_with_lengths(True).where(self._words(field, terms)).drop("tb")
-
-    def term_stats_of(self, field: str, terms: list[str]) -> DataFrame:
-        return self._latest("term_stats").where(self._words(field, terms)).select("field", "term", "df")
-
-    def _words(self, field: str, terms: list[str]):
-        b = self.term_buckets()
-        return ((F.col("field") == field) & F.col("tb").isin([term_bucket(F.lit(t), b) for t in terms])
-                & F.col("term").isin(list(terms)))
+    def _folders(self, table: str, parts: list[str], field: str, buckets: list[int]) -> DataFrame | None:
+        """Read just the bucket folders of one field (None when none of them exists)."""
+        if field not in vocab.INDEX_FIELDS:
+            return None
+        paths = [f"{self.path}/{table}/part={p}/field={field}/tb={b}" for p in parts for b in sorted(set(buckets))]
+        paths = [p for p in paths if storage.exists(self.spark, p)]
+        if not paths:
+            return None
+        return (self.spark.read.schema(TABLES[table]).option("basePath", f"{self.path}/{table}")
+                .parquet(*paths))
+
+    def postings_of(self, field: str, terms: list[str], buckets: list[int]) -> DataFrame:
+        """Postings (with ``dl``) of some words of one field, listing only their bucket folders.
+
+        ``buckets`` are the words' term buckets (see :func:`query_buckets`).
+        """
+        df = self._folders("postings", self.committed_parts(), field, buckets)
+        if df is None:
+            return self.spark.createDataFrame([], TABLES["postings"]).select(
+                "field", "term", "id", "tf", "positions", "dl")
+        return df.where(F.col("term").isin(list(terms))).select("field", "term", "id", "tf", "positions", "dl")
+
+    def term_stats_of(self, field: str, terms: list[str], buckets: list[int]) -> DataFrame:
+        df = self._folders("term_stats", self.committed_parts()[-1:], field, buckets)
+        if df is None:
+            return self.spark.createDataFrame([], TABLES["term_stats"]).select("field", "term", "df")
+        return df.where(F.col("term").isin(list(terms))).select("field", "term", "df")
 
     def postings(self) -> DataFrame:
         return self.postings_with_lengths().drop("dl")
@@ -167,9 +184,16 @@ class Index:
         (fields.coalesce(tasks).select("id", "value_idx", "value", "field").sortWithinPartitions("field", "id")
          .write.mode("overwrite").partitionBy("field").parquet(f"{self.path}/fields/part={p}"))
         bucketed = postings.withColumn("tb", term_bucket(F.col("term"), self.term_buckets()))
-        (bucketed.repartitionByRange(tasks, "field", "tb", "term")
-         .select("term", "id", "tf", "positions", "dl", "field", "tb").sortWithinPartitions("field", "tb", "term")
+        if tasks == 1:
+            spread = bucketed.coalesce(1)
+        else:
+            # Range partitioning samples its input first; keep the postings so they are built once.
+            bucketed = bucketed.persist(StorageLevel.MEMORY_AND_DISK)
+            spread = bucketed.repartitionByRange(tasks, "field", "tb", "term")
+        (spread.select("term", "id", "tf", "positions", "dl", "field", "tb").sortWithinPartitions("field", "tb", "term")
          .write.mode("overwrite").partitionBy("field", "tb").parquet(f"{self.path}/postings/part={p}"))
+        if tasks > 1:
+            bucketed.unpersist()
         (lengths.coalesce(tasks).select("id", "dl", "field").write.mode("overwrite").partitionBy("field")
          .parquet(f"{self.path}/doc_lengths/part={p}"))
         indexed.coalesce(tasks).select("id", "batch_no", "delivered_at").write.mode("overwrite").parquet(

@@ -36,6 +36,9 @@ CATALOG_FIELDS = {
     AUTHOR: "authors",
     GENRE: "genres",
 }
+# Every field the index holds, in the order records are flattened.
+INDEX_FIELDS = (ID_FIELD, NAME, DESCRIPTION, FIRST_PUBLISHED, AUTHOR, GENRE, ISBN13, PUBLICATION_DATE, EDITIONS)
+
 # Stored fields returned with each search hit, and the result column they fill.
 STORED_FIELDS = {
     NAME: "names",
