@@ -338,16 +338,17 @@ def search_books(index: Index, field: str, text: str, phrase: bool = False, k: i
     """Ranked books for one search with their stored fields: rank, id, score, names, ...
 
     The best ``k`` hits are computed first and brought to the driver (at most ``k``
-    rows); stored fields are then read only for those ids, which Parquet pushes
-    down into the id-sorted field files.
+    rows); stored fields are then read only from those ids' bucket folders, where
+    Parquet skips row groups by id.
     """
     hits = match_phrase(index, field, text) if phrase else match_any(index, field, text)
-    top = rank_hits(hits, k).collect()
+    top = (rank_hits(hits, k).withColumn("ib", term_bucket(F.col("id"), index.term_buckets()))
+           .orderBy(F.desc("score"), F.asc("id")).collect())
     spark = index.spark
     ranked = spark.createDataFrame([(i + 1, r.id, r.score) for i, r in enumerate(top)],
                                    "rank int, id string, score double")
     ids = [r.id for r in top]
-    fields = index.fields().where(F.col("id").isin(ids)) if ids else index.fields().limit(0)
+    fields = index.stored_fields_of(list(vocab.STORED_FIELDS), [r.ib for r in top]).where(F.col("id").isin(ids))
     return stored_values(fields, ranked).orderBy("rank")
 
 

@@ -2,7 +2,7 @@
 
 Layout under the index folder::
 
-    fields/part=P/field=F/            id, value_idx, value          (sorted by id)
+    fields/part=P/field=F/ib=K/       id, value_idx, value          (id ranges, sorted)
     postings/part=P/field=F/tb=K/     term, id, tf, positions, dl   (term ranges, sorted)
     doc_lengths/part=P/field=F/       id, dl
     indexed/part=P/                   id, batch_no, delivered_at    (the version indexed)
@@ -14,7 +14,8 @@ Layout under the index folder::
 A part is one build or one appended batch.  It is written with ``overwrite`` into
 its own folder, so writing it again replaces it, and it counts only once its
 commit marker exists: a crash leaves at most an uncommitted part, which readers
-ignore.  ``tb`` is a hash bucket of the term: a lookup of a few words filters on
+ignore.  ``ib`` is a hash bucket of the book id, so the stored fields of a page of
+hits are read from those ids' folders only.  ``tb`` is a hash bucket of the term: a lookup of a few words filters on
 ``field`` and on the words' buckets (constants) and lists only those folders.
 Postings are range-partitioned by (field, tb, term) before writing, so each file
 holds a narrow, sorted term range and no task writes more than its share of a
@@ -39,7 +40,7 @@ TB = StructField("tb", IntegerType())
 
 TABLES = {
     "fields": StructType([StructField("id", StringType()), StructField("value_idx", IntegerType()),
-                          StructField("value", StringType()), PART, FIELD]),
+                          StructField("value", StringType()), PART, FIELD, StructField("ib", IntegerType())]),
     "postings": StructType([StructField("term", StringType()), StructField("id", StringType()),
                             StructField("tf", IntegerType()), StructField("positions", ArrayType(LongType())),
                             StructField("dl", LongType()), PART, FIELD, TB]),
@@ -137,6 +138,25 @@ class Index:
         return (self.spark.read.schema(TABLES[table]).option("basePath", f"{self.path}/{table}")
                 .parquet(*paths))
 
+    def stored_fields_of(self, fields: list[str], buckets: list[int]) -> DataFrame:
+        """Field values of the given fields, read only from the given id-bucket folders."""
+        frames = []
+        for field in fields:
+            if field not in vocab.INDEX_FIELDS:
+                continue
+            paths = [f"{self.path}/fields/part={p}/field={field}/ib={b}"
+                     for p in self.committed_parts() for b in sorted(set(buckets))]
+            paths = [p for p in paths if storage.exists(self.spark, p)]
+            if paths:
+                frames.append(self.spark.read.schema(TABLES["fields"]).option("basePath", f"{self.path}/fields")
+                              .parquet(*paths))
+        if not frames:
+            return self.spark.createDataFrame([], TABLES["fields"]).select("id", "field", "value_idx", "value")
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.select("id", "field", "value_idx", "value")
+
     def postings_of(self, field: str, terms: list[str], buckets: list[int]) -> DataFrame:
         """Postings (with ``dl``) of some words of one field, listing only their bucket folders.
 
@@ -181,8 +201,17 @@ class Index:
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         if records is not None:
             tasks = max(1, min(tasks, -(-records // RECORDS_PER_TASK)))
-        (fields.coalesce(tasks).select("id", "value_idx", "value", "field").sortWithinPartitions("field", "id")
-         .write.mode("overwrite").partitionBy("field").parquet(f"{self.path}/fields/part={p}"))
+        values = fields.withColumn("ib", term_bucket(F.col("id"), self.term_buckets()))
+        if tasks == 1:
+            spread_values = values.coalesce(1)
+        else:
+            # Range partitioning samples its input first; keep the values so they are built once.
+            values = values.persist(StorageLevel.MEMORY_AND_DISK)
+            spread_values = values.repartitionByRange(tasks, "field", "ib", "id")
+        (spread_values.select("id", "value_idx", "value", "field", "ib").sortWithinPartitions("field", "ib", "id")
+         .write.mode("overwrite").partitionBy("field", "ib").parquet(f"{self.path}/fields/part={p}"))
+        if tasks > 1:
+            values.unpersist()
         bucketed = postings.withColumn("tb", term_bucket(F.col("term"), self.term_buckets()))
         if tasks == 1:
             spread = bucketed.coalesce(1)

@@ -72,6 +72,10 @@ def test_term_buckets_prune_and_keep_results(spark, folder, scratch, monkeypatch
         a = sorted((r.id, round(r.score, 9)) for r in hits(bucketed).collect())
         b = sorted((r.id, round(r.score, 9)) for r in hits(plain).collect())
         assert a == b
+    for phrase in (True, False):
+        a = [tuple(r) for r in search.search_books(bucketed, vocab.NAME, "the kiendsurk", phrase).collect()]
+        b = [tuple(r) for r in search.search_books(plain, vocab.NAME, "the kiendsurk", phrase).collect()]
+        assert a == b and a
     text = search.match_term(bucketed, vocab.NAME, "lyrvo")._jdf.queryExecution().toString()
     assert "tb#" in text and "PartitionFilters" in text
     log = read_search_requests(spark, f"{folder}/search_requests.parquet")
