@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from shelfgraph.operators import audit, catalog, entities, feed, index, search, triples
+from shelfgraph.operators import audit, catalog, entities, feed, index, lookup, requests, search, triples
 
 
 def _sql_file(name: str) -> str:
@@ -100,6 +100,14 @@ def all_queries() -> dict[str, str]:
         "genre_book_counts": _over_triples(catalog.GENRE_BOOK_COUNTS_SQL, f", catalog AS ({cat})"),
         "catalog_field_coverage": _over_triples(catalog.CATALOG_FIELD_COVERAGE_SQL, f", catalog AS ({cat})"),
         "isbn_checks": _over_triples(audit.ISBN_CHECKS_SQL),
+        "book_summaries": _over_triples(lookup.BOOK_SUMMARIES_SQL),
+        "find_books_by_title": _over_triples(lookup.FIND_BOOKS_BY_TITLE_SQL.replace("{pattern}", "Lyrvo")),
+        "find_authors": _over_triples(lookup.FIND_AUTHORS_SQL.replace("{pattern}", "Gyxkuxbend")),
+        "books_by_author": _over_triples(lookup.BOOKS_BY_AUTHOR_SQL.replace("{pattern}", "Gyxkuxbend")),
+        "dump_to_author_works": _over_triples(lookup.BOOKS_BY_AUTHOR_SQL.replace("{pattern}", "Gyxkuxbend")),
+        "lookup_books_by_id": _over_triples(lookup.LOOKUP_WORKS_SQL),
+        "count_entities_by_type": _over_triples(lookup.COUNT_ENTITIES_BY_TYPE_SQL),
+        "popular_queries": requests.POPULAR_QUERIES_SQL,
         "upsert_catalog_feed": feed.UPSERT_CATALOG_FEED_SQL,
         "feed_change_log": feed.FEED_CHANGE_LOG_SQL,
         "validate_catalog_feed": feed.VALIDATE_CATALOG_FEED_SQL,
