@@ -37,3 +37,14 @@ def test_search_field_usage_adds_up(spark, data_dir):
     known = {r.field for r in reports.field_stats(spark, folder).collect()}
     for r in usage.collect():
         assert (r.indexed_books > 0) == (r.field in known)
+
+
+def test_exported_json_parses_back_to_the_catalog(spark, data_dir):
+    from shelfgraph import schemas
+    from tests.compare import diff
+
+    folder = f"{data_dir}/sf0.01"
+    exported = reports.export_catalog_json(spark, folder)
+    parsed = exported.select(F.from_json("json", schemas.CATALOG).alias("r")).select("r.*")
+    assert not diff(parsed.collect(), reports.build_book_catalog(spark, folder).collect())
+    assert exported.select("id").distinct().count() == exported.count()
