@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfgraph import schemas, storage
@@ -89,10 +88,9 @@ def _write_index_part(index: Index, n: int, records: DataFrame, previous: Index
         index.write_part(n, fields, postings, lengths, indexed, records=n_records)
     finally:
         records.unpersist()
-    spark = index.spark
     p = f"{n:06d}"
-    new_postings = index._read("postings", [p])
-    new_lengths = index._read("doc_lengths", [p])
+    new_postings = index.read_parts("postings", [p])
+    new_lengths = index.read_parts("doc_lengths", [p])
     terms = index_ops.term_stats(new_postings)
     field_stats = index_ops.field_stats(new_lengths).select("field", "n_docs", "sum_dl")
     if previous is not None and previous.committed_parts():

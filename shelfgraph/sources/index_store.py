@@ -105,7 +105,7 @@ class Index:
         checks += [f"{self.path}/{t}/part={last}" for t in STATS_TABLES]
         return all(storage.is_complete(self.spark, c) for c in checks)
 
-    def _read(self, table: str, parts: list[str]) -> DataFrame:
+    def read_parts(self, table: str, parts: list[str]) -> DataFrame:
         """Read the given parts of a table; uncommitted parts are pruned by the ``part`` filter."""
         schema = TABLES[table]
         if not parts:
@@ -114,11 +114,11 @@ class Index:
                 .where(F.col("part").isin(parts)))
 
     def _table(self, table: str) -> DataFrame:
-        return self._read(table, self.committed_parts())
+        return self.read_parts(table, self.committed_parts())
 
     def _latest(self, table: str) -> DataFrame:
         parts = self.committed_parts()
-        return self._read(table, parts[-1:])
+        return self.read_parts(table, parts[-1:])
 
     def fields(self) -> DataFrame:
         return self._table("fields").select("id", "field", "value_idx", "value")
