@@ -144,7 +144,8 @@ def test_regex_matches_equal_brute_force(spark, data_dir):
     store = reports.store_of(spark, f"{data_dir}/sf0.01")
     names = book_summaries(store)
     patterns = ["Lyrvo", "^The Kiendsurk", "Kiendsurk$", "Drand|Glyrkkamhal", "Ly.vo", "^(The|A) ", "of",
-                "Ünï", "varktu", "Lyrvo|x"]
+                "Ünï", "varktu", "Lyrvo|x", "Kiend.*Lyrvo", "^The Ly?rvo", "Lyrvos?", "Veam?dut", "Lyrv+o.Kie",
+                "Ly??rvo Kiend", "The.Kiendsurk$", "L[yi]rvo", "Lyr\\wo"]
     pats = spark.createDataFrame([(p,) for p in patterns], "pattern string")
     got = sorted((r.pattern, r.id) for r in lookup.regex_matches(names, pats).collect())
     rows = [(r.id, r.name) for r in names.collect() if r.name is not None]
