@@ -14,17 +14,20 @@ Layout under the index folder::
 A part is one build or one appended batch.  It is written with ``overwrite`` into
 its own folder, so writing it again replaces it, and it counts only once its
 commit marker exists: a crash leaves at most an uncommitted part, which readers
-ignore.  ``ib`` is a hash bucket of the book id, so the stored fields of a page of
-hits are read from those ids' folders only.  ``tb`` is a hash bucket of the term: a lookup of a few words filters on
-``field`` and on the words' buckets (constants) and lists only those folders.
-Postings are range-partitioned by (field, tb, term) before writing, so each file
-holds a narrow, sorted term range and no task writes more than its share of a
-large bucket; Parquet row-group statistics then skip most of a folder.
+ignore.
+
+``tb`` is a hash bucket of the term and ``ib`` one of the book id.  A search reads
+only the folders of its words' buckets, and the stored fields of a page of hits
+only those of the hits' id buckets.  Tables are range-partitioned by (field,
+bucket, term or id) before writing, so each file holds a narrow sorted range and
+no task writes more than its share of a large bucket; Parquet row-group
+statistics then skip most of a folder.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
