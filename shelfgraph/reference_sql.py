@@ -108,6 +108,9 @@ def all_queries() -> dict[str, str]:
         "lookup_books_by_id": _over_triples(lookup.LOOKUP_WORKS_SQL),
         "count_entities_by_type": _over_triples(lookup.COUNT_ENTITIES_BY_TYPE_SQL),
         "popular_queries": requests.POPULAR_QUERIES_SQL,
+        "search_request_hit_counts": _over_index(requests.SEARCH_REQUEST_HIT_COUNTS_SQL),
+        "zero_hit_queries": _over_index(
+            f"WITH counts AS ({requests.SEARCH_REQUEST_HIT_COUNTS_SQL}) {requests.ZERO_HIT_QUERIES_SQL}"),
         "upsert_catalog_feed": feed.UPSERT_CATALOG_FEED_SQL,
         "feed_change_log": feed.FEED_CHANGE_LOG_SQL,
         "validate_catalog_feed": feed.VALIDATE_CATALOG_FEED_SQL,
