@@ -109,6 +109,7 @@ def all_queries() -> dict[str, str]:
         "count_entities_by_type": _over_triples(lookup.COUNT_ENTITIES_BY_TYPE_SQL),
         "popular_queries": requests.POPULAR_QUERIES_SQL,
         "search_request_hit_counts": _over_index(requests.SEARCH_REQUEST_HIT_COUNTS_SQL),
+        "answer_search_requests": _over_index(requests.ANSWER_SEARCH_REQUESTS_SQL),
         "zero_hit_queries": _over_index(
             f"WITH counts AS ({requests.SEARCH_REQUEST_HIT_COUNTS_SQL}) {requests.ZERO_HIT_QUERIES_SQL}"),
         "upsert_catalog_feed": feed.UPSERT_CATALOG_FEED_SQL,
