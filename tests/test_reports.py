@@ -48,3 +48,42 @@ def test_exported_json_parses_back_to_the_catalog(spark, data_dir):
     parsed = exported.select(F.from_json("json", schemas.CATALOG).alias("r")).select("r.*")
     assert not diff(parsed.collect(), reports.build_book_catalog(spark, folder).collect())
     assert exported.select("id").distinct().count() == exported.count()
+
+
+def test_logged_lookups_equal_brute_force(spark, data_dir):
+    import re
+
+    from shelfgraph.operators.entities import author_records, book_summaries
+
+    folder = f"{data_dir}/sf0.01"
+    store = reports.store_of(spark, folder)
+    books = {r.id: (r.name, r.description) for r in book_summaries(store).collect()}
+    authors = [(r.id, r.name, r.works) for r in author_records(store).collect() if r.name is not None]
+    expected = []
+    for req in spark.read.parquet(f"{folder}/lookup_requests.parquet").collect():
+        pats = [req.book_name, req.author_name]
+        if all(p is None for p in pats):
+            continue
+        try:
+            for p in pats:
+                if p is not None:
+                    if p == "":
+                        raise re.error("empty")
+                    re.compile(p)
+        except re.error:
+            expected.append((req.request_id, "invalid", None, None, None, None, None, None))
+            continue
+        if req.book_name is not None:
+            for i, (name, desc) in books.items():
+                if name is not None and re.search(req.book_name, name):
+                    expected.append((req.request_id, "ok", "book", None, None, i, name, desc))
+        if req.author_name is not None:
+            for a, name, works in authors:
+                if re.search(req.author_name, name) and works:
+                    found = sorted(w for w in works if w in books)
+                    if not found:
+                        expected.append((req.request_id, "ok", "author", a, name, None, None, None))
+                    for w in found:
+                        expected.append((req.request_id, "ok", "author", a, name, w, *books[w]))
+    got = [tuple(r) for r in reports.answer_lookup_requests(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
