@@ -12,8 +12,10 @@ from shelfgraph.llm.staging import membership, stage
 
 SIMILARITY = 80  # per cent
 BANDS, BAND_ROWS = 12, 3
-#: Twelve characters from the start of each word, or from each character of scripts without spaces.
-SHINGLE = r"(?:(?<!\S)(?=\S)|(?=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]))(?=(.{1,12}))"
+#: Scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+#: Twelve characters from the start of each word, or from each character of such scripts.
+SHINGLE = rf"(?s)(?=(.{{1,12}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]+|(?=\s))\s*"
 BLANKS = " \t\x0b\f\r"
 
 _MASKS = [random.Random(17 + i).getrandbits(64) - 2**63 for i in range(BANDS * BAND_ROWS)]

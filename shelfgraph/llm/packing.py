@@ -97,17 +97,29 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, wit
     return pieces.withColumnRenamed("id", id_col)
 
 
-def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
+Plan = list[tuple[tuple[int, ...], int]]
+
+
+def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
+    """The shortest of the plans that fill gaps exactly with up to one, two or three lengths, or with none.
+
+    Exact complements leave no waste but use up short pieces that later gaps may need, so
+    which depth is best depends on the lengths.
+    """
+    return min((fill_sequences(counts, capacity, depth) for depth in (3, 2, 1, 0)), key=lambda plan: sum(n for _, n in plan))
+
+
+def fill_sequences(counts: dict[int, int], capacity: int, depth: int) -> Plan:
     """How to fill sequences from ``counts`` pieces of each length: (lengths, how many such sequences).
 
-    Longest pieces first: the gap a piece leaves is filled exactly by one, two or three
-    available lengths, as often as the counts allow.  What has no exact complement goes
-    into the fullest open sequence that still has room.
+    Gaps that longer pieces leave are filled exactly, first by one available length, then
+    by the sums of two and of three (up to ``depth``), as often as the counts allow.  What has no exact
+    complement goes, longest first, into the fullest open sequence that still has room.
     """
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in counts.items():
         left[length] = n
-    plan: list[tuple[tuple[int, ...], int]] = []
+    plan: Plan = []
 
     def pair(total: int, most: int) -> tuple[int, ...] | None:
         """The two available lengths with this sum, the larger as large as possible."""
@@ -115,32 +127,39 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
         found = high[(left[high] > 0) & (left[total - high] > (high * 2 == total))] if len(high) else high
         return (int(found[0]), total - int(found[0])) if len(found) else None
 
-    def complement(gap: int) -> tuple[int, ...] | None:
-        if left[gap] > 0:
-            return (gap,)
-        if two := pair(gap, gap):
-            return two
-        for first in np.nonzero(left[:gap])[0][::-1]:
+    def one(gap: int) -> tuple[int, ...] | None:
+        return (gap,) if left[gap] > 0 else None
+
+    def two(gap: int) -> tuple[int, ...] | None:
+        return pair(gap, gap)
+
+    def three(gap: int) -> tuple[int, ...] | None:
+        for first in np.nonzero(left[:gap])[0][::-1].tolist():
             left[first] -= 1
-            rest = pair(gap - int(first), int(first)) if gap - first > 1 else None
+            rest = pair(gap - first, first)
             left[first] += 1
             if rest:
-                return (int(first), *rest)
+                return (first, *rest)
         return None
 
+    plan.append(((capacity,), int(left[capacity])))
+    left[capacity] = 0
+    for complement in (one, two, three)[:depth]:
+        for length in range(capacity - 1, 0, -1):
+            while left[length] > 0:
+                left[length] -= 1
+                filling = complement(capacity - length)
+                left[length] += 1
+                if filling is None:
+                    break
+                lengths = (length, *filling)
+                times = min(int(left[x]) // lengths.count(x) for x in lengths)
+                for x in lengths:
+                    left[x] -= times
+                plan.append((lengths, times))
+
     open_groups: dict[int, list[list]] = defaultdict(list)  # room left: [lengths, sequences]
     for length in range(capacity, 0, -1):
-        while left[length] > 0:
-            left[length] -= 1
-            filling = () if length == capacity else complement(capacity - length)
-            left[length] += 1
-            if filling is None:
-                break
-            lengths = (length, *filling)
-            times = min(int(left[x]) // lengths.count(x) for x in lengths)
-            for x in lengths:
-                left[x] -= times
-            plan.append((lengths, times))
         while left[length] > 0:
             room = min((r for r, groups in open_groups.items() if r >= length and groups), default=None)
             lengths, n = open_groups[room].pop() if room else ((), int(left[length]))
@@ -149,7 +168,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
                 open_groups[room].append([lengths, n - times])
             left[length] -= times
             open_groups[(room or capacity) - length].append([(*lengths, length), times])
-    return plan + [(tuple(lengths), n) for groups in open_groups.values() for lengths, n in groups]
+    return [p for p in plan if p[1]] + [(tuple(lengths), n) for groups in open_groups.values() for lengths, n in groups]
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -76,10 +76,10 @@ def perplexity_verdicts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_
     Every trusted text is counted.  Symbols fall into 32 classes, so the model of four-symbol
     sequences has 2**20 entries whatever the input, and each task looks them up in place.
     """
-    ids = trusted.select(F.col(id_col).alias("_id")).where("_id is not null").distinct()
-    listed = membership(ids.select(F.xxhash64("_id").alias("h")))
-    texts = docs.where(listed(F.xxhash64(F.col(id_col)))).join(ids, F.col(id_col) == F.col("_id"), "left_semi")
-    found = texts.select(text_col).mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    ids = trusted.select(F.col(id_col).alias("id")).dropna().distinct()
+    listed = membership(ids.select(F.xxhash64("id").alias("h")))
+    found = rows.where(listed(F.xxhash64("id"))).join(ids, "id", "left_semi").select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CLASSES**ORDER, dtype=np.int64)
     counts[found["gram"].to_numpy()] = found["n"].to_numpy()
     surprise = -np.log(interpolated(counts.reshape((CLASSES,) * ORDER))).ravel().astype(np.float32)
@@ -91,12 +91,11 @@ def perplexity_verdicts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), pa.array(values, pa.float64())],
                                              ["id", "lang", "perplexity"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     scored = stage(rows.mapInArrow(score, f"id {dict(docs.dtypes)[id_col]}, lang string, perplexity double"), "perplexity")
     usual = F.percentile_approx("perplexity", list(USUAL), 100_000)
-    known = scored.join(ids, F.col("id") == F.col("_id"), "left_semi")
+    known = scored.join(ids, "id", "left_semi")
     by_lang = known.where("lang is not null").groupBy("lang").agg(usual.alias("usual"))
-    overall = known.agg(usual.alias("usual")).first()["usual"] or [0.0, float("inf")]
+    overall = known.agg(usual.alias("usual")).first()["usual"] or (0.0, float("inf"))
     limits = F.coalesce("usual", F.array(*map(F.lit, overall)))
     return scored.join(stage(by_lang, "quantiles"), "lang", "left").select(
         F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity",

@@ -27,7 +27,8 @@ def word_evidence(labelled: DataFrame) -> np.ndarray:
 
     ``labelled`` has words (bucket ids) and label.  Each class model discounts its own counts and
     gives the freed mass to a backoff that both share: in how many different contexts
-    (preceding words) a word occurs.  Words seen under ``RARE`` times have the backoff alone.
+    (preceding words) a word occurs.  Words in under ``RARE`` contexts have the backoff alone, so copies
+    of one text make none of its words telling.
     """
     pairs = labelled.select("label", F.explode(F.arrays_zip(
         F.col("words").alias("word"), F.concat(F.array(F.lit(-1)), "words").alias("before"))).alias("p")).where("p.word is not null")
@@ -41,7 +42,7 @@ def word_evidence(labelled: DataFrame) -> np.ndarray:
     shared = contexts / contexts.sum()
 
     def model(own: np.ndarray) -> np.ndarray:
-        kept = np.where(total >= RARE, np.maximum(own - DISCOUNT, 0), 0)
+        kept = np.where(contexts > RARE, np.maximum(own - DISCOUNT, 0), 0)
         size = max(own.sum(), 1)
         return kept / size + max(1 - kept.sum() / size, 1e-6) * shared
 
@@ -88,12 +89,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     the model.  Null and blank texts score as ones with no evidence; rows with a null label or
     id do not train; without any labels every score is 0.5.
     """
-    labels = labels.select(F.col(id_col).alias("_id"), "label").where("_id is not null and label is not null")
-    listed = membership(labels.select(F.xxhash64("_id").alias("h")))
-    labelled = docs.where(listed(F.xxhash64(F.col(id_col)))).join(labels, F.col(id_col) == F.col("_id"))
-    labelled = stage(labelled.select("label", _word_ids(F.col(text_col)).alias("words")), "labelled")
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    labels = labels.select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("label")).dropna()
+    listed = membership(labels.select(F.xxhash64("id").alias("h")))
+    labelled = docs.where(listed(F.xxhash64("id"))).join(labels, "id")
+    labelled = stage(labelled.select("label", _word_ids(F.col("text")).alias("words")), "labelled")
     evidence = word_evidence(labelled)
     seen = _strongest_passage(labelled.select("label", "words"), evidence)
     slope, level = _logistic(seen.groupBy(F.round("x", 2).alias("x"), "label").count().collect())
-    scored = _strongest_passage(docs.select(F.col(id_col), _word_ids(F.col(text_col)).alias("words")), evidence)
-    return scored.select(id_col, (1 / (1 + F.exp(-(F.col("x") * slope + level)))).alias("score"))
+    scored = _strongest_passage(docs.select("id", _word_ids(F.col("text")).alias("words")), evidence)
+    return scored.select(F.col("id").alias(id_col), (1 / (1 + F.exp(-(F.col("x") * slope + level)))).alias("score"))
