@@ -22,7 +22,7 @@ _MASKS = [random.Random(17 + i).getrandbits(64) - 2**63 for i in range(BANDS * B
 
 
 def _shingles(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)))
+    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
 def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -43,27 +43,17 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     places = stage(lines.select("id", "line_no", "same"), "places")
 
     # A permutation of random hashes is the exclusive or with a constant.
-    hashes = (lines.select("same", _shingles(F.col("line")).alias("s"))
-              .select("same", F.size("s").alias("size"), F.explode_outer("s").alias("s"))
-              .select("same", "size", F.xxhash64("s").alias("h")))
-    signed = hashes.groupBy("same").agg(F.first("size").alias("size"), *[
-        F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)])
+    hashes = (lines.select("same", F.explode(_shingles(F.col("line"))).alias("s")).select("same", F.xxhash64("s").alias("h")))
+    signed = hashes.groupBy("same").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)])
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + i}" for i in range(BAND_ROWS)]) for b in range(BANDS)]
-    signed = stage(signed.select("same", "size", F.array(*bands).alias("bands")), "signatures")
-    members = signed.select(F.explode("bands").alias("bucket"), F.col("same").alias("id"), "size")
+    signed = stage(signed.select("same", F.array(*bands).alias("bands")), "signatures")
+    members = signed.select(F.explode("bands").alias("bucket"), F.col("same").alias("id"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stage(members.join(shared, "bucket", "left_semi"), "members")
     listed = membership(members.select(F.xxhash64("id").alias("h")))
-    texts = stage(lines.where(listed(F.xxhash64("same"))).groupBy("same").agg(F.first("line").alias("line"))
-                  .select("same", _shingles(F.col("line")).alias("s")), "sets")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(texts.select(F.col("same").alias("a"), F.col("s").alias("sa")), "a")
-                .join(texts.select(F.col("same").alias("b"), F.col("s").alias("sb")), "b")
-                .withColumn("common", F.size(F.array_intersect("sa", "sb"))))
-        return both.where(100 * F.col("common") >= SIMILARITY * (F.size("sa") + F.size("sb") - F.col("common")))
-
-    labels = link_groups(members, verify, SIMILARITY / 100 - 1e-9)
+    texts = lines.where(listed(F.xxhash64("same"))).groupBy(F.col("same").alias("id")).agg(F.first("line").alias("line"))
+    sets = texts.select("id", F.array_distinct(F.transform(_shingles(F.col("line")), lambda x: F.xxhash64(x))).alias("items"))
+    labels = link_groups(members, stage(sets, "sets"), SIMILARITY)
     labelled = (places.join(labels.withColumnRenamed("id", "same"), "same", "left")
                 .select("id", "line_no", F.coalesce("label", "same").alias("label")))
     first = stage(labelled.groupBy("label").agg(F.min(F.struct("id", "line_no")).alias("first")), "first")

@@ -1,18 +1,17 @@
 """Similarity links inside hash buckets, and the groups that links form.
 
-Buckets can be huge: near copies of one text may be a third of a table.  Comparing
-all pairs of a bucket is out of the question, and comparing with one leader only
-would lose links.  :func:`link_groups` therefore works in rounds.  Each round
-compares more leaders of a bucket with those members that are not yet in the
-leader's group, so a bucket is done as soon as it forms one group, and every pair
-of a bucket has been either compared or joined through others by the end.
+Buckets can be huge: near copies of one text may be a third of a table.  Listing all
+pairs of a bucket is out of the question, and comparing with one leader only would lose
+links.  :func:`link_groups` first compares each bucket with one leader and notes how each
+member differs from it.  Near copies differ little, and two members' differences from the
+leader tell exactly how similar they are to each other.  Later rounds compare more and more
+leaders by these short lists, with those members alone that are not yet in their group, so
+every pair of a bucket has been either compared or joined through others by the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.staging import stage
@@ -45,43 +44,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = now
 
 
-def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], least_share: float) -> DataFrame:
+def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(id, label)`` of all ids that are linked with a smaller one, label being the smallest of the group.
 
-    ``members`` has (bucket, id, size), each id at most once in a bucket.  ``verify`` takes
-    candidate pairs (a, b) and returns those that are links.  Pairs whose sizes differ
-    by more than ``least_share`` allows cannot be links and are not compared.
+    ``members`` has (bucket, id), each id at most once in a bucket, and ``sets`` the distinct
+    items of each of these ids as (id, items).  Two ids of a bucket are linked if their sets
+    have ``percent`` of their union in common.
     """
-    order = F.xxhash64("id")
-    counts = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order).alias("first")).where("n > 1")
-    members = stage(members.join(counts, "bucket").withColumn("rank", order), "buckets")
-    labels = None
+    def similar(size_a: Column, size_b: Column, different: Column) -> Column:
+        both = size_a + size_b
+        return 100 * (both - different) >= percent * (both + different)  # twice the intersection and the union
+
+    rank = F.xxhash64("id")
+    counts = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(rank.alias("rank"), "id")).alias("first")).where("n > 1")
+    members = stage(members.join(counts, "bucket").select("bucket", "id", "n", rank.alias("rank"), F.col("first.id").alias("leader"))
+                    .where("id <> leader"), "buckets")
+    compared = (members.select("leader", "id").distinct()
+                .join(sets.select(F.col("id").alias("leader"), F.col("items").alias("theirs")), "leader").join(sets, "id"))
+    compared = stage(compared.select("leader", "id", F.size("items").alias("size"), F.size("theirs").alias("leader_size"), F.concat(
+        F.array_except("items", "theirs"), F.array_except("theirs", "items")).alias("apart")), "compared")
+    links = compared.where(similar(F.col("size"), F.col("leader_size"), F.size("apart")))
+    labels = connected_components(links.select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    place = (F.col("rank") / 2.0**64 + 0.5) * F.col("n")
     done = 0.0
     while True:
-        now = members.withColumn("label", F.col("id")) if labels is None else (
-            members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")))
-        share = (F.col("rank") / 2.0 ** 64 + 0.5) * F.col("n")
-        if labels is None:
-            leaders, reach = now.where("rank = first"), 0.0
-        else:
-            mixed = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-            now = stage(now.join(mixed.select("bucket"), "bucket", "left_semi"), "unsettled")
-            largest = now.agg(F.max("n")).first()[0]
-            if largest is None or done >= largest:
-                return labels
-            reach = max(1.0, done) * LEADER_GROWTH
-            leaders = now.where((F.col("rank") > F.col("first")) & (share >= done) & (share < reach))
-        leaders = leaders.select("bucket", F.col("id").alias("a"), F.col("label").alias("la"),
-                                 F.col("rank").alias("ra"), F.col("size").alias("sa"))
-        near = F.least("sa", "size") >= F.lit(least_share) * F.greatest("sa", "size")
-        pairs = (leaders.join(now, "bucket").where((F.col("rank") > F.col("ra")) & (F.col("la") != F.col("label")) & near)
-                 .select("a", F.col("id").alias("b"), "la", F.col("label").alias("lb")).distinct())
-        links = verify(pairs).select(F.col("la").alias("a"), F.col("lb").alias("b"))
-        merged = connected_components(links)
-        if labels is None:
-            labels = merged
-        else:
-            moved = labels.join(merged.select(F.col("id").alias("label"), F.col("label").alias("to")), "label", "left")
-            moved = moved.select("id", F.coalesce("to", "label").alias("label"))
-            labels = stage(moved.unionByName(merged), "labels")
+        now = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        mixed = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+        now = stage(now.join(mixed.select("bucket"), "bucket", "left_semi"), "unsettled")
+        largest = now.agg(F.max("n")).first()[0]
+        if largest is None or done >= largest:
+            return labels
+        reach = max(1.0, done) * LEADER_GROWTH
+        now = now.join(compared, ["leader", "id"]).select("bucket", "rank", "label", "size", "apart", place.alias("place"))
+        leaders = now.where((F.col("place") >= done) & (F.col("place") < reach)).select(
+            "bucket", *[F.col(c).alias(f"{c}_a") for c in ("rank", "label", "size", "apart")])
+        a, b = F.size("apart_a"), F.size("apart")
+        least = F.abs(a - b)  # if one list of differences holds the other
+        found = leaders.join(now, (leaders["bucket"] == now["bucket"]) & (F.col("rank") > F.col("rank_a"))
+                             & (F.col("label") != F.col("label_a")) & similar(F.col("size_a"), F.col("size"), least)
+                             & similar(F.col("size_a"), F.col("size"), a + b - 2 * F.size(F.array_intersect("apart_a", "apart"))))
+        merged = connected_components(found.select(F.col("label_a").alias("a"), F.col("label").alias("b")))
+        moved = labels.join(merged.select(F.col("id").alias("label"), F.col("label").alias("to")), "label", "left")
+        labels = stage(moved.select("id", F.coalesce("to", "label").alias("label")).unionByName(merged), "labels")
         done = reach

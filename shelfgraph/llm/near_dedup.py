@@ -98,20 +98,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          F.transform(words(ascii_lower(F.col(text_col))), lambda w: F.xxhash64(w)).alias("words"))
     signed = stage(hashed.mapInArrow(
         _signatures, "id long, size long, same binary, shingles array<long>, bands array<long>"), "signatures")
-    members = (signed.select(F.explode("bands").alias("bucket"), F.col("same").alias("id"), "size")
-               .groupBy("bucket", "id").agg(F.first("size").alias("size")))
+    members = signed.select(F.explode("bands").alias("bucket"), F.col("same").alias("id")).distinct()
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stage(members.join(shared, "bucket", "left_semi"), "members")
     listed = membership(members.select(F.xxhash64("id").alias("h")))
-    sets = stage(signed.where(listed(F.xxhash64("same"))).groupBy("same").agg(F.first("shingles").alias("shingles")), "sets")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("same").alias("a"), F.col("shingles").alias("sa"))
-        right = sets.select(F.col("same").alias("b"), F.col("shingles").alias("sb"))
-        both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("sa", "sb")))
-        return both.where(100 * F.col("common") >= SIMILARITY * (F.size("sa") + F.size("sb") - F.col("common")))
-
-    labels = link_groups(members, verify, SIMILARITY / 100 - 1e-9)
+    sets = signed.where(listed(F.xxhash64("same"))).groupBy(F.col("same").alias("id")).agg(F.first("shingles").alias("items"))
+    labels = link_groups(members, stage(sets, "sets"), SIMILARITY)
     rows = (signed.select("id", "size", "same").join(labels.select(F.col("id").alias("same"), "label"), "same", "left")
             .withColumn("label", F.coalesce("label", "same")))
     first = stage(rows.where("size > 0").groupBy("label").agg(F.min("id").alias("component_id")), "first")

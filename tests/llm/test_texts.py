@@ -105,7 +105,7 @@ def test_license_mentions(make_docs):
     docs = make_docs("Under the MIT License; the mit\nlicense. GNU General Public License", notice, None, "Licensed under CC BY-NC 4.0.", "license mit")
     got = {r.doc_id: r for r in licenses.license_mentions(docs).collect()}
     assert (got[0].n_base, got[0].first_word, got[0].last_word, got[0].base_labels) == (3, 2, 8, "gpl,mit")
-    assert (got[1].n_base, got[1].first_word, got[1].labels) == (0, None, "mit") and 0.7 <= got[1].score < 1
+    assert (got[1].n_base, got[1].first_word, got[1].labels) == (0, None, "mit") and got[1].score == 1
     assert got[3].labels == "cc-by-nc" and got[3].score == 1 and got[3].base_labels == ""
     assert (got[2].n_words, got[2].labels, got[4].labels) == (0, "", "")
 
