@@ -35,11 +35,12 @@ def compact_iri(iri: Column, bases: Sequence[str]) -> Column:
 def decode_literal(text: Column) -> Column:
     r"""Decode the escapes ``\t \n \r \" \\ \uXXXX`` of literal text.
 
-    Text without a backslash is returned as it is.  Otherwise unescaped quotes are
-    escaped and the text is decoded as a JSON string; text with an escape JSON does
-    not know (such as ``\x``) keeps its original form.
+    Text without a backslash is returned as it is.  Otherwise a backslash that starts
+    none of these escapes stands for itself and is doubled, unescaped quotes are
+    escaped, and the text is decoded as a JSON string.
     """
-    quoted = F.regexp_replace(text, r'(?<!\\)((?:\\\\)*)"', r'$1\\"')
+    known = F.regexp_replace(text, r'(?<!\\)((?:\\\\)*)\\(?![\\tnr"]|u[0-9A-Fa-f]{4})', r'$1\\\\')
+    quoted = F.regexp_replace(known, r'(?<!\\)((?:\\\\)*)"', r'$1\\"')
     decoded = F.from_json(
         F.concat(F.lit('["'), quoted, F.lit('"]')),
         "array<string>",

@@ -186,36 +186,13 @@ SELECT field, CAST(rank AS INTEGER) AS rank, term, df, total_tf FROM (
 """
 
 
-MAX_FIELDS = 10_000
+def approx_top_terms(postings: DataFrame, k: int = 100) -> DataFrame:
+    """Per field, the ``k`` most widespread words with their document frequency as ``df_est``.
 
-
-def approx_top_terms(postings: DataFrame, k: int = 100, sample_postings: int = 2_000_000,
-                     candidate_factor: int = 4) -> DataFrame:
-    """Per field, about the ``k`` most widespread words, without counting every term.
-
-    Books are sampled by a hash of their id at a per-field rate that keeps about
-    ``sample_postings`` postings, document frequencies are estimated on the sample,
-    and the ``candidate_factor * k`` best estimates of each field become
-    candidates.  Only the candidates are then counted exactly, from a broadcast
-    list whose size is bounded by the number of fields times that factor; the
-    exact counts of the candidates are the returned estimates.  Small fields are
-    not sampled at all.
+    Every posting is counted.  Most words occur in a handful of books, where an estimate
+    within a few per cent is the count itself, and partial counts keep the shuffle at
+    one row per word and task.
     """
-    sizes = postings.groupBy("field").agg(F.count(F.lit(1)).alias("n")).limit(MAX_FIELDS + 1).collect()
-    if len(sizes) > MAX_FIELDS:
-        raise ValueError(f"more than {MAX_FIELDS} fields")
-    if not sizes:
-        return postings.sparkSession.createDataFrame([], "field string, term string, df_est double")
-    scale = 1 << 20
-    rates = F.create_map(*[x for r in sizes for x in (F.lit(r.field), F.lit(min(1.0, sample_postings / r.n)))])
-    rate = rates[F.col("field")]
-    sampled = postings.where(F.pmod(F.xxhash64("id"), F.lit(scale)) < rate * scale)
-    estimates = sampled.groupBy("field", "term").agg((F.count(F.lit(1)) / F.first(rate)).alias("est"))
-    candidates = top_k_per_group(estimates, ["field"], [F.desc("est"), F.asc("term")],
-                                          k * candidate_factor, salt_col="term").select("field", "term")
-    exact = (postings.join(F.broadcast(candidates), ["field", "term"], "left_semi")
-             .groupBy("field", "term").agg(F.count(F.lit(1)).alias("df")))
-    best = top_k_per_group(exact, ["field"], [F.desc("df"), F.asc("term")], k, salt_col="term")
+    counts = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    best = top_k_per_group(counts, ["field"], [F.desc("df"), F.asc("term")], k, salt_col="term")
     return best.select("field", "term", F.col("df").cast("double").alias("df_est"))
-
-

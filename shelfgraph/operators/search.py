@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph import vocab
@@ -191,6 +191,7 @@ def match_boolean(must: Sequence[DataFrame] = (), should: Sequence[DataFrame] =
                   must_not: Sequence[DataFrame] = ()) -> DataFrame:
     """Combine hit sets: all ``must``, none of ``must_not`` and, when ``must`` is empty, any ``should``.
 
+    Without ``must`` and ``should`` there are no hits.
     The score is the sum of the matched ``must`` and ``should`` scores.  All clauses
     are unioned with a tag and resolved by one aggregation on id.
     """
@@ -198,7 +199,7 @@ def match_boolean(must: Sequence[DataFrame] = (), should: Sequence[DataFrame] =
     if not must and not should:
         if clauses:
             return clauses[0][0].limit(0).select("id", F.lit(0.0).alias("score"))
-        raise ValueError("match_boolean needs at least one clause")
+        return SparkSession.active().createDataFrame([], "id string, score double")
     tagged = [c.select("id", F.col("score").cast("double").alias("score"), F.lit(kind).alias("kind"),
                        F.lit(i).alias("clause")) for i, (c, kind) in enumerate(clauses)]
     union = tagged[0]

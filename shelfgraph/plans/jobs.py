@@ -124,15 +124,22 @@ def index_dump_catalog(spark: SparkSession, dump_path: str, prefixes_path: str,
 
 
 def batch_key(row) -> str:
-    return f"{row.delivered_at.isoformat()}|{row.batch_no}"
+    return f"{row.delivered_us}|{row.batch_no}"
 
 
 def feed_batches(feed: DataFrame) -> list:
     """Delivery batches in arrival order (delivered_at, then batch_no).
 
-    This is the list of deliveries, one row per batch, not the feed's records.
+    This is the list of deliveries, one row per batch, not the feed's records.  Times are
+    microseconds since 1970, which no time zone changes.
     """
-    return feed.select("delivered_at", "batch_no").distinct().orderBy("delivered_at", "batch_no").collect()
+    times = feed.select(F.unix_micros("delivered_at").alias("delivered_us"), "batch_no")
+    return times.distinct().orderBy("delivered_us", "batch_no").collect()
+
+
+def batch_rows(feed: DataFrame, batch) -> DataFrame:
+    """The records of one delivery batch."""
+    return feed.where((F.unix_micros("delivered_at") == batch.delivered_us) & (F.col("batch_no") == batch.batch_no))
 
 
 def applied_batches(index: Index) -> set[str]:
@@ -186,8 +193,7 @@ def append_to_index(spark: SparkSession, feed_path: str, index_path: str) -> Ind
     index = Index(spark, index_path)
     applied = applied_batches(index)
     for b in feed_batches(feed):
-        rows = feed.where((F.col("delivered_at") == F.lit(b.delivered_at)) & (F.col("batch_no") == b.batch_no))
-        append_batch(index, rows, batch_key(b), applied)
+        append_batch(index, batch_rows(feed, b), batch_key(b), applied)
     return index
 
 
@@ -233,8 +239,7 @@ def upsert_feed(spark: SparkSession, feed_path: str, table_path: str) -> DataFra
         key = batch_key(b)
         if key in applied:
             continue
-        rows = feed.where((F.col("delivered_at") == F.lit(b.delivered_at)) & (F.col("batch_no") == b.batch_no))
-        merge_batch(spark, rows, f"{table_path}/current")
+        merge_batch(spark, batch_rows(feed, b), f"{table_path}/current")
         storage.write_text(spark, f"{log}/{n:06d}", key)
         applied.add(key)
         n += 1

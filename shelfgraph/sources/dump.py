@@ -18,7 +18,7 @@ from shelfgraph.functions.text import compact_iri, decode_literal
 STATEMENT = (
     r"(?s)^(<[^>]*>|_:\S+)[ \t]+<([^>]*)>[ \t]+"
     r'(?:(<[^>]*>|_:\S+)|"(.*)"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^<([^>]*)>)?)'
-    r"[ \t]*\.[ \t]*$"
+    r"[ \t]*\.[ \t]*\z"
 )
 # Empty, white-space-only and comment lines are skipped.
 SKIPPED = r"(?s)^\s*(?:#.*)?$"

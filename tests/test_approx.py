@@ -25,11 +25,16 @@ def test_predicate_estimates_within_bounds(spark, folder):
                 assert abs(est - true) <= 0.05 * true
 
 
-@pytest.mark.parametrize("sample_postings", [2_000_000, 5_000])
-def test_top_terms_within_bounds(spark, folder, sample_postings):
+def test_top_terms_of_a_flat_field(spark):
+    rows = [("f", f"rare{i}", str(i)) for i in range(2000)] + [("f", f"wide{i}", str(b)) for i in range(120) for b in range(5)]
+    got = index_ops.approx_top_terms(spark.createDataFrame(rows, "field string, term string, id string"), 100).collect()
+    assert len(got) == 100 and {r.df_est for r in got} == {5.0}
+
+
+def test_top_terms_within_bounds(spark, folder):
     index = reports.feed_index(spark, folder)
     k = 20
-    got = index_ops.approx_top_terms(index.postings(), k, sample_postings=sample_postings).collect()
+    got = index_ops.approx_top_terms(index.postings(), k).collect()
     df = {(r.field, r.term): r.df for r in index.term_stats().collect()}
     by_field = {}
     for (f, t), d in df.items():

@@ -41,7 +41,7 @@ def test_upsert_batches_equal_latest_versions(spark, scratch, data_dir):
     rerun = jobs.upsert_feed(spark, feed_path, f"{scratch}/current").collect()
     assert not diff(rerun, current)
     first = jobs.feed_batches(feed)[0]
-    rows = feed.where((F.col("delivered_at") == F.lit(first.delivered_at)) & (F.col("batch_no") == first.batch_no))
+    rows = jobs.batch_rows(feed, first)
     jobs.merge_batch(spark, rows, f"{scratch}/current/current")
     assert not diff(jobs.read_current_feed(spark, f"{scratch}/current").collect(), current)
 
