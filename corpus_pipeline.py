@@ -20,7 +20,9 @@ def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _only(docs, quality_rules.quality_verdicts(docs).where("kept"))
+    # Stored first: a filter on the verdict would otherwise measure each text again per rule.
+    verdicts = stage(quality_rules.quality_verdicts(docs).select("doc_id", "kept"), "verdicts")
+    return _only(docs, verdicts.where("kept"))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
