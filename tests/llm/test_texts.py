@@ -75,9 +75,50 @@ def test_toxicity_on_held_out_texts(make_docs):
     assert all(0 <= r.score < 0.5 for r in scores if r.doc_id >= 300)
 
 
+def plain_probabilities(seen, order):
+    """Modified Kneser-Ney estimates of the last number of each tuple, from the definition."""
+    if not order:
+        return {(): 2.0**-16}
+    shorter = {}
+    for gram, n in seen.items():
+        shorter[gram[1:]] = shorter.get(gram[1:], 0) + (n > 0)
+    lower = plain_probabilities(shorter, order - 1)
+    n1, n2, n3, n4 = (max(sum(n == k for n in seen.values()), 1) for k in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    cut = [0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    cut = [0] + [min(max(cut[k], 0.05), k - 0.05) for k in (1, 2, 3)]
+    result = {}
+    for gram, n in seen.items():
+        after = [m for g, m in seen.items() if g[:-1] == gram[:-1]]
+        p = lower[gram[1:]]
+        result[gram] = (n - cut[min(n, 3)] + sum(cut[min(m, 3)] for m in after) * p) / sum(after) if sum(after) else p
+    return result
+
+
+def test_symbol_probabilities_against_the_definition(spark):
+    rng = random.Random(1)
+    symbols = [97, 98, 99, 0x20AC, 0xD83D]
+    seen = {tuple(rng.choice(symbols) for _ in range(4)): rng.choice([0, 0, 1, 1, 2, 3, 4, 9]) for _ in range(250)}
+    packed = {g: int.from_bytes(b"".join(x.to_bytes(2, "big") for x in g), "big", signed=True) for g in seen}
+    counts = spark.createDataFrame([(packed[g], n) for g, n in seen.items()], "gram long, seen long")
+    got = {r.gram: r.p for r in perplexity.probabilities(counts).collect()}
+    expected = plain_probabilities(seen, 4)
+    assert len(got) == len(seen) and all(np.isclose(got[packed[g]], p) for g, p in expected.items())
+    every = spark.range(1 << 16).selectExpr("id AS gram", "id % 7 * cast(id < 300 AS long) AS seen")
+    assert np.isclose(perplexity.probabilities(every, 1).agg(F.sum("p")).first()[0], 1)
+
+
+def test_perplexity_is_the_same_with_and_without_frequent_sequences(make_docs, monkeypatch):
+    rng = random.Random(3)
+    docs = make_docs(*["".join(rng.choice("abcde \n\U0001f600") for _ in range(rng.randrange(3, 400))) for _ in range(40)])
+    verdicts = lambda: sorted(perplexity.perplexity_verdicts(docs, docs.select("doc_id")).collect())
+    expected = verdicts()
+    monkeypatch.setattr(perplexity, "FREQUENT", 1 / 2000)
+    monkeypatch.setattr(perplexity, "BLOCK", 50)
+    assert np.allclose([r.perplexity for r in verdicts()], [r.perplexity for r in expected])
+
+
 def test_perplexity(make_docs):
-    counts = np.random.default_rng(1).poisson(0.3, (32,) * 3)
-    assert np.allclose(perplexity.interpolated(counts).sum(axis=-1), 1, atol=1e-4)
     rng = random.Random(8)
     good = [" ".join(rng.choice(["river", "stone", "meadow", "winter"]) for _ in range(80)) for _ in range(50)]
     docs = make_docs(*good, "#%$ |||| &&&& 99 ## %% $$ xqzj", "abc")
