@@ -29,6 +29,11 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--dump", required=True)
     c.add_argument("--prefixes", required=True)
     c.add_argument("--out", required=True)
+    c.add_argument("--lang", default="en", help="language tag of names and descriptions")
+
+    t = sub.add_parser("import-text", help="text files of statements (.nt, .nt.gz) -> a table of dump lines")
+    t.add_argument("--text", required=True)
+    t.add_argument("--dump", required=True, help="the table to write")
 
     e = sub.add_parser("entity-store", help="dump -> entity store partitioned by type")
     e.add_argument("--dump", required=True)
@@ -80,12 +85,15 @@ def main(argv: list[str] | None = None) -> int:
 
     from shelfgraph.operators import search
     from shelfgraph.plans import jobs
+    from shelfgraph.sources.dump import import_text_dump
     from shelfgraph.sources.feed import read_lookup_requests, read_search_requests
     from shelfgraph.sources.index_store import Index
     from shelfgraph.streaming import jobs as streams
 
     if args.command == "catalog":
-        print(jobs.catalog_job(spark, args.dump, args.prefixes, args.out))
+        print(jobs.catalog_job(spark, args.dump, args.prefixes, args.out, args.lang))
+    elif args.command == "import-text":
+        import_text_dump(spark, args.text, args.dump)
     elif args.command == "entity-store":
         print(jobs.entity_store_job(spark, args.dump, args.prefixes, args.out, args.pattern))
     elif args.command == "index":

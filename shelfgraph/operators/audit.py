@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgraph import vocab
-from shelfgraph.operators.triples import english, english_names, subjects_of_type
+from shelfgraph.operators.triples import english, names_in, subjects_of_type
 
 REPEAT_KEY = ["subject", "predicate", "object", "lang", "datatype"]
 
@@ -39,7 +39,7 @@ def dump_file_summary(classified: DataFrame) -> DataFrame:
 
 def smallest_english_name(triples: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
     """(id, name) with the smallest English name of each id in ``ids`` that has one."""
-    names = english_names(triples)
+    names = names_in(triples)
     names = names.join(ids, names.subject == ids[id_col], "left_semi")
     return names.groupBy(F.col("subject").alias(id_col)).agg(F.min("name").alias("name"))
 
@@ -86,7 +86,7 @@ def inverse_link_mismatches(triples: DataFrame) -> DataFrame:
 def namesake_authors(triples: DataFrame) -> DataFrame:
     """English names held by two or more distinct authors, with their sorted ids."""
     authors = subjects_of_type(triples, vocab.AUTHOR_TYPE)
-    names = english_names(triples)
+    names = names_in(triples)
     names = names.join(authors, names.subject == authors.id, "left_semi")
     return (names.groupBy("name").agg(
         F.count(F.lit(1)).alias("authors"),
@@ -149,7 +149,7 @@ def prolific_authors(triples: DataFrame, k: int = 100) -> DataFrame:
 def author_book_titles(triples: DataFrame) -> DataFrame:
     """(book_id, title, author_id, author_name) for English-titled books and their author links."""
     books = subjects_of_type(triples, vocab.BOOK)
-    titles = english_names(triples).withColumnRenamed("name", "title")
+    titles = names_in(triples).withColumnRenamed("name", "title")
     titles = titles.join(books, titles.subject == books.id, "left_semi").withColumnRenamed("subject", "book_id")
     links = (triples.where(F.col("predicate") == vocab.AUTHOR)
              .select(F.col("subject").alias("book_id"), F.col("object").alias("author_id")).distinct())

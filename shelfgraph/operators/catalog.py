@@ -4,8 +4,8 @@ Plan: the selected facts of books are cut down to books by a semi-join; author a
 genre references are resolved by a left join to English names of only the
 referenced ids; edition references by a left join to edition records; everything
 is then gathered by one ``groupBy(id)``.  No array is built before that final
-aggregation, so a hot genre or author only shows up as a skewed join key, which
-adaptive execution splits.
+aggregation, so a genre or author that many books share is only a frequent join
+key, and the join spreads each key over several tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph import schemas, vocab
 from shelfgraph.operators.entities import edition_records_of
-from shelfgraph.operators.triples import english, english_names, subjects_of_type
+from shelfgraph.operators.triples import names_in, select_attributes, subjects_of_type
 
 TEXT_COLUMNS = {
     vocab.NAME: "names",
@@ -26,69 +26,75 @@ REFERENCE_COLUMNS = {vocab.AUTHOR: "authors", vocab.GENRE: "genres"}
 CATALOG_COLUMNS = [f.name for f in schemas.CATALOG.fields]
 
 
+# Tasks that share the references to one genre or author.
+REFERENCE_SALTS = 32
+
+TEXTS = [vocab.NAME, vocab.DESCRIPTION]
+BOOK_PREDICATES = [vocab.FIRST_PUBLISHED, vocab.AUTHOR, vocab.GENRE, vocab.EDITIONS]
 CATALOG_INPUT_COLUMNS = ["subject", "predicate", "object", "is_literal", "lang"]
 
 
-def catalog_inputs(triples: DataFrame) -> DataFrame:
-    """The only triples the catalog reads: book types, English names and descriptions,
+def catalog_inputs(triples: DataFrame, lang: str = vocab.ENGLISH) -> DataFrame:
+    """The only triples the catalog reads: book types, names and descriptions in ``lang``,
     the four book references and first publication, and edition ISBNs and dates.
 
     This is a small slice of a dump; staging it once (as a table or checkpoint)
     lets every branch of the catalog plan read it instead of the whole dump.
     """
-    pred = F.col("predicate")
-    return triples.where(
-        ((pred == vocab.TYPE) & (F.col("object") == vocab.BOOK) & ~F.col("is_literal"))
-        | (pred.isin(vocab.NAME, vocab.DESCRIPTION) & F.col("is_literal") & english())
-        | pred.isin(vocab.FIRST_PUBLISHED, vocab.AUTHOR, vocab.GENRE, vocab.EDITIONS,
-                    vocab.ISBN13, vocab.PUBLICATION_DATE)
-    ).select(*CATALOG_INPUT_COLUMNS)
+    plain = [vocab.TYPE, *BOOK_PREDICATES, vocab.ISBN13, vocab.PUBLICATION_DATE]
+    is_book = (F.col("object") == vocab.BOOK) & ~F.col("is_literal")
+    return (select_attributes(triples, plain, TEXTS, lang)
+            .where((F.col("predicate") != vocab.TYPE) | is_book).select(*CATALOG_INPUT_COLUMNS))
 
 
-def book_facts(triples: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Distinct facts of books for the six catalog predicates (English only for texts).
+def book_facts(triples: DataFrame, only: DataFrame | None = None, lang: str = vocab.ENGLISH) -> DataFrame:
+    """Facts of books for the six catalog predicates (texts in ``lang`` only).
 
     With ``only`` (a frame of ``id``), just the facts of those ids are kept.
     """
-    pred = F.col("predicate")
     books = subjects_of_type(triples, vocab.BOOK)
     if only is not None:
         books = books.join(only.select("id").distinct(), "id", "left_semi")
-    wanted = triples.where(
-        (pred.isin(vocab.NAME, vocab.DESCRIPTION) & F.col("is_literal") & english())
-        | pred.isin(vocab.FIRST_PUBLISHED, vocab.AUTHOR, vocab.GENRE, vocab.EDITIONS))
+    wanted = select_attributes(triples, BOOK_PREDICATES, TEXTS, lang)
     return (wanted.join(books, wanted.subject == books.id, "left_semi")
             .select(F.col("subject").alias("id"), "predicate", "object", "is_literal"))
 
 
-def resolve_labels(refs: DataFrame, triples: DataFrame) -> DataFrame:
-    """(id, predicate, value): each IRI reference replaced by its English names, else kept."""
+def resolve_labels(refs: DataFrame, triples: DataFrame, lang: str = vocab.ENGLISH) -> DataFrame:
+    """(id, predicate, value): each IRI reference replaced by its names in ``lang``, else kept.
+
+    References to one target are dealt over ``REFERENCE_SALTS`` join keys by their book id,
+    and the few names of each target are repeated for every one of these keys.
+    """
     targets = refs.select(F.col("object").alias("target")).distinct()
-    names = english_names(triples)
-    names = names.join(targets, names.subject == targets.target, "left_semi")
-    joined = refs.join(names, refs.object == names.subject, "left")
+    names = names_in(triples, lang)
+    names = names.join(targets, names.subject == targets.target, "left_semi").select(
+        F.col("subject").alias("object"), "name", F.explode(F.sequence(F.lit(0), F.lit(REFERENCE_SALTS - 1))).alias("salt"))
+    salted = refs.withColumn("salt", F.pmod(F.hash("id"), F.lit(REFERENCE_SALTS)))
+    joined = salted.join(names, ["object", "salt"], "left")
     return joined.select("id", "predicate", F.coalesce(F.col("name"), F.col("object")).alias("value"))
 
 
-def build_catalog(triples: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def build_catalog(triples: DataFrame, only: DataFrame | None = None, lang: str = vocab.ENGLISH) -> DataFrame:
     """Triples -> ``catalog`` (id, names, descriptions, first_published, authors, genres, editions).
 
+    Names and descriptions are those tagged ``lang``.
     With ``only`` (a frame of ``id``) just those books' records are built.  Repeated
     statements need no separate pass: book facts are made distinct after they are
     cut down to books, and every array is built as a set.  ``triples`` may be the
     whole dump or its :func:`catalog_inputs` slice (the same result, far less to scan).
     """
     t = triples
-    facts = book_facts(t, only).distinct()
+    facts = book_facts(t, only, lang).distinct()
     pred = F.col("predicate")
     is_ref = pred.isin(*REFERENCE_COLUMNS) & ~F.col("is_literal")
 
     texts = facts.where(~is_ref & (pred != vocab.EDITIONS)).select("id", "predicate", F.col("object").alias("value"))
-    labels = resolve_labels(facts.where(is_ref).select("id", "predicate", "object"), t)
+    labels = resolve_labels(facts.where(is_ref).select("id", "predicate", "object"), t, lang)
 
     links = facts.where(pred == vocab.EDITIONS).select("id", F.col("object").alias("edition_id"), "is_literal")
     linked_ids = links.where(~F.col("is_literal")).select(F.col("edition_id").alias("id")).distinct()
-    records = edition_records_of(t, linked_ids).withColumnRenamed("id", "edition_id")
+    records = edition_records_of(t, linked_ids, lang).withColumnRenamed("id", "edition_id")
     editions = links.join(records, "edition_id", "left").select(
         "id",
         F.lit(vocab.EDITIONS).alias("predicate"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph import vocab
 from shelfgraph.functions.labels import distinct_texts, pick_label
-from shelfgraph.operators.triples import english, subjects_of_type, typed_entities
+from shelfgraph.operators.triples import filter_language, select_attributes, subjects_of_type, typed_entities
 
 def _empty_strings():
     return F.array().cast("array<string>")
@@ -15,8 +15,7 @@ def _empty_strings():
 
 def label_lists(triples: DataFrame) -> DataFrame:
     """(subject, names): sorted distinct English names of every entity that has one."""
-    return (triples.where((F.col("predicate") == vocab.NAME) & F.col("is_literal") & english())
-            .groupBy("subject").agg(F.array_sort(F.collect_set("object")).alias("names")))
+    return (filter_language(triples, vocab.NAME).groupBy("subject").agg(F.array_sort(F.collect_set("object")).alias("names")))
 
 
 def edition_ids(triples: DataFrame) -> DataFrame:
@@ -27,12 +26,10 @@ def edition_ids(triples: DataFrame) -> DataFrame:
     return typed.unionByName(linked).distinct()
 
 
-def edition_records_of(triples: DataFrame, ids: DataFrame) -> DataFrame:
-    """One record per id in ``ids``: English names, ISBNs and publication dates ([] when none)."""
+def edition_records_of(triples: DataFrame, ids: DataFrame, lang: str = vocab.ENGLISH) -> DataFrame:
+    """One record per id in ``ids``: names in ``lang``, ISBNs and publication dates ([] when none)."""
     pred = F.col("predicate")
-    attrs = triples.where(
-        ((pred == vocab.NAME) & F.col("is_literal") & english())
-        | (pred == vocab.ISBN13) | (pred == vocab.PUBLICATION_DATE))
+    attrs = select_attributes(triples, [vocab.ISBN13, vocab.PUBLICATION_DATE], [vocab.NAME], lang)
     attrs = attrs.join(ids, attrs.subject == ids.id, "left_semi")
 
     def values_of(p: str):

@@ -313,11 +313,6 @@ def match_all_except(index: Index, field: str, text: str) -> DataFrame:
     return match_all(index).join(match_any(index, field, text), "id", "left_anti")
 
 
-def boost(hits: DataFrame, weight: float) -> DataFrame:
-    """Scale the scores of one clause."""
-    return hits.select("id", (F.col("score") * F.lit(float(weight))).alias("score"))
-
-
 def rank_hits(hits: DataFrame, k: int = vocab.DEFAULT_K) -> DataFrame:
     """The best ``k`` hits: scores rounded to 6 places, then score descending, id ascending."""
     return hits.select("id", F.round("score", 6).alias("score")).orderBy(F.desc("score"), F.asc("id")).limit(k)

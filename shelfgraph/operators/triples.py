@@ -12,11 +12,6 @@ from shelfgraph import vocab
 STATEMENT_KEY = ["subject", "predicate", "object", "is_literal", "lang", "datatype"]
 
 
-def distinct_statements(triples: DataFrame) -> DataFrame:
-    """Triples with repeated statements removed (line numbers dropped)."""
-    return triples.select(*STATEMENT_KEY).dropDuplicates()
-
-
 def subjects_of_type(triples: DataFrame, entity_type: str) -> DataFrame:
     """Distinct ids with a ``type.object.type`` triple whose IRI object is ``entity_type``."""
     return (triples.where((F.col("predicate") == vocab.TYPE) & (F.col("object") == entity_type)
@@ -29,15 +24,9 @@ def english(col: str = "lang") -> Column:
     return F.col(col) == vocab.ENGLISH
 
 
-def english_names(triples: DataFrame) -> DataFrame:
-    """(subject, name) for every English ``type.object.name`` literal, distinct."""
-    return (triples.where((F.col("predicate") == vocab.NAME) & F.col("is_literal") & english())
-            .select("subject", F.col("object").alias("name")).distinct())
-
-
-def distinct_subjects(triples: DataFrame) -> DataFrame:
-    """The distinct ids (``subject``) of a set of triples."""
-    return triples.select("subject").distinct()
+def names_in(triples: DataFrame, lang: str = vocab.ENGLISH) -> DataFrame:
+    """(subject, name) for every ``type.object.name`` literal in one language, distinct."""
+    return filter_language(triples, vocab.NAME, lang).select("subject", F.col("object").alias("name")).distinct()
 
 
 def filter_language(triples: DataFrame, predicate: str, lang: str = vocab.ENGLISH) -> DataFrame:
@@ -58,16 +47,6 @@ def typed_entities(triples: DataFrame, pattern: str) -> DataFrame:
             .select(F.col("subject").alias("id"), F.col("object").alias("entity_type")).distinct())
 
 
-def with_short_predicates(triples: DataFrame) -> DataFrame:
-    """Triples with ``type.<word>.`` dropped from the front of each predicate."""
-    return triples.withColumn("predicate", F.regexp_replace("predicate", r"^type\.[A-Za-z0-9_]+\.", ""))
-
-
-def order_by_subject(df: DataFrame) -> DataFrame:
-    """A global sort by subject, for presenting output (never needed before grouping)."""
-    return df.orderBy("subject")
-
-
 def dedup_triples(triples: DataFrame) -> DataFrame:
     """Distinct statements with how often each occurs and its first line number."""
     return triples.groupBy(*STATEMENT_KEY).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shelfgraph import schemas, storage
+from shelfgraph import schemas, storage, vocab
 from shelfgraph.operators import feed as feed_ops
 from shelfgraph.operators import index as index_ops
 from shelfgraph.operators.catalog import build_catalog, catalog_inputs
@@ -35,17 +35,18 @@ def stage_dump(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir:
             dump.read_staged_rejects(spark, f"{out_dir}/kind=rejected"))
 
 
-def stage_catalog_inputs(spark: SparkSession, triples: DataFrame, path: str) -> DataFrame:
+def stage_catalog_inputs(spark: SparkSession, triples: DataFrame, path: str, lang: str = vocab.ENGLISH) -> DataFrame:
     """Write the catalog's slice of the triples once and return it read back."""
-    catalog_inputs(triples).write.mode("overwrite").parquet(path)
+    catalog_inputs(triples, lang).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def catalog_job(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir: str) -> str:
+def catalog_job(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir: str,
+                lang: str = vocab.ENGLISH) -> str:
     """Dump -> ``out_dir/lines`` (triples and rejects) -> ``out_dir/catalog`` (Parquet parts)."""
     triples, _ = stage_dump(spark, dump_path, prefixes_path, f"{out_dir}/lines", reuse=False)
-    inputs = stage_catalog_inputs(spark, triples, f"{out_dir}/catalog_inputs")
-    catalog_io.write_catalog(build_catalog(inputs), f"{out_dir}/catalog", mode="overwrite")
+    inputs = stage_catalog_inputs(spark, triples, f"{out_dir}/catalog_inputs", lang)
+    catalog_io.write_catalog(build_catalog(inputs, lang=lang), f"{out_dir}/catalog", mode="overwrite")
     return f"{out_dir}/catalog"
 
 
@@ -102,12 +103,18 @@ def _write_index_part(index: Index, n: int, records: DataFrame, previous: Index
 
 
 def index_records(spark: SparkSession, records: DataFrame, index_path: str, by_id: bool = False) -> Index:
-    """Build the index of ``records`` (one per id) unless a complete index exists there."""
+    """Build the index of ``records`` (one per id) unless a complete index exists there.
+
+    An incomplete index is left as it is until the new build is written as a part of its
+    own; the commit marker of that part then replaces all earlier ones at once.
+    """
     index = Index(spark, index_path)
     if index.is_complete():
         return index
-    _write_index_part(index, 0, records, None, by_id)
-    index.commit(0, "all")
+    parts = index.committed_parts()
+    n = int(parts[-1]) + 1 if parts else 0
+    _write_index_part(index, n, records, None, by_id)
+    index.commit(n, "all", whole=True)
     return index
 
 
@@ -144,10 +151,7 @@ def batch_rows(feed: DataFrame, batch) -> DataFrame:
 
 def applied_batches(index: Index) -> set[str]:
     """Keys of the batches already committed to an index (one per line of each commit marker)."""
-    keys = set()
-    for p in index.committed_parts():
-        keys.update((storage.read_text(index.spark, f"{index.path}/_parts/{p}") or "").splitlines())
-    return keys
+    return {key for note in index.commit_notes() for key in note.splitlines()}
 
 
 def compact_index(spark: SparkSession, index_path: str, out_path: str) -> Index:

@@ -8,10 +8,10 @@ never holds a line feed) and split, so every line is matched a single time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfgraph import schemas
+from shelfgraph import schemas, storage
 from shelfgraph.functions.text import compact_iri, decode_literal
 
 # Groups: subject, predicate, IRI or blank object, literal text, language tag, datatype.
@@ -44,6 +44,27 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines
 
 
+def import_text_dump(spark: SparkSession, text_path: str, table_path: str) -> DataFrame:
+    """Write text files of statements (plain or compressed, a file, folder or glob) as a table of dump lines.
+
+    ``line_no`` counts the lines of all files from 1, files in the order of their paths.  Spark
+    reads a large file in blocks; each block's first number follows from the sizes of those before it.
+    """
+    meta = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_name", "file_modification_time", "file_block_start")]
+    read = spark.read.text(text_path, lineSep="\n").select("value", *meta).withColumn("at", F.monotonically_increasing_id())
+    staged = storage.run_dir(spark, "text-dump")
+    read.write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    block = ["file_path", "file_block_start"]
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("n"), F.min("at").alias("first_at"))
+    # One row per block of a file, not per line.
+    before = F.sum("n").over(Window.orderBy(*block)) - F.col("n")
+    numbered = lines.join(sizes.select(*block, "first_at", before.alias("before")), block)
+    numbered.select((F.col("before") + F.col("at") - F.col("first_at") + 1).alias("line_no"), "file_name",
+                    F.col("file_modification_time").alias("file_mtime"), F.col("value").alias("line")).write.parquet(table_path)
+    return read_dump_lines(spark, table_path)
+
+
 def read_prefix_bases(spark: SparkSession, path: str) -> list[str]:
     """The IRI bases of a namespace table, checked to be a small fixed-size table."""
     rows = spark.read.schema(schemas.IRI_PREFIXES).parquet(path).select("iri").limit(MAX_PREFIXES + 1).collect()

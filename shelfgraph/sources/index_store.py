@@ -8,7 +8,7 @@ Layout under the index folder::
     indexed/part=P/                   id, batch_no, delivered_at    (the version indexed)
     term_stats/part=P/field=F/tb=K/   term, df                      (cumulative up to part P)
     field_stats/part=P/               field, n_docs, sum_dl, avgdl  (cumulative up to part P)
-    _parts/P                          commit marker of part P
+    _parts/P                          commit marker of part P (P.whole: a build that replaces all parts before)
     _layout                           number of term buckets, fixed by the first part
 
 A part is one build or one appended batch.  It is written with ``overwrite`` into
@@ -58,6 +58,7 @@ PART_TABLES = ("fields", "postings", "doc_lengths", "indexed")
 STATS_TABLES = ("term_stats", "field_stats")
 
 
+WHOLE = ".whole"
 RECORDS_PER_BUCKET = 100_000
 RECORDS_PER_TASK = 2_000
 
@@ -94,9 +95,18 @@ class Index:
         storage.write_text(self.spark, f"{self.path}/_layout", f"term_buckets={buckets}")
         return buckets
 
+    def _markers(self) -> list[str]:
+        """Commit markers since the latest whole build, which replaces everything before it."""
+        markers = sorted(storage.list_files(self.spark, f"{self.path}/_parts"))
+        whole = [i for i, m in enumerate(markers) if m.endswith(WHOLE)]
+        return markers[whole[-1]:] if whole else markers
+
     def committed_parts(self) -> list[str]:
-        fs_parts = storage.list_files(self.spark, f"{self.path}/_parts")
-        return sorted(fs_parts)
+        return [m.removesuffix(WHOLE) for m in self._markers()]
+
+    def commit_notes(self) -> list[str]:
+        """The notes that the committed parts were committed with."""
+        return [storage.read_text(self.spark, f"{self.path}/_parts/{m}") or "" for m in self._markers()]
 
     def is_complete(self) -> bool:
         """True when at least one part is committed and all its tables are present."""
@@ -239,5 +249,6 @@ class Index:
         (fields.select("field", "n_docs", "sum_dl", "avgdl").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path}/field_stats/part={p}"))
 
-    def commit(self, n: int, note: str = "") -> None:
-        storage.write_text(self.spark, f"{self.path}/_parts/{part_name(n)}", note)
+    def commit(self, n: int, note: str = "", whole: bool = False) -> None:
+        """Make part ``n`` visible; with ``whole`` it takes the place of all parts before it."""
+        storage.write_text(self.spark, f"{self.path}/_parts/{part_name(n)}{WHOLE if whole else ''}", note)

@@ -33,6 +33,17 @@ def test_partial_part_is_ignored(spark, scratch, data_dir):
     assert Index(spark, f"{scratch}/empty").is_complete() is False
 
 
+def test_rebuild_replaces_an_incomplete_index(spark, scratch, data_dir):
+    feed_path = f"{data_dir}/sf0.001/catalog_feed.parquet"
+    built = jobs.build_search_index(spark, feed_path, f"{scratch}/built")
+    broken = jobs.append_to_index(spark, feed_path, f"{scratch}/broken")
+    broken.commit(90, "a delivery whose tables are missing")
+    rebuilt = jobs.build_search_index(spark, feed_path, f"{scratch}/broken")
+    assert rebuilt.is_complete() and rebuilt.committed_parts() == ["000091"]
+    for table in ("postings", "term_stats", "field_stats", "indexed"):
+        assert not diff(getattr(rebuilt, table)().collect(), getattr(built, table)().collect()), table
+
+
 def test_upsert_batches_equal_latest_versions(spark, scratch, data_dir):
     feed_path = f"{data_dir}/sf0.01/catalog_feed.parquet"
     feed = spark.read.schema(schemas.CATALOG_FEED).parquet(feed_path)

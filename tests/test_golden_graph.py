@@ -1,5 +1,7 @@
 """Catalog, search and lookups on the invented golden graph."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,3 +153,29 @@ def test_regex_matches_equal_brute_force(spark, data_dir):
     rows = [(r.id, r.name) for r in names.collect() if r.name is not None]
     want = sorted((p, i) for p in patterns for i, n in rows if re.search(p, n))
     assert got == want
+
+
+def test_catalog_in_another_language(spark, triples):
+    line = triples.where(F.col("subject") == "m.b1").where(F.col("predicate") == vocab.NAME).limit(1)
+    german = line.withColumn("object", F.lit("Verfassung")).withColumn("lang", F.lit("de"))
+    book = build_catalog(triples.unionByName(german), lang="de").where("id = 'm.b1'").first()
+    assert book.names == ["Verfassung"] and book.descriptions == []
+    assert all(a.startswith("m.") for a in book.authors)  # no German name is known
+
+
+def test_text_dump_gives_the_same_triples(spark, folder, triples, tmp_path):
+    lines = spark.read.parquet(f"{folder}/dump_lines.parquet").orderBy("line_no").collect()
+    half = len(lines) // 2
+    for name, part, opener in (("a.nt", lines[:half], open), ("b.nt.gz", lines[half:], gzip.open)):
+        with opener(tmp_path / name, "wt", encoding="utf-8", newline="") as out:
+            out.writelines(r.line + "\n" for r in part)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300b")
+    try:
+        table = dump.import_text_dump(spark, str(tmp_path), str(tmp_path / "table"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = [(r.line_no, r.file_name, r.line) for r in table.orderBy("line_no").collect()]
+    assert got == [(i + 1, "a.nt" if i < half else "b.nt.gz", r.line) for i, r in enumerate(lines)]
+    parsed = dump.read_triples(spark, str(tmp_path / "table"), f"{folder}/iri_prefixes.parquet")
+    assert sorted(map(str, parsed.drop("line_no").collect())) == sorted(map(str, triples.drop("line_no").collect()))
