@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 
 from shelfgraph.llm.linking import link_groups
 from shelfgraph.llm.staging import membership, stage
+from shelfgraph.llm.text import let
 
 SIMILARITY = 80  # per cent
 BANDS, BAND_ROWS = 12, 3
-#: Scripts that put no spaces between words.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-#: Twelve characters from the start of each word, or from each character of such scripts.
-SHINGLE = rf"(?s)(?=(.{{1,12}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]+|(?=\s))\s*"
+#: Characters in a shingle; one begins at every character of a line.
+SHINGLE = 12
 BLANKS = " \t\x0b\f\r"
 
 _MASKS = [random.Random(17 + i).getrandbits(64) - 2**63 for i in range(BANDS * BAND_ROWS)]
 
 
-def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+def _coded(line: Column) -> Column:
+    """Four bytes per character, so that a shingle is cut out without counting from the start of the line."""
+    return F.encode(line, "UTF-32")
+
+
+def _starts(code: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.shiftright(F.octet_length(code), 2) - SHINGLE, F.lit(0)))
+
+
+def _shingle(code: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(code, start * 4 + 1, 4 * SHINGLE))
 
 
 def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -42,8 +50,10 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
              .withColumn("same", F.unhex(F.md5("line"))))
     places = stage(lines.select("id", "line_no", "same"), "places")
 
+    # Each distinct line moves once, as text; its shingles are then made and reduced where it lies.
+    codes = lines.groupBy("same").agg(F.first("line").alias("line")).select("same", _coded(F.col("line")).alias("code"))
+    hashes = codes.select("same", "code", F.explode(_starts(F.col("code"))).alias("at")).select("same", _shingle(F.col("code"), F.col("at")).alias("h"))
     # A permutation of random hashes is the exclusive or with a constant.
-    hashes = (lines.select("same", F.explode(_shingles(F.col("line"))).alias("s")).select("same", F.xxhash64("s").alias("h")))
     signed = hashes.groupBy("same").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)])
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + i}" for i in range(BAND_ROWS)]) for b in range(BANDS)]
     signed = stage(signed.select("same", F.array(*bands).alias("bands")), "signatures")
@@ -52,7 +62,8 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     members = stage(members.join(shared, "bucket", "left_semi"), "members")
     listed = membership(members.select(F.xxhash64("id").alias("h")))
     texts = lines.where(listed(F.xxhash64("same"))).groupBy(F.col("same").alias("id")).agg(F.first("line").alias("line"))
-    sets = texts.select("id", F.array_distinct(F.transform(_shingles(F.col("line")), lambda x: F.xxhash64(x))).alias("items"))
+    items = let(_coded(F.col("line")), lambda code: F.array_distinct(F.transform(_starts(code), lambda at: _shingle(code, at))))
+    sets = texts.select("id", items.alias("items"))
     labels = link_groups(members, stage(sets, "sets"), SIMILARITY)
     labelled = (places.join(labels.withColumnRenamed("id", "same"), "same", "left")
                 .select("id", "line_no", F.coalesce("label", "same").alias("label")))

@@ -58,6 +58,13 @@ def test_lines(make_docs):
     assert left == {0: f"{line}\nfirst own line", 1: "second own line", 3: "\nthird"}
 
 
+def test_lines_that_differ_late_in_long_words(make_docs):
+    # Made-up addresses, keys and sentences that begin alike.
+    texts = ["https://example.org/recipes/bread", "https://example.org/news/elections", "key=0123456789abcdef5e1f00d5", "key=0123456789ab99c0ffee7712",
+             "ខ្ញុំចូលចិត្តអានសៀវភៅនៅពេលល្ងាច", "ខ្ញុំចូលចិត្តធ្វើម្ហូបជាមួយម្តាយ"]
+    assert all(r.kept for r in line_dedup.line_groups(make_docs(*texts)).collect())
+
+
 def test_benchmark_passages(spark, make_docs):
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(10**6)}"
