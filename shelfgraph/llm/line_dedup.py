@@ -14,7 +14,7 @@ from shelfgraph.llm.text import let
 SIMILARITY = 80  # per cent
 BANDS, BAND_ROWS = 12, 3
 #: Characters in a shingle; one begins at every character of a line.
-SHINGLE = 12
+SHINGLE = 5
 BLANKS = " \t\x0b\f\r"
 
 _MASKS = [random.Random(17 + i).getrandbits(64) - 2**63 for i in range(BANDS * BAND_ROWS)]

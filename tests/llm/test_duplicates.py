@@ -65,6 +65,14 @@ def test_lines_that_differ_late_in_long_words(make_docs):
     assert all(r.kept for r in line_dedup.line_groups(make_docs(*texts)).collect())
 
 
+def test_lines_with_one_letter_changed(make_docs):
+    words = "every morning the baker opens his small shop before sunrise and sells warm bread to people walking towards the station".split()
+    for n in (10, 13, 16, 20):
+        line = " ".join(words[:n])
+        changed = [line[:i] + "#" + line[i + 1 :] for i in range(len(line))]
+        assert sum(r.kept for r in line_dedup.line_groups(make_docs(line, *changed)).collect()) == 1
+
+
 def test_benchmark_passages(spark, make_docs):
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(10**6)}"
