@@ -3,6 +3,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from importlib import resources
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -151,6 +152,29 @@ def test_license_mentions(make_docs):
     assert (got[2].n_words, got[2].labels, got[4].labels) == (0, "", "")
 
 
+def test_licence_bodies_and_variants(make_docs):
+    cases = {
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC-SA 3.0.": "cc-by-nc-sa",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.": "zlib",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": "mit",
+        "You may charge a fee for the physical act of transferring a copy, and you may at your option offer warranty protection "
+        "in exchange for a fee.": "",
+        "The winter was long and the river stayed frozen under the snow until the end of the month.": "",
+    }
+    for file in ("epl", "cc0", "apache", "mpl", "bsd", "boost"):
+        text = resources.files(licenses.__package__).joinpath(f"license_texts/{file}.txt").read_text(encoding="utf-8")
+        cases[text[len(text) // 3 :]] = file
+    got = {r.doc_id: r.labels for r in licenses.license_mentions(make_docs(*cases)).collect()}
+    for i, (text, label) in enumerate(cases.items()):
+        assert set(got[i].split(",")) >= {label} if len(text) > 300 else got[i] == label, (text[:80], got[i])
+
+
 def test_suffix_automaton_against_search():
     rng = random.Random(3)
     texts = [[rng.choice("abc") for _ in range(rng.randrange(1, 12))] for _ in range(5)]
