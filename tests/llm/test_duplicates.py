@@ -83,3 +83,15 @@ def test_benchmark_passages(spark, make_docs):
     items = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None)], "item_id int, text string")
     got = {(r.doc_id, r.item_id, r.start, r.length, r.n_equal) for r in benchmark_passages(docs, items).collect()}
     assert got == {(0, 1, 50, 40, 40), (1, 1, 0, 40, sum(a == b for a, b in zip(item, changed)))}
+
+
+def test_short_unspaced_and_much_changed_benchmark_items(spark, make_docs):
+    rng = random.Random(9)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    item = [word() for _ in range(16)]
+    changes = [range(3, 16, 4), *(rng.sample(range(16), 4) for _ in range(150))]
+    changed = [" ".join(word() if i in change else w for i, w in enumerate(item)) for change in changes]
+    docs = make_docs("so Who wrote the Iliad? nobody knows", "who wrote the iliad", "他说水在几度会结冰呢", "水会结冰", *changed)
+    items = spark.createDataFrame([(1, "who wrote the Iliad?"), (2, "水在几度会结冰"), (3, " ".join(item))], "item_id int, text string")
+    got = {(r.doc_id, r.item_id, r.start, r.length, r.n_equal) for r in benchmark_passages(docs, items).collect()}
+    assert got == {(0, 1, 1, 4, 4), (2, 2, 2, 7, 7)} | {(4 + i, 3, 0, 16, 12) for i in range(len(changes))}
