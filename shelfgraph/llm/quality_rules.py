@@ -13,6 +13,9 @@ STOP_WORDS = ("the", "and", "of", "to", "in", "is", "that", "for", "it", "was",
               "le", "la", "les", "de", "des", "et", "un", "une", "est", "que", "dans", "pour", "du",
               "el", "los", "las", "y", "en", "una", "con", "por", "se", "del")
 
+#: Languages that these words belong to; texts in others are not judged by them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+
 #: (rule, measure, per, least, most): the measure divided by ``per`` must lie in the range.
 THRESHOLDS = (
     ("word_length", "word_chars", "n_words", 2.0, 20.0),
@@ -52,13 +55,14 @@ def repeated_words(tokens: Column) -> Column:
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     thresholds: tuple = THRESHOLDS) -> DataFrame:
+                     thresholds: tuple = THRESHOLDS, lang_col: str = "lang") -> DataFrame:
     """Measure every whole text and judge it by ``thresholds``; one row per row of ``docs``.
 
     Returns the id, the measures (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words),
     base_failed (under 20 words, or over 30 % of them in repeated 8-word windows), kept,
     and failed_rules (names of the thresholds missed).  A null or blank text has no words
-    and fails.  No row is moved between tasks, and no other column is read.
+    and fails.  Stop words are asked for only where the language has a list, or is null.
+    No row is moved between tasks.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(BLANKS))) > 0)
@@ -68,14 +72,16 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"), repeated_words(w).cast("long").alias("n_repeat_words"),
             F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS, *map(str.capitalize, STOP_WORDS)))).alias("n_stop_words"))
 
+    language = F.lower(F.regexp_extract(lang_col, "^[A-Za-z]*", 0))
     row = docs.select(
-        F.col(id_col), let(words(text), measured).alias("w"),
+        F.col(id_col), F.coalesce(language.isin(*STOP_WORD_LANGUAGES), F.lit(True)).alias("has_list"), let(words(text), measured).alias("w"),
         (F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("d"))).alias("l"))
-    row = row.select(id_col, "w.*", "n_symbols", (F.col("l.n") - F.col("l.d")).cast("long").alias("n_dup_lines"),
+    row = row.select(id_col, "has_list", "w.*", "n_symbols", (F.col("l.n") - F.col("l.d")).cast("long").alias("n_dup_lines"),
                      F.col("l.n").alias("n_lines"))
     failed = F.array_compact(F.array(*[
-        F.when(~(F.col(part) / F.greatest(F.col(per), F.lit(1))).between(least, most), name)
+        F.when(~(F.col(part) / F.greatest(F.col(per), F.lit(1))).between(least, most)
+               & (F.col("has_list") if part == "n_stop_words" else F.lit(True)), name)
         for name, part, per, least, most in thresholds]))
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return row.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"),

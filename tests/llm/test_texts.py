@@ -29,6 +29,14 @@ def test_quality_measures_against_plain_python(make_docs):
         assert row.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
 
 
+def test_stop_words_are_asked_for_where_the_language_has_a_list(make_docs):
+    text = ("Утром рыбаки вышли на берег реки и долго смотрели как солнце медленно поднимается над лесом "
+            "потом они сели в старую лодку и поплыли домой")
+    docs = make_docs(text, text, text).withColumn("lang", F.element_at(F.array(F.lit("ru"), F.lit("en-GB"), F.lit(None)), F.col("doc_id").cast("int") + 1))
+    got = {r.doc_id: r.failed_rules for r in quality_rules.quality_verdicts(docs).collect()}
+    assert got == {0: [], 1: ["stop_words"], 2: ["stop_words"]}
+
+
 def test_packed_ids_are_whole_and_gapless(make_docs):
     from tokenizers import Tokenizer
 
