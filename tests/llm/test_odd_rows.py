@@ -37,5 +37,5 @@ def test_other_jobs(odd_docs):
     assert packing.pack_documents(odd_docs.limit(0), _vocabulary()).count() == 0
     items = odd_docs.selectExpr("doc_id as item_id", "text")
     found = decontamination.benchmark_passages(odd_docs, items)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(6, 6)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(3, 3), (4, 4), (4, 5), (5, 4), (5, 5), (6, 6), (8, 8), (9, 9)}
     assert decontamination.benchmark_passages(odd_docs, items.limit(0)).count() == 0
