@@ -26,7 +26,7 @@ CAPACITY = 2048
 CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _merge_ranks(vocabulary: str) -> dict[bytes, int]:
+def merge_ranks(vocabulary: str) -> dict[bytes, int]:
     """Token bytes and ids of a byte-level BPE file, whose ids follow the order of its merges.
 
     Such files write each byte as a printable character: printable Latin-1 characters
@@ -52,7 +52,7 @@ def _encoder(vocabulary: str):
 
     tokenizer = Tokenizer.from_file(vocabulary)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    fast = tiktoken.Encoding("vocabulary", pat_str=CUTS, mergeable_ranks=_merge_ranks(vocabulary), special_tokens={})
+    fast = tiktoken.Encoding("vocabulary", pat_str=CUTS, mergeable_ranks=merge_ranks(vocabulary), special_tokens={})
 
     def encode(text: str) -> bytes:
         if any(s in text for s in special):
