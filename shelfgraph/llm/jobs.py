@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgraph.llm import (decontamination, licenses, line_dedup, near_dedup, packing, perplexity, perspectives,
-                            quality_rules, toxicity, url_rules)
+from shelfgraph.llm import (alignment, decontamination, licenses, line_dedup, main_text, near_dedup, packing, perplexity,
+                            perspectives, quality_rules, resampling, toxicity, url_rules)
 
 #: (host, path, verdict)
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -77,3 +77,21 @@ def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def participant_views(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered from each participant's side."""
     return perspectives.participant_views(_table(spark, folder, "conversations"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its place in a draw of those that resemble the benchmark."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_texts(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return alignment.align_vocabularies(
+        _table(spark, folder, "documents"), lambda: alignment.byte_level_encoder(os.path.join(tokenizers, "byte_bpe_50k.json")),
+        lambda: alignment.piece_encoder(os.path.join(tokenizers, "piece_bpe_32k.model")))
