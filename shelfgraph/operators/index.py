@@ -98,6 +98,17 @@ def field_stats(lengths: DataFrame) -> DataFrame:
     ).select("field", "n_docs", "sum_dl", (F.col("sum_dl") / F.col("n_docs")).alias("avgdl"))
 
 
+def add_term_stats(counts: DataFrame) -> DataFrame:
+    """(field, term, df) from partial counts, which are negative for removed records; terms without books go."""
+    return counts.groupBy("field", "term").agg(F.sum("df").alias("df")).where("df > 0")
+
+
+def add_field_stats(counts: DataFrame) -> DataFrame:
+    """(field, n_docs, sum_dl, avgdl) from partial counts, as :func:`add_term_stats`."""
+    sums = counts.groupBy("field").agg(F.sum("n_docs").alias("n_docs"), F.sum("sum_dl").alias("sum_dl")).where("n_docs > 0")
+    return sums.withColumn("avgdl", F.col("sum_dl") / F.col("n_docs"))
+
+
 def top_terms(stats: DataFrame, postings: DataFrame, k: int = 100) -> DataFrame:
     """Per field, the ``k`` terms of largest df (ties by term), with their total tf."""
     ranked = top_k_per_group(stats, ["field"], [F.desc("df"), F.asc("term")], k, salt_col="term")

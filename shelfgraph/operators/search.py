@@ -22,7 +22,7 @@ from shelfgraph import vocab
 from shelfgraph.functions.patterns import is_valid_pattern
 from shelfgraph.functions.scoring import bm25, idf
 from shelfgraph.functions.text import term_bucket, words
-from shelfgraph.sources.index_store import Index
+from shelfgraph.sources.index_store import MAX_BUCKETS, Index
 
 HITS_SCHEMA = "id string, score double"
 QUERY_TERMS_SCHEMA = "field string, qpos int, term string, n_words int"
@@ -38,12 +38,11 @@ def query_words(index: Index, text: str | None) -> list[str]:
 
 
 def query_words_and_buckets(index: Index, text: str | None) -> list[tuple[str, int]]:
-    """(word, term bucket) for each word of ``text``, from one one-row Spark job."""
+    """(word, bucket in an index of ``MAX_BUCKETS``) for each word of ``text``, from one one-row Spark job."""
     if text is None:
         return []
-    b = index.term_buckets()
     row = index.spark.range(1).select(words(F.lit(text)).alias("w")).select(
-        "w", F.transform("w", lambda x: term_bucket(x, b)).alias("b")).first()
+        "w", F.transform("w", lambda x: term_bucket(x, MAX_BUCKETS)).alias("b")).first()
     return list(zip(row.w or [], row.b or []))
 
 
@@ -230,7 +229,7 @@ def match_fields(index: Index, texts: Mapping[str, str], weights: Mapping[str, f
 
 def _constant_hits(index: Index, field: str, term_filter) -> DataFrame:
     """Books with any term of ``field`` selected by ``term_filter``; score 1.0."""
-    terms = index.term_stats(with_bucket=True).where((F.col("field") == field) & term_filter).select("tb", "term")
+    terms = index.with_buckets(index.term_stats().where((F.col("field") == field) & term_filter).select("term"))
     postings = index.postings_with_lengths(with_bucket=True).where(F.col("field") == field)
     return (postings.join(terms, ["tb", "term"], "left_semi").select("id").distinct()
             .select("id", F.lit(1.0).alias("score")))
@@ -290,14 +289,13 @@ def match_fuzzy(index: Index, field: str, term: str, max_edits: int = 2) -> Data
     if not 0 <= max_edits <= 2:
         raise ValueError("max_edits must be 0, 1 or 2")
     t = term.lower()
-    stats = index.term_stats(with_bucket=True).where(F.col("field") == field)
+    stats = index.term_stats().where(F.col("field") == field)
     variants = stats.where(
         (F.abs(F.length("term") - F.lit(len(t))) <= max_edits)
         & (F.levenshtein(F.col("term"), F.lit(t), max_edits) >= 0)
-    ).select("field", "tb", "term", "df")
+    ).select("field", "term", "df")
     postings = index.postings_with_lengths(with_bucket=True).where(F.col("field") == field).join(
-        variants.select("tb", "term"), ["tb", "term"], "left_semi").drop("tb")
-    variants = variants.drop("tb")
+        index.with_buckets(variants.select("term")), ["tb", "term"], "left_semi").drop("tb")
     scored = score_postings(postings, variants, index.field_stats())
     return scored.groupBy("id").agg(F.max("score").alias("score"))
 
@@ -338,7 +336,7 @@ def search_books(index: Index, field: str, text: str, phrase: bool = False, k: i
     Parquet skips row groups by id.
     """
     hits = match_phrase(index, field, text) if phrase else match_any(index, field, text)
-    top = (rank_hits(hits, k).withColumn("ib", term_bucket(F.col("id"), index.term_buckets()))
+    top = (rank_hits(hits, k).withColumn("ib", term_bucket(F.col("id"), MAX_BUCKETS))
            .orderBy(F.desc("score"), F.asc("id")).collect())
     spark = index.spark
     ranked = spark.createDataFrame([(i + 1, r.id, r.score) for i, r in enumerate(top)],

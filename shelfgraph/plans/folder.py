@@ -1,7 +1,8 @@
 """Jobs over a folder of standard tables, one function per report.
 
-A data folder holds the tables ``dump_lines``, ``iri_prefixes``, ``catalog_feed``,
-``search_requests`` and ``lookup_requests`` as ``<name>.parquet``.  Each function
+A data folder holds the tables ``dump_lines``, ``next_dump_lines`` (the next release of the
+dump), ``iri_prefixes``, ``catalog_feed``, ``search_requests`` and ``lookup_requests`` as
+``<name>.parquet``.  Each function
 here takes ``(spark, folder)``, runs one job over the whole tables and returns its
 result as a DataFrame.  Jobs that must write tables write them under the
 session's shared work folder (``spark.checkpoint.dir``); staged inputs such as
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph import storage, vocab
-from shelfgraph.operators import audit, entities, feed as feed_ops, index as index_ops, lookup, requests
-from shelfgraph.operators import search, triples as triple_ops
+from shelfgraph.operators import audit, authors, duplicates, entities, feed as feed_ops, index as index_ops, lookup
+from shelfgraph.operators import releases, requests, search, spelling, triples as triple_ops
 from shelfgraph.operators import catalog as catalog_ops
 from shelfgraph.operators.catalog import build_catalog, genre_book_counts as genre_counts
 from shelfgraph.plans import jobs
@@ -29,28 +30,31 @@ def table(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _dump_paths(folder: str) -> tuple[str, str]:
-    return table(folder, "dump_lines"), table(folder, "iri_prefixes")
+NEXT_RELEASE = "next_dump_lines"
+
+
+def _dump_paths(folder: str, release: str = "dump_lines") -> tuple[str, str]:
+    return table(folder, release), table(folder, "iri_prefixes")
 
 
 # ---------------------------------------------------------------- staged inputs
 
-def staged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Triples and rejects of the folder's dump, parsed once per session."""
-    d, p = _dump_paths(folder)
+def staged(spark: SparkSession, folder: str, release: str = "dump_lines") -> tuple[DataFrame, DataFrame]:
+    """Triples and rejects of a release of the folder's dump, parsed once per session."""
+    d, p = _dump_paths(folder, release)
     return jobs.stage_dump(spark, d, p, storage.job_dir(spark, "lines", d, p))
 
 
-def triples_of(spark: SparkSession, folder: str) -> DataFrame:
-    return staged(spark, folder)[0]
+def triples_of(spark: SparkSession, folder: str, release: str = "dump_lines") -> DataFrame:
+    return staged(spark, folder, release)[0]
 
 
-def catalog_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The book catalog of the folder's dump (built once per session)."""
-    d, p = _dump_paths(folder)
+def catalog_of(spark: SparkSession, folder: str, release: str = "dump_lines") -> DataFrame:
+    """The book catalog of a release of the folder's dump (built once per session)."""
+    d, p = _dump_paths(folder, release)
     out = storage.job_dir(spark, "catalog", d, p)
     if not storage.is_complete(spark, f"{out}/catalog"):
-        inputs = jobs.stage_catalog_inputs(spark, triples_of(spark, folder), f"{out}/catalog_inputs")
+        inputs = jobs.stage_catalog_inputs(spark, triples_of(spark, folder, release), f"{out}/catalog_inputs")
         catalog_io.write_catalog(build_catalog(inputs), f"{out}/catalog", mode="overwrite")
     return catalog_io.read_catalog(spark, f"{out}/catalog")
 
@@ -193,6 +197,58 @@ def genre_book_counts(spark: SparkSession, folder: str) -> DataFrame:
     return genre_counts(catalog_of(spark, folder))
 
 
+def group_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of catalog books that share editions or ISBNs, directly or through others."""
+    return duplicates.group_duplicate_books(catalog_of(spark, folder))
+
+
+def merge_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the catalog with one record for each group of duplicates, and read it back."""
+    catalog = catalog_of(spark, folder)
+    merged = duplicates.merge_duplicate_books(catalog, duplicates.group_duplicate_books(catalog))
+    return jobs.written(merged, storage.job_dir(spark, "merged-catalog", *_dump_paths(folder)))
+
+
+def build_multilingual_catalog(spark: SparkSession, folder: str, lang: str | None = None) -> DataFrame:
+    """Write the catalog in every language of the dump, partitioned by language, and read all of it or one back."""
+    out = storage.job_dir(spark, "multilingual-catalog", *_dump_paths(folder))
+    return jobs.multilingual_catalog_job(triples_of(spark, folder), out, lang)
+
+
+def link_feed_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """The authors of current feed records with the dump's author entities of that name."""
+    records = feed_ops.latest_versions(read_catalog_feed(spark, table(folder, "catalog_feed")))
+    return authors.link_feed_authors(records, triples_of(spark, folder))
+
+
+def extract_book_subgraph(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the part of the dump that is about books as a dump of its own, and return its lines."""
+    d, p = _dump_paths(folder)
+    return jobs.extract_book_subgraph(spark, d, p, storage.job_dir(spark, "book-subgraph", d, p))
+
+
+# ---------------------------------------------------------------- releases of the dump
+
+def catalog_diff_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Books whose catalog record differs between the two releases."""
+    return releases.diff_catalogs(catalog_of(spark, folder), catalog_of(spark, folder, NEXT_RELEASE))
+
+
+def refresh_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring an index of the old release up to the next one; returns its postings."""
+    out = storage.job_dir(spark, "refreshed-index", *_dump_paths(folder), table(folder, NEXT_RELEASE))
+    index = jobs.index_records(spark, catalog_of(spark, folder), out)
+    jobs.refresh_index(index, catalog_of(spark, folder, NEXT_RELEASE))
+    return index.postings()
+
+
+def make_release_patch(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the statements to remove and to add as dump text files, and return them."""
+    d, p = _dump_paths(folder)
+    out = storage.job_dir(spark, "release-patch", d, p, table(folder, NEXT_RELEASE))
+    return jobs.make_release_patch(triples_of(spark, folder), triples_of(spark, folder, NEXT_RELEASE), p, out)
+
+
 # ---------------------------------------------------------------- entity store and lookups
 
 def build_entity_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,5 +467,11 @@ def search_field_usage(spark: SparkSession, folder: str) -> DataFrame:
     return requests.search_field_usage(index, log, requests.search_request_hit_counts(index, log))
 
 
+def suggest_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each searched word that no indexed book has, the nearest word of the field."""
+    index = feed_index(spark, folder)
+    return spelling.suggest_spellings(_search_log(spark, folder), index.term_stats(), index.field_stats())
+
+
 def popular_queries(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return requests.popular_queries(_search_log(spark, folder), k)

@@ -14,13 +14,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shelfgraph import schemas, storage, vocab
 from shelfgraph.operators import feed as feed_ops
 from shelfgraph.operators import index as index_ops
+from shelfgraph.operators import multilingual, releases, subgraph
 from shelfgraph.operators.catalog import build_catalog, catalog_inputs
 from shelfgraph.operators.entities import entities_by_type
 from shelfgraph.operators.lookup import answer_lookups, books_by_author
+from shelfgraph.operators.releases import fingerprint
 from shelfgraph.operators.requests import answer_search_requests
 from shelfgraph.sources import catalog_io, dump, entity_store
 from shelfgraph.sources.feed import read_catalog_feed
-from shelfgraph.sources.index_store import Index
+from shelfgraph.sources.index_store import Index, part_name
 
 
 def stage_dump(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir: str,
@@ -50,6 +52,51 @@ def catalog_job(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir
     return f"{out_dir}/catalog"
 
 
+def written(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the table of its own folder, replacing an earlier run's, and read it back."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def multilingual_catalog_job(triples: DataFrame, out_dir: str, lang: str | None = None) -> DataFrame:
+    """Write the catalog in every language, or in ``lang`` only, one folder for each; returns the rows written."""
+    return written(multilingual.build_catalogs(triples, lang), out_dir, ("lang",))
+
+
+def extract_book_subgraph(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir: str) -> DataFrame:
+    """Write the dump lines about books and what they refer to, as text files and as a table of lines.
+
+    The text files (``out_dir/text``) hold the lines in the order of ``line_no``.  Returns the table.
+    """
+    classified = dump.classify_lines(dump.read_dump_lines(spark, dump_path), dump.read_prefix_bases(spark, prefixes_path))
+    lines = written(subgraph.lines_about_books(classified), f"{out_dir}/lines")
+    dump.write_text_dump(lines, f"{out_dir}/text")
+    return lines
+
+
+def make_release_patch(old: DataFrame, new: DataFrame, prefixes_path: str, out_dir: str) -> DataFrame:
+    """Write what ``new`` lacks and adds as dump text files in ``out_dir/removed`` and ``out_dir/added``; returns both."""
+    patch = written(releases.diff_statements(old, new), f"{out_dir}/changes", ("change",))
+    bases = dump.read_prefix_bases(old.sparkSession, prefixes_path)
+    for change in ("removed", "added"):
+        lines = patch.where(F.col("change") == change).select(dump.statement_line(bases).alias("line"))
+        lines.write.mode("overwrite").text(f"{out_dir}/{change}")
+    return patch.select("change", *releases.STATEMENT_COLUMNS)
+
+
+def load_text_dump(spark: SparkSession, text_path: str, prefixes_path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse a dump of text files; returns its triples and its rejected lines, both with file and position."""
+    lines = dump.read_text_lines(spark, text_path)
+    classified = dump.classify_lines(lines.select(F.col("position").alias("line_no"), "file_name", "file_mtime", "line"),
+                                     dump.read_prefix_bases(spark, prefixes_path))
+    columns = ["file_name", F.col("line_no").alias("position")]
+    kept = classified.where("kind <> 'skipped'").select(
+        "kind", *columns, *dump.TRIPLE_COLUMNS[1:], F.when(F.col("kind") == "rejected", F.col("line")).alias("line"))
+    parsed = written(kept, out_dir, ("kind",))
+    return (parsed.where("kind = 'statement'").drop("kind", "line"),
+            parsed.where("kind = 'rejected'").select("file_name", "position", "line"))
+
+
 def entity_store_job(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir: str,
                      pattern: str = "book") -> str:
     """Dump -> ``out_dir/lines`` -> ``out_dir/entities`` partitioned by type."""
@@ -67,39 +114,42 @@ def dump_to_author_works(spark: SparkSession, dump_path: str, prefixes_path: str
     return books_by_author(entity_store.read_entity_store(spark, store), pattern)
 
 
-def _write_index_part(index: Index, n: int, records: DataFrame, previous: Index | None,
-                      by_id: bool = False) -> None:
-    """Index ``records`` as part ``n`` and write cumulative statistics for it.
+def _write_index_part(index: Index, n: int, records: DataFrame, by_id: bool = False,
+                      removed: DataFrame | None = None) -> int:
+    """Index ``records`` as part ``n`` and write what it changes in the statistics; returns its number of buckets.
 
     Records are hash-partitioned by id (``by_id`` says they already are), so the
     postings and length aggregations, whose keys contain the id, need no shuffle.
+    ``removed`` (part, id) lists records of earlier parts that this part takes out.
     """
     if not by_id:
         records = records.repartition("id")
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     n_records = records.count()
-    index.set_layout(n_records)
     try:
         fields = index_ops.flatten_fields(records)
         postings = index_ops.build_postings(fields)
         lengths = index_ops.doc_lengths(postings)
         indexed = records.select("id", *[F.col(c) if c in records.columns else F.lit(None).alias(c)
-                                         for c in ("batch_no", "delivered_at")])
-        indexed = indexed.select("id", F.col("batch_no").cast("bigint"), F.col("delivered_at").cast("timestamp"))
-        index.write_part(n, fields, postings, lengths, indexed, records=n_records)
+                                         for c in ("batch_no", "delivered_at")], fingerprint(records).alias("fingerprint"))
+        indexed = indexed.select("id", F.col("batch_no").cast("bigint"), F.col("delivered_at").cast("timestamp"), "fingerprint")
+        buckets = index.write_part(n, fields, postings, lengths, indexed, n_records)
     finally:
         records.unpersist()
-    p = f"{n:06d}"
-    new_postings = index.read_parts("postings", [p])
-    new_lengths = index.read_parts("doc_lengths", [p])
-    terms = index_ops.term_stats(new_postings)
-    field_stats = index_ops.field_stats(new_lengths).select("field", "n_docs", "sum_dl")
-    if previous is not None and previous.committed_parts():
-        terms = terms.unionByName(previous.term_stats()).groupBy("field", "term").agg(F.sum("df").alias("df"))
-        field_stats = field_stats.unionByName(previous.field_stats().select("field", "n_docs", "sum_dl")).groupBy(
-            "field").agg(F.sum("n_docs").alias("n_docs"), F.sum("sum_dl").alias("sum_dl"))
-    field_stats = field_stats.select("field", "n_docs", "sum_dl", (F.col("sum_dl") / F.col("n_docs")).alias("avgdl"))
-    index.write_stats(n, terms, field_stats)
+    p = part_name(n)
+    terms = index_ops.term_stats(index.read_parts("postings", [p]))
+    field_stats = index_ops.field_stats(index.read_parts("doc_lengths", [p])).select("field", "n_docs", "sum_dl")
+    if removed is not None:
+        index.write_removed(n, removed)
+        # The removed records' words, made again from their stored values.
+        gone = index.read_parts("fields", index.committed_parts()).join(removed, ["part", "id"], "left_semi")
+        postings = index_ops.build_postings(gone.select("id", "field", "value_idx", "value"))
+        fewer = index_ops.field_stats(index_ops.doc_lengths(postings))
+        terms = index_ops.term_stats(postings).select("field", "term", (-F.col("df")).alias("df")).unionByName(terms)
+        terms = terms.groupBy("field", "term").agg(F.sum("df").alias("df")).where("df <> 0")
+        field_stats = field_stats.unionByName(fewer.select("field", (-F.col("n_docs")).alias("n_docs"), (-F.col("sum_dl")).alias("sum_dl")))
+    index.write_stats(n, terms, field_stats, buckets)
+    return buckets
 
 
 def index_records(spark: SparkSession, records: DataFrame, index_path: str, by_id: bool = False) -> Index:
@@ -109,15 +159,34 @@ def index_records(spark: SparkSession, records: DataFrame, index_path: str, by_i
     own; the commit marker of that part then replaces all earlier ones at once.
     """
     index = Index(spark, index_path)
-    if index.is_complete():
-        return index
-    parts = index.committed_parts()
-    n = int(parts[-1]) + 1 if parts else 0
-    _write_index_part(index, n, records, None, by_id)
-    index.commit(n, "all", whole=True)
+    if not index.is_complete():
+        n = index.next_part()
+        index.commit(n, "all", whole=True, buckets=_write_index_part(index, n, records, by_id))
     return index
 
 
+def refresh_index(index: Index, records: DataFrame) -> bool:
+    """Make the index hold exactly ``records`` (one per id), indexing only those that it lacks or has otherwise.
+
+    Records that are gone or differ leave the index, new and changed ones enter it, all with one new part.
+    Returns False, and writes nothing, when the index holds these records already.  Each indexed
+    record's fingerprint tells whether it differs, so the records it was built from aren't needed.
+    """
+    spark = index.spark
+    new = records.select("id", fingerprint(records).alias("new"))
+    changes = index.fingerprints().join(new, "id", "full").where(~F.col("fingerprint").eqNullSafe(F.col("new")))
+    staged = storage.run_dir(spark, "index-changes")
+    changes.select("part", "id", F.col("new").isNotNull().alias("enters")).write.parquet(staged)
+    changes = spark.read.parquet(staged)
+    if changes.isEmpty():
+        return False
+    n = index.next_part()
+    entering = records.join(changes.where("enters").select("id"), "id", "left_semi")
+    buckets = _write_index_part(index, n, entering, removed=changes.where("part is not null").select(F.col("part").cast("string"), "id"))
+    index.commit(n, "refresh", buckets=buckets)
+    return True
+
+
 def build_search_index(spark: SparkSession, feed_path: str, index_path: str) -> Index:
     """Feed -> index of each id's first-delivered version (skipped when complete)."""
     feed = read_catalog_feed(spark, feed_path)
@@ -157,13 +226,18 @@ def applied_batches(index: Index) -> set[str]:
 def compact_index(spark: SparkSession, index_path: str, out_path: str) -> Index:
     """Rewrite every committed part of an index as the single part of a new index.
 
-    Appends leave one part per batch; the compacted copy holds the same tables
-    (statistics are the latest cumulative ones) in one part, and keeps the applied
+    Appends and refreshes leave one part each; the compacted copy holds the same tables
+    in one part, whose number of buckets suits their size, and keeps the applied
     batch keys so that later appends still skip those batches.
     """
     source, target = Index(spark, index_path), Index(spark, out_path)
     if target.is_complete():
         return target
+    indexed = source.indexed().join(source.fingerprints().drop("part"), "id")
+    buckets = target.write_part(0, source.fields(), source.postings_with_lengths(), source.doc_lengths(), indexed, indexed.count())
+    target.write_stats(0, source.term_stats(), source.field_stats(), buckets)
+    target.commit(0, "\n".join(sorted(applied_batches(source))), buckets=buckets)
+    return target
     target.set_layout(source.indexed().count())
     target.write_part(0, source.fields(), source.postings_with_lengths(), source.doc_lengths(), source.indexed())
     target.write_stats(0, source.term_stats(), source.field_stats())
@@ -180,13 +254,11 @@ def append_batch(index: Index, batch: DataFrame, key: str, applied: set[str] | N
         applied = applied_batches(index)
     if key in applied:
         return False
-    parts = index.committed_parts()
-    n = int(parts[-1]) + 1 if parts else 0
+    n = index.next_part()
     records = feed_ops.first_versions(batch)
-    if parts:
+    if n:
         records = records.join(index.indexed().select("id"), "id", "left_anti")
-    _write_index_part(index, n, records, index if parts else None, by_id=not parts)
-    index.commit(n, key)
+    index.commit(n, key, buckets=_write_index_part(index, n, records, by_id=not n))
     applied.add(key)
     return True
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-from shelfgraph.operators import audit, catalog, entities, feed, index, lookup, requests, search, triples
+from shelfgraph.operators import (audit, authors, catalog, duplicates, entities, feed, index, lookup, multilingual, releases,
+                                  requests, search, spelling, subgraph, triples)
 
 
 def _sql_file(name: str) -> str:
@@ -28,6 +29,15 @@ def _over_triples(body: str, extra: str = "") -> str:
     return f"WITH triples AS ({triples_sql()}){extra} SELECT * FROM ({body}) AS q"
 
 
+def _over_releases(body: str) -> str:
+    """``body`` over the triples and catalogs of both releases of the dump."""
+    new = triples_sql().replace("dump_lines", "next_dump_lines")
+    return (f"WITH old_triples AS ({triples_sql()}), new_triples AS ({new}), "
+            f"old_catalog AS (WITH triples AS (FROM old_triples) SELECT * FROM ({catalog.BOOK_CATALOG_SQL})), "
+            f"new_catalog AS (WITH triples AS (FROM new_triples) SELECT * FROM ({catalog.BOOK_CATALOG_SQL})) "
+            f"SELECT * FROM ({body}) AS q")
+
+
 def _over_index(body: str) -> str:
     return (f"WITH records AS ({index.INDEXED_RECORDS_SQL}), fields AS ({index.FIELDS_SQL}), "
             f"postings AS ({index.POSTINGS_SQL}), doc_lengths AS ({index.DOC_LENGTHS_SQL}), "
@@ -72,7 +82,18 @@ def all_queries() -> dict[str, str]:
     count_body = "SELECT count(*) AS total, least(count(*), 50) AS returned FROM ({}) AS h".format(
         search.MATCH_ANY_SQL.format(term_scores=search.TERM_SCORES_SQL.format(
             field="common.topic.description", terms=_quoted(["traixsiend"]))))
+    groups = duplicates.GROUP_DUPLICATE_BOOKS_SQL
     return {
+        "group_duplicate_books": _over_triples(groups, f", catalog AS ({cat})"),
+        "merge_duplicate_books": _over_triples(duplicates.MERGE_DUPLICATE_BOOKS_SQL, f", catalog AS ({cat}), duplicate_groups AS ({groups})"),
+        "build_multilingual_catalog": _over_triples(multilingual.catalogs_sql(cat)),
+        "link_feed_authors": _over_triples(authors.LINK_FEED_AUTHORS_SQL, f", records AS ({feed.UPSERT_CATALOG_FEED_SQL})"),
+        "extract_book_subgraph": _over_triples(subgraph.BOOK_SUBGRAPH_SQL),
+        "catalog_diff_versions": _over_releases(releases.CATALOG_DIFF_SQL),
+        "make_release_patch": _over_releases(releases.STATEMENT_DIFF_SQL),
+        "refresh_search_index": _over_releases(
+            f"WITH records AS (FROM new_catalog), fields AS ({index.FIELDS_SQL}) SELECT * FROM ({index.POSTINGS_SQL})"),
+        "suggest_spellings": _over_index(spelling.SUGGEST_SPELLINGS_SQL),
         "match_phrase": _over_index(phrase_body),
         "search_books": _over_index(books_body),
         "count_search_hits": _over_index(count_body),

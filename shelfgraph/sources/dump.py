@@ -44,27 +44,69 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines
 
 
-def import_text_dump(spark: SparkSession, text_path: str, table_path: str) -> DataFrame:
-    """Write text files of statements (plain or compressed, a file, folder or glob) as a table of dump lines.
+def read_text_lines(spark: SparkSession, text_path: str) -> DataFrame:
+    """The lines of text files (plain or compressed, a file, folder or glob) with their places.
 
-    ``line_no`` counts the lines of all files from 1, files in the order of their paths.  Spark
-    reads a large file in blocks; each block's first number follows from the sizes of those before it.
+    Columns: file_name, file_mtime, line, position (in its file, from 1) and line_no (over all files, from 1, files in
+    the order of their paths).  A line ends at a line feed, a carriage return or both.  Files in folders named
+    ``file_name=...`` have that name.  Spark reads a large file in blocks; each block's first number
+    follows from the sizes of those before it.
     """
-    meta = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_name", "file_modification_time", "file_block_start")]
-    read = spark.read.text(text_path, lineSep="\n").select("value", *meta).withColumn("at", F.monotonically_increasing_id())
+    meta = {"file_path": "file_path", "file_mtime": "file_modification_time", "block": "file_block_start"}
+    read = spark.read.text(text_path)
+    name = F.col("file_name").cast("string") if "file_name" in read.columns else F.col("_metadata.file_name")
+    read = read.select(F.col("value").alias("line"), name.alias("file_name"), *[F.col(f"_metadata.{c}").alias(n) for n, c in meta.items()])
     staged = storage.run_dir(spark, "text-dump")
-    read.write.parquet(staged)
+    read.withColumn("at", F.monotonically_increasing_id()).write.parquet(staged)
     lines = spark.read.parquet(staged)
-    block = ["file_path", "file_block_start"]
-    sizes = lines.groupBy(*block).agg(F.count("*").alias("n"), F.min("at").alias("first_at"))
     # One row per block of a file, not per line.
-    before = F.sum("n").over(Window.orderBy(*block)) - F.col("n")
-    numbered = lines.join(sizes.select(*block, "first_at", before.alias("before")), block)
-    numbered.select((F.col("before") + F.col("at") - F.col("first_at") + 1).alias("line_no"), "file_name",
-                    F.col("file_modification_time").alias("file_mtime"), F.col("value").alias("line")).write.parquet(table_path)
+    sizes = lines.groupBy("file_path", "block").agg(F.count("*").alias("n"), F.min("at").alias("first_at"))
+    before_all = F.sum("n").over(Window.orderBy("file_path", "block")) - F.col("n")
+    before = F.sum("n").over(Window.partitionBy("file_path").orderBy("block")) - F.col("n")
+    numbered = lines.join(sizes.select("file_path", "block", "first_at", before.alias("before"), before_all.alias("before_all")), ["file_path", "block"])
+    in_block = F.col("at") - F.col("first_at") + 1
+    return numbered.select("file_name", "file_mtime", "line", (F.col("before") + in_block).alias("position"),
+                           (F.col("before_all") + in_block).alias("line_no"))
+
+
+def import_text_dump(spark: SparkSession, text_path: str, table_path: str) -> DataFrame:
+    """Write text files of statements as a table of dump lines (see :func:`read_text_lines`)."""
+    read_text_lines(spark, text_path).select("line_no", "file_name", "file_mtime", "line").write.parquet(table_path)
     return read_dump_lines(spark, table_path)
 
 
+def write_text_dump(lines: DataFrame, path: str) -> None:
+    """Write dump lines as text files whose names follow the order of ``line_no``; replaces an earlier run's."""
+    ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
+    ordered.select("line").write.mode("overwrite").text(path)
+
+
+def statement_line(bases: list[str]) -> Column:
+    """A triple as a line of a dump, from which parsing gives the same triple back.
+
+    A compacted IRI no longer tells which of ``bases`` it had; it is written with the first that no other one extends.
+    """
+    namespace = next((b for b in bases if not any(o != b and o.startswith(b) for o in bases)), "")
+    whole = r"^[A-Za-z][A-Za-z0-9+.-]*://"
+
+    def iri(name: Column) -> Column:
+        based = F.lit(False)
+        for base in bases:
+            based = based | name.startswith(base)
+        return F.concat(F.lit("<"), F.when(name.rlike(whole) & ~based, "").otherwise(namespace), name, F.lit(">"))
+
+    def node(name: Column) -> Column:
+        return F.when(name.startswith("_:"), name).otherwise(iri(name))
+
+    text = F.col("object")
+    for plain, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    mark = F.when(F.col("lang").isNotNull(), F.concat(F.lit("@"), "lang")).when(
+        F.col("datatype").isNotNull(), F.concat(F.lit("^^"), iri(F.col("datatype")))).otherwise("")
+    literal = F.concat(F.lit('"'), text, F.lit('"'), mark)
+    return F.concat_ws("\t", node(F.col("subject")), iri(F.col("predicate")), F.when(F.col("is_literal"), literal).otherwise(node(F.col("object"))), F.lit("."))
+
+
 def read_prefix_bases(spark: SparkSession, path: str) -> list[str]:
     """The IRI bases of a namespace table, checked to be a small fixed-size table."""
     rows = spark.read.schema(schemas.IRI_PREFIXES).parquet(path).select("iri").limit(MAX_PREFIXES + 1).collect()

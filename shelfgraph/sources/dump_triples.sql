@@ -1,5 +1,5 @@
 -- Triples of a dump, for DuckDB over the views dump_lines and iri_prefixes.
--- Decodes the escapes \" \\ \n \t \r of literal text.
+-- Decodes the escapes \" \\ \n \t \r of literal text, and \uXXXX where a text has one and is a JSON string.
 WITH bases AS (
     SELECT list(iri ORDER BY length(iri) DESC) AS b FROM iri_prefixes
 ), parsed AS (
@@ -30,7 +30,9 @@ WITH bases AS (
 SELECT line_no,
        CASE WHEN starts_with(s, '_:') OR sb IS NULL THEN s ELSE s[length(sb) + 1:] END AS subject,
        CASE WHEN pb IS NULL THEN p ELSE p[length(pb) + 1:] END AS predicate,
-       CASE WHEN is_literal THEN
+       CASE WHEN is_literal AND contains(lit, '\u') AND json_valid('["' || lit || '"]')
+                THEN json_extract_string('["' || lit || '"]', '$[0]')
+            WHEN is_literal THEN
            replace(replace(replace(replace(replace(replace(lit,
                '\\', chr(57344)), '\"', '"'), '\n', chr(10)), '\t', chr(9)), '\r', chr(13)), chr(57344), '\')
             WHEN starts_with(o, '_:') OR ob IS NULL THEN o

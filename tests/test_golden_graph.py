@@ -163,12 +163,13 @@ def test_catalog_in_another_language(spark, triples):
     assert all(a.startswith("m.") for a in book.authors)  # no German name is known
 
 
-def test_text_dump_gives_the_same_triples(spark, folder, triples, tmp_path):
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_text_dump_gives_the_same_triples(spark, folder, triples, tmp_path, end):
     lines = spark.read.parquet(f"{folder}/dump_lines.parquet").orderBy("line_no").collect()
     half = len(lines) // 2
     for name, part, opener in (("a.nt", lines[:half], open), ("b.nt.gz", lines[half:], gzip.open)):
         with opener(tmp_path / name, "wt", encoding="utf-8", newline="") as out:
-            out.writelines(r.line + "\n" for r in part)
+            out.writelines(r.line + end for r in part)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300b")
     try:
@@ -179,3 +180,17 @@ def test_text_dump_gives_the_same_triples(spark, folder, triples, tmp_path):
     assert got == [(i + 1, "a.nt" if i < half else "b.nt.gz", r.line) for i, r in enumerate(lines)]
     parsed = dump.read_triples(spark, str(tmp_path / "table"), f"{folder}/iri_prefixes.parquet")
     assert sorted(map(str, parsed.drop("line_no").collect())) == sorted(map(str, triples.drop("line_no").collect()))
+    loaded, rejected = jobs.load_text_dump(spark, str(tmp_path / "*.nt*"), f"{folder}/iri_prefixes.parquet", str(tmp_path / "loaded"))
+    assert sorted(map(str, loaded.drop("file_name", "position").collect())) == sorted(map(str, triples.drop("line_no").collect()))
+    assert [tuple(r) for r in rejected.collect()] == [("b.nt.gz", len(lines) - half, "broken\tline")]
+
+
+def test_lines_about_books_give_the_same_catalog(spark, folder, catalog, scratch):
+    prefixes = f"{folder}/iri_prefixes.parquet"
+    lines = jobs.extract_book_subgraph(spark, f"{folder}/dump_lines.parquet", prefixes, f"{scratch}/once")
+    dump.import_text_dump(spark, f"{scratch}/once/text", f"{scratch}/table")
+    smaller = dump.read_triples(spark, f"{scratch}/table", prefixes)
+    assert {r.id: r for r in build_catalog(smaller).collect()} == catalog
+    assert smaller.where("subject in ('m.a5', 'm.a6')").isEmpty()
+    again = jobs.extract_book_subgraph(spark, f"{scratch}/table", prefixes, f"{scratch}/twice")
+    assert [r.line for r in again.orderBy("line_no").collect()] == [r.line for r in lines.orderBy("line_no").collect()]

@@ -63,7 +63,7 @@ def test_term_buckets_prune_and_keep_results(spark, folder, scratch, monkeypatch
 
     monkeypatch.setattr(index_store, "RECORDS_PER_BUCKET", 10)
     bucketed = jobs.build_search_index(spark, f"{folder}/catalog_feed.parquet", f"{scratch}/bucketed")
-    assert bucketed.term_buckets() > 1
+    assert max(bucketed.part_buckets().values()) > 1
     plain = reports.feed_index(spark, folder)
     for hits in (lambda i: search.match_any(i, vocab.DESCRIPTION, "traixsiend staidreas"),
                  lambda i: search.match_phrase(i, vocab.NAME, "veamdut lyrvo"),
