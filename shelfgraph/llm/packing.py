@@ -162,12 +162,18 @@ def fill_sequences(counts: dict[int, int], capacity: int, depth: int) -> Plan:
     for length in range(capacity, 0, -1):
         while left[length] > 0:
             room = min((r for r, groups in open_groups.items() if r >= length and groups), default=None)
-            lengths, n = open_groups[room].pop() if room else ((), int(left[length]))
+            if room is None:
+                each = min(capacity // length, int(left[length]))
+                times = int(left[length]) // each
+                left[length] -= each * times
+                open_groups[capacity - each * length].append([(length,) * each, times])
+                continue
+            lengths, n = open_groups[room].pop()
             times = min(n, int(left[length]))
             if n > times:
                 open_groups[room].append([lengths, n - times])
             left[length] -= times
-            open_groups[(room or capacity) - length].append([(*lengths, length), times])
+            open_groups[room - length].append([(*lengths, length), times])
     return [p for p in plan if p[1]] + [(tuple(lengths), n) for groups in open_groups.values() for lengths, n in groups]
 
 
