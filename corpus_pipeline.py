@@ -2,7 +2,9 @@
 
 Each stage is a function of (spark, docs, folder) and works on all that the stage before it
 kept.  ``run`` writes every stage's result and reads it back, so a lost executor never
-costs more than the stage at work.
+costs more than the stage at work.  Decisions belong to rows, not to ids: rows without an id
+are judged like all others, and of rows that are there twice one stays.  An empty table gives an empty
+result, and columns beside ``doc_id``, ``text`` and ``n_chars`` are passed on whatever their names.
 """
 
 from __future__ import annotations
@@ -12,33 +14,47 @@ from pyspark.sql import functions as F
 
 from shelfgraph.llm import decontamination, jobs, line_dedup, near_dedup, packing, quality_rules
 from shelfgraph.llm.staging import stage
+from shelfgraph.llm.text import words
 
+#: Benchmark items of fewer words are everyday phrases; documents that hold one stay.
+LEAST_BENCHMARK_WORDS = 8
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", how).select(*docs.columns)
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, a stored table, with a number for each row, and that column's name."""
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return docs.withColumn(key, F.monotonically_increasing_id()), key
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; those without text don't."""
+    rows, key = _keyed(docs)
     # Stored first: a filter on the verdict would otherwise measure each text again per rule.
-    verdicts = stage(quality_rules.quality_verdicts(docs).select("doc_id", "kept"), "verdicts")
-    return _only(docs, verdicts.where("kept"))
+    verdicts = stage(quality_rules.quality_verdicts(rows, id_col=key).select(key, "kept"), "verdicts")
+    return rows.join(verdicts.where("kept"), key, "left_semi").select(*docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that stand elsewhere already; those left empty go."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    rows, key = _keyed(docs)
+    left = line_dedup.drop_repeated_lines(rows, id_col=key).select(*docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    rows, key = _keyed(docs)
+    return rows.join(near_dedup.near_duplicates(rows, id_col=key).where("kept"), key, "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that repeat no passage of the benchmark."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _only(docs, decontamination.benchmark_passages(docs, benchmark), "left_anti")
+    """Documents that repeat no passage of the benchmark, short items aside."""
+    rows, key = _keyed(docs)
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.size(words(F.col("text"))) >= LEAST_BENCHMARK_WORDS)
+    leaks = decontamination.benchmark_passages(rows, benchmark, id_col=key)
+    return rows.join(leaks.select(key).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

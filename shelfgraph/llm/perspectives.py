@@ -18,7 +18,8 @@ def participant_views(turns: DataFrame, id_col: str = "conv_id", turn_col: str =
     which is null where the whole turn is masked.  Only the participant's own turns are learnt.
 
     Turns of the ``system`` speaker are instructions, not a participant's; a dialogue of these
-    alone gives no rows.  Turns without a speaker belong to one called "unnamed", a null text is
+    alone gives no rows.  Headers can't be forged: in texts the opening ``<|`` is rendered as ``< |``, in
+    names angle brackets, bars and line breaks as spaces.  Turns without a speaker belong to one called "unnamed", a null text is
     empty, and repeated turns stay.  Rows are not gathered by dialogue, so its length has no
     limit; readers sort by the turn number.
     """
@@ -29,7 +30,8 @@ def participant_views(turns: DataFrame, id_col: str = "conv_id", turn_col: str =
     own = F.col("speaker") == F.col("perspective")
     role = F.when(own, "assistant").when(F.col("speaker") == system, "system").otherwise("user")
     views = views.withColumn("role_", role).withColumn("name", F.when(F.col("role_") == "user", F.col("speaker")))
-    header = F.concat(F.lit("<|"), F.col("role_"), F.coalesce(F.concat(F.lit(" name="), "name"), F.lit("")), F.lit("|>\n"))
+    shown_name = F.regexp_replace("name", r"[<>|\r\n]+", " ")
+    header = F.concat(F.lit("<|"), F.col("role_"), F.coalesce(F.concat(F.lit(" name="), shown_name), F.lit("")), F.lit("|>\n"))
     return views.select(id_col, "perspective", turn_col, F.col("role_").alias("role"), "name",
-                        F.concat(header, "content", F.lit("\n")).alias("rendered"),
+                        F.concat(header, F.replace("content", F.lit("<|"), F.lit("< |")), F.lit("\n")).alias("rendered"),
                         F.when(own, F.length(header)).alias("trained_from"))
