@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfgraph import schemas, storage, vocab
 from shelfgraph.operators import feed as feed_ops
@@ -23,6 +22,7 @@ from shelfgraph.operators.requests import answer_search_requests
 from shelfgraph.sources import catalog_io, dump, entity_store
 from shelfgraph.sources.feed import read_catalog_feed
 from shelfgraph.sources.index_store import Index, part_name
+from shelfgraph.sources.part_table import PartTable
 
 
 def stage_dump(spark: SparkSession, dump_path: str, prefixes_path: str, out_dir: str,
@@ -273,60 +273,20 @@ def append_to_index(spark: SparkSession, feed_path: str, index_path: str) -> Ind
     return index
 
 
-UPSERT_BUCKETS = 64
-
-
-def _bucket():
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(UPSERT_BUCKETS))
-
-
-def merge_batch(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
-    """Merge one batch into the current table, rewriting only the buckets it touches.
-
-    The table is partitioned by a hash bucket of the id.  The touched buckets are
-    read, merged with the batch (later version wins), checkpointed, and written
-    back with dynamic partition overwrite; other buckets are left as they are.
-    Merging is idempotent, so a batch merged twice changes nothing.
-    """
-    storage.work_root(spark)
-    batch = rows.withColumn("bucket", _bucket())
-    touched = batch.select("bucket").distinct()
-    schema = StructType([*schemas.CATALOG_FEED.fields, StructField("bucket", LongType())])
-    if storage.list_dirs(spark, table_path):
-        current = spark.read.schema(schema).parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi")
-    else:
-        current = spark.createDataFrame([], schema)
-    merged = feed_ops.merge_latest(current.drop("bucket"), batch.drop("bucket")).withColumn("bucket", _bucket())
-    (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+def current_feed(spark: SparkSession, table_path: str) -> PartTable:
+    """The table of the latest version of each delivered record."""
+    return PartTable(spark, table_path, schemas.CATALOG_FEED, order=("delivered_at", "batch_no"))
 
 
 def upsert_feed(spark: SparkSession, feed_path: str, table_path: str) -> DataFrame:
-    """Merge feed batches in arrival order into a current table (one row per id).
-
-    Merged batches are recorded under ``_merged``; a batch already recorded is skipped.
-    """
+    """Merge feed batches in arrival order into a current table (one row per id); merged batches are skipped."""
     feed = read_catalog_feed(spark, feed_path)
-    log = f"{table_path}/_merged"
-    done = storage.list_files(spark, log)
-    applied = {storage.read_text(spark, f"{log}/{m}") for m in done}
-    n = len(done)
+    table = current_feed(spark, table_path)
+    applied = table.applied()
     for b in feed_batches(feed):
-        key = batch_key(b)
-        if key in applied:
-            continue
-        merge_batch(spark, batch_rows(feed, b), f"{table_path}/current")
-        storage.write_text(spark, f"{log}/{n:06d}", key)
-        applied.add(key)
-        n += 1
-    return read_current_feed(spark, table_path)
-
-
-def read_current_feed(spark: SparkSession, table_path: str) -> DataFrame:
-    if not storage.list_dirs(spark, f"{table_path}/current"):
-        return spark.createDataFrame([], schemas.CATALOG_FEED)
-    schema = StructType([*schemas.CATALOG_FEED.fields, StructField("bucket", LongType())])
-    return spark.read.schema(schema).parquet(f"{table_path}/current").drop("bucket")
+        if batch_key(b) not in applied:
+            table.merge(batch_rows(feed, b), batch_key(b))
+    return table.read()
 
 
 def export_catalog_json(catalog: DataFrame, out_dir: str) -> str:

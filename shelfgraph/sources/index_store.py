@@ -64,7 +64,6 @@ TABLES = {
 #: Tables that every part has.
 PART_TABLES = ("fields", "postings", "doc_lengths", "indexed", "term_stats", "field_stats")
 
-WHOLE = ".whole"
 MAX_BUCKETS = vocab.TERM_BUCKETS * 16
 RECORDS_PER_BUCKET = 100_000
 RECORDS_PER_TASK = 2_000
@@ -90,14 +89,11 @@ class Index:
     path: str
 
     def _markers(self) -> list[str]:
-        """Commit markers since the latest whole build, which replaces everything before it."""
-        markers = sorted(storage.list_files(self.spark, f"{self.path}/_parts"))
-        whole = [i for i, m in enumerate(markers) if m.endswith(WHOLE)]
-        return markers[whole[-1]:] if whole else markers
+        return storage.current_markers(self.spark, f"{self.path}/_parts")
 
     def part_buckets(self) -> dict[str, int]:
         """The committed parts, in order, and how many buckets each has."""
-        names = [m.removesuffix(WHOLE).split(".b") for m in self._markers()]
+        names = [m.removesuffix(storage.WHOLE).split(".b") for m in self._markers()]
         return {name: int(buckets) for name, buckets in names}
 
     def committed_parts(self) -> list[str]:
@@ -263,4 +259,4 @@ class Index:
 
     def commit(self, n: int, note: str = "", whole: bool = False, buckets: int = 1) -> None:
         """Make part ``n`` visible; with ``whole`` it takes the place of all parts before it."""
-        storage.write_text(self.spark, f"{self.path}/_parts/{part_name(n)}.b{buckets}{WHOLE if whole else ''}", note)
+        storage.write_text(self.spark, f"{self.path}/_parts/{part_name(n)}.b{buckets}{storage.WHOLE if whole else ''}", note)

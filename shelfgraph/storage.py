@@ -76,6 +76,17 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if not n.startswith((".", "_")))
 
 
+#: Ends the name of a commit marker whose part takes the place of all parts before it.
+WHOLE = ".whole"
+
+
+def current_markers(spark: SparkSession, path: str) -> list[str]:
+    """Names of the commit markers in ``path``, in order, from the last one that ends in ``WHOLE`` on."""
+    markers = list_files(spark, path)
+    whole = [i for i, m in enumerate(markers) if m.endswith(WHOLE)]
+    return markers[whole[-1]:] if whole else markers
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (overwriting), through the cluster file system."""
     fs, hpath = _fs_and_path(spark, path)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from shelfgraph import schemas
+from shelfgraph import schemas, storage
 from shelfgraph.operators import feed as feed_ops
 from shelfgraph.plans import jobs
+from shelfgraph.sources import part_table
 from shelfgraph.sources.index_store import Index
 from tests.compare import diff
 
@@ -52,9 +53,38 @@ def test_upsert_batches_equal_latest_versions(spark, scratch, data_dir):
     rerun = jobs.upsert_feed(spark, feed_path, f"{scratch}/current").collect()
     assert not diff(rerun, current)
     first = jobs.feed_batches(feed)[0]
-    rows = jobs.batch_rows(feed, first)
-    jobs.merge_batch(spark, rows, f"{scratch}/current/current")
-    assert not diff(jobs.read_current_feed(spark, f"{scratch}/current").collect(), current)
+    table = jobs.current_feed(spark, f"{scratch}/current")
+    assert not table.merge(jobs.batch_rows(feed, first), jobs.batch_key(first))
+    table.merge(jobs.batch_rows(feed, first), "the same batch under another key")
+    assert not diff(table.read().collect(), current)
+
+
+def test_a_stopped_merge_loses_nothing(spark, scratch, data_dir, monkeypatch):
+    """A job that ends between writing a part and committing it is run again."""
+    monkeypatch.setattr(part_table, "MERGE_PARTS", 3)
+    feed_path = f"{data_dir}/sf0.001/catalog_feed.parquet"
+    feed = spark.read.schema(schemas.CATALOG_FEED).parquet(feed_path)
+    batches = jobs.feed_batches(feed)
+    table = jobs.current_feed(spark, f"{scratch}/current")
+    commit, stops = storage.write_text, iter([False, True] * len(batches))
+
+    def stopped(*args):
+        if next(stops):
+            raise ConnectionError("stopped before the commit")
+        commit(*args)
+
+    monkeypatch.setattr(storage, "write_text", stopped)
+    done = None
+    for b in batches:
+        rows = jobs.batch_rows(feed, b)
+        try:
+            table.merge(rows, jobs.batch_key(b))
+        except ConnectionError:
+            assert not diff(table.read().collect(), feed_ops.latest_versions(done).collect())
+            table.merge(rows, jobs.batch_key(b))
+        done = rows if done is None else done.unionByName(rows)
+    assert not diff(table.read().collect(), feed_ops.latest_versions(feed).collect())
+    assert table.applied() == {jobs.batch_key(b) for b in batches}
 
 
 def test_compacted_index_equals_appended_one(spark, scratch, data_dir):

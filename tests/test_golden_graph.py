@@ -1,6 +1,8 @@
 """Catalog, search and lookups on the invented golden graph."""
 
 import gzip
+import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from shelfgraph.operators import lookup, search
 from shelfgraph.operators.catalog import build_catalog
 from shelfgraph.operators.entities import entities_by_type
 from shelfgraph.plans import jobs
-from shelfgraph.sources import dump
+from shelfgraph.sources import dump, entity_store
 from tests import golden
 
 
@@ -147,7 +149,8 @@ def test_regex_matches_equal_brute_force(spark, data_dir):
     names = book_summaries(store)
     patterns = ["Lyrvo", "^The Kiendsurk", "Kiendsurk$", "Drand|Glyrkkamhal", "Ly.vo", "^(The|A) ", "of",
                 "Ünï", "varktu", "Lyrvo|x", "Kiend.*Lyrvo", "^The Ly?rvo", "Lyrvos?", "Veam?dut", "Lyrv+o.Kie",
-                "Ly??rvo Kiend", "The.Kiendsurk$", "L[yi]rvo", "Lyr\\wo"]
+                "Ly??rvo Kiend", "The.Kiendsurk$", "L[yi]rvo", "Lyr\\wo", "(Lyrvo|Drand) (Kiendsurk|of)", "(?i)lyrvo", "Ly(r|x)+vo",
+                "(The )?Lyrvo$", "\\bKiend[a-z]+k\\b", "^[^T].*vo"]
     pats = spark.createDataFrame([(p,) for p in patterns], "pattern string")
     got = sorted((r.pattern, r.id) for r in lookup.regex_matches(names, pats).collect())
     rows = [(r.id, r.name) for r in names.collect() if r.name is not None]
@@ -194,3 +197,39 @@ def test_lines_about_books_give_the_same_catalog(spark, folder, catalog, scratch
     assert smaller.where("subject in ('m.a5', 'm.a6')").isEmpty()
     again = jobs.extract_book_subgraph(spark, f"{scratch}/table", prefixes, f"{scratch}/twice")
     assert [r.line for r in again.orderBy("line_no").collect()] == [r.line for r in lines.orderBy("line_no").collect()]
+
+
+def test_entity_store_holds_all_attributes(store):
+    by_type = {(r.entity_type, r.id): r.attrs for r in store.collect()}
+    book = by_type["book.book", "m.b1"]
+    assert book == by_type["book.written_work", "m.b1"]
+    assert [tuple(v) for v in book[vocab.NAME]] == [("Constitution of the United States of America", "en"), ("Verfassung", "de")]
+    assert [tuple(v) for v in book[vocab.TYPE]] == [("book.book", None), ("book.written_work", None)]
+    assert [v.value for v in by_type["book.author", "m.a1"][vocab.WORKS_WRITTEN]] == ["m.b1", "m.b2", "m.b3"]
+
+
+def test_one_type_is_read_back_from_a_few_files(spark, store, scratch):
+    entity_store.write_entity_store(store.repartition(8), f"{scratch}/store")
+    authors = entity_store.read_entity_store(spark, f"{scratch}/store", "book.author")
+    assert {r.entity_type for r in authors.collect()} == {"book.author"}
+    assert _ids(authors) == [f"m.a{i}" for i in range(1, 7)]
+    assert len(list(Path(scratch).glob("store/*/*.parquet"))) == 4
+
+
+def test_results_as_documents(index):
+    results = search.search_results_json(search.search_books(index, vocab.AUTHOR, "United States Congress", phrase=True)).collect()
+    assert [r["rank"] for r in results] == [1, 2, 3]
+    documents = {r.id: json.loads(r.json) for r in results}
+    assert documents["m.b1"] == {
+        "id": ["m.b1"], vocab.NAME: ["Constitution of the United States of America"], vocab.DESCRIPTION: ['Write to a@b.org, "today".'],
+        vocab.AUTHOR: ["United States Congress"], vocab.FIRST_PUBLISHED: ["1787"], vocab.EDITIONS: ["2014-03-25", "9780000000002", "9780000000019"]}
+
+
+def test_fields_are_weighted_and_added_up(index):
+    def scores(hits):
+        return {r.id: r.score for r in hits.collect()}
+
+    names, authors = scores(search.match_any(index, vocab.NAME, "treaties dune")), scores(search.match_any(index, vocab.AUTHOR, "congress"))
+    both = scores(search.match_fields(index, {vocab.NAME: "treaties dune", vocab.AUTHOR: "congress"}, {vocab.NAME: 3.0}))
+    assert set(both) == {"m.b1", "m.b2", "m.b3", "m.b4"}
+    assert both == pytest.approx({i: 3 * names.get(i, 0) + authors.get(i, 0) for i in both})
