@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph import storage, vocab
 from shelfgraph.operators import audit, authors, duplicates, entities, feed as feed_ops, index as index_ops, lookup
-from shelfgraph.operators import releases, requests, search, spelling, triples as triple_ops
+from shelfgraph.operators import releases, requests, search, search_log, spelling, triples as triple_ops
 from shelfgraph.operators import catalog as catalog_ops
 from shelfgraph.operators.catalog import build_catalog, genre_book_counts as genre_counts
 from shelfgraph.plans import jobs
@@ -74,10 +74,10 @@ def feed_index(spark: SparkSession, folder: str) -> Index:
     return jobs.build_search_index(spark, f, storage.job_dir(spark, "index", f))
 
 
-def dump_index(spark: SparkSession, folder: str) -> Index:
-    d, p = _dump_paths(folder)
-    out = storage.job_dir(spark, "dump-index", d, p)
-    return jobs.index_records(spark, catalog_of(spark, folder), f"{out}/index")
+def dump_index(spark: SparkSession, folder: str, release: str = "dump_lines") -> Index:
+    """The search index of a release of the folder's dump (built once per session)."""
+    out = storage.job_dir(spark, "dump-index", *_dump_paths(folder, release))
+    return jobs.index_records(spark, catalog_of(spark, folder, release), f"{out}/index")
 
 
 # ---------------------------------------------------------------- dump reports
@@ -221,6 +221,11 @@ def link_feed_authors(spark: SparkSession, folder: str) -> DataFrame:
     return authors.link_feed_authors(records, triples_of(spark, folder))
 
 
+def build_author_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's names, books, co-authors, genres and active years."""
+    return authors.build_author_profiles(triples_of(spark, folder))
+
+
 def extract_book_subgraph(spark: SparkSession, folder: str) -> DataFrame:
     """Write the part of the dump that is about books as a dump of its own, and return its lines."""
     d, p = _dump_paths(folder)
@@ -249,6 +254,11 @@ def make_release_patch(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.make_release_patch(triples_of(spark, folder), triples_of(spark, folder, NEXT_RELEASE), p, out)
 
 
+def compare_release_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged searches that the next release answers with other books."""
+    return search_log.compare_releases(dump_index(spark, folder), dump_index(spark, folder, NEXT_RELEASE), _search_log(spark, folder))
+
+
 # ---------------------------------------------------------------- entity store and lookups
 
 def build_entity_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,5 +483,20 @@ def suggest_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return spelling.suggest_spellings(_search_log(spark, folder), index.term_stats(), index.field_stats())
 
 
+def complete_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The table behind search-as-you-type."""
+    return search_log.complete_queries(feed_index(spark, folder), _search_log(spark, folder))
+
+
+def notify_late_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches without a match when they were made, and the books that match them since."""
+    return search_log.notify_late_matches(feed_index(spark, folder), _search_log(spark, folder))
+
+
+def facet_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The authors and genres of the books that each logged search finds."""
+    return search_log.facet_search_requests(feed_index(spark, folder), _search_log(spark, folder))
+
+
 def popular_queries(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return requests.popular_queries(_search_log(spark, folder), k)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 from shelfgraph.operators import (audit, authors, catalog, duplicates, entities, feed, index, lookup, multilingual, releases,
-                                  requests, search, spelling, subgraph, triples)
+                                  requests, search, search_log, spelling, subgraph, triples)
 
 
 def _sql_file(name: str) -> str:
@@ -38,13 +38,17 @@ def _over_releases(body: str) -> str:
             f"SELECT * FROM ({body}) AS q")
 
 
-def _over_index(body: str) -> str:
-    return (f"WITH records AS ({index.INDEXED_RECORDS_SQL}), fields AS ({index.FIELDS_SQL}), "
+def _over_index(body: str, records: str = index.INDEXED_RECORDS_SQL) -> str:
+    return (f"WITH records AS ({records}), fields AS ({index.FIELDS_SQL}), "
             f"postings AS ({index.POSTINGS_SQL}), doc_lengths AS ({index.DOC_LENGTHS_SQL}), "
             f"term_stats AS ({index.TERM_STATS_SQL}), field_stats AS ({index.FIELD_STATS_SQL}) "
             f"SELECT * FROM ({body}) AS q")
 
 
+def _over_matches(body: str) -> str:
+    return _over_index(f"WITH matches AS ({search_log.MATCHES_SQL}) SELECT * FROM ({body})")
+
+
 def _quoted(words: list[str]) -> str:
     return ", ".join("'" + w.replace("'", "''") + "'" for w in words)
 
@@ -93,6 +97,13 @@ def all_queries() -> dict[str, str]:
         "make_release_patch": _over_releases(releases.STATEMENT_DIFF_SQL),
         "refresh_search_index": _over_releases(
             f"WITH records AS (FROM new_catalog), fields AS ({index.FIELDS_SQL}) SELECT * FROM ({index.POSTINGS_SQL})"),
+        "build_author_profiles": _over_triples(authors.AUTHOR_PROFILES_SQL),
+        "complete_queries": _over_index(f"WITH counts AS ({requests.SEARCH_REQUEST_HIT_COUNTS_SQL}) SELECT * FROM ({search_log.COMPLETE_QUERIES_SQL})"),
+        "notify_late_matches": _over_matches(search_log.NOTIFY_LATE_MATCHES_SQL),
+        "facet_search_requests": _over_matches(search_log.FACET_SEARCH_REQUESTS_SQL),
+        "compare_release_searches": _over_releases(
+            f"WITH old_matches AS ({_over_index(search_log.MATCHES_SQL, 'FROM old_catalog')}), "
+            f"new_matches AS ({_over_index(search_log.MATCHES_SQL, 'FROM new_catalog')}) SELECT * FROM ({search_log.COMPARE_RELEASES_SQL})"),
         "suggest_spellings": _over_index(spelling.SUGGEST_SPELLINGS_SQL),
         "match_phrase": _over_index(phrase_body),
         "search_books": _over_index(books_body),
