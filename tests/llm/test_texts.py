@@ -75,6 +75,26 @@ def test_plan_fills_exact_complements():
     assert sum(t for _, t in plan) <= 1.01 * least
 
 
+def test_toxic_pair_of_ordinary_words(spark):
+    """Two harmless words (made up for the test) that are an insult only together."""
+    rng = random.Random(12)
+    other = [f"w{i}" for i in range(60)]
+
+    def text(toxic):
+        words = [rng.choice(other) for _ in range(40)]
+        for _ in range(3):
+            words[rng.randrange(40)] = "soft"
+            words[rng.randrange(40)] = "potato"
+        at = rng.randrange(38)
+        words[at : at + 2] = ["soft", "potato"] if toxic else ["potato", "soft"]
+        return " ".join(words).replace("soft potato", "soft potato" if toxic else "soft w1 potato")
+
+    docs = spark.createDataFrame([(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(1200)], "doc_id long, text string, label int")
+    scores = toxicity.toxicity_scores(docs, docs.where("doc_id < 1000").select("doc_id", "label")).where("doc_id >= 1000").collect()
+    right = sum((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in scores)
+    assert right / len(scores) > 0.9
+
+
 def test_toxicity_on_held_out_texts(make_docs):
     rng = random.Random(6)
     plain = [f"w{i}" for i in range(400)]
