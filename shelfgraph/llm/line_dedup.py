@@ -12,25 +12,30 @@ from shelfgraph.llm.staging import membership, stage
 from shelfgraph.llm.text import let
 
 SIMILARITY = 80  # per cent
-BANDS, BAND_ROWS = 12, 3
-#: Characters in a shingle; one begins at every character of a line.
+#: Characters in the shingles that similarity is measured with; one begins at every character of a line.
 SHINGLE = 5
+#: Signatures take longer shingles: unrelated lines of one language share many short ones.
+SIGNATURE_SHINGLE = 12
+#: Permutations, and as many bands of two neighbouring minima.
+BANDS = 16
 BLANKS = " \t\x0b\f\r"
 
-_MASKS = [random.Random(17 + i).getrandbits(64) - 2**63 for i in range(BANDS * BAND_ROWS)]
+_MASKS = [random.Random(17 + i).getrandbits(64) - 2**63 for i in range(BANDS)]
 
 
-def _coded(line: Column) -> Column:
-    """Four bytes per character, so that a shingle is cut out without counting from the start of the line."""
-    return F.encode(line, "UTF-32")
+def _windows(line: Column) -> tuple[Column, Column]:
+    """The line with four bytes per character, so that a shingle is cut out without counting from its start, and the starts."""
+    code = F.encode(line, "UTF-32")
+    return code, F.sequence(F.lit(0), F.greatest(F.shiftright(F.octet_length(code), 2) - SIGNATURE_SHINGLE, F.lit(0)))
 
 
-def _starts(code: Column) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.shiftright(F.octet_length(code), 2) - SHINGLE, F.lit(0)))
+def shingles(line: Column) -> Column:
+    """Hashes of the distinct shingles of a line; one shorter than a shingle is one itself.
 
-
-def _shingle(code: Column, start: Column) -> Column:
-    return F.xxhash64(F.substring(code, start * 4 + 1, 4 * SHINGLE))
+    Four bytes each: of 10,000 pairs of lines, about one is measured off by a shingle.
+    """
+    every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.when(F.length(line) < SHINGLE, F.array(F.hash(line))).otherwise(F.array_distinct(F.transform(every, lambda s: F.hash(s))))
 
 
 def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -41,30 +46,30 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     compared without white space at their ends.  Blank lines and null texts give no rows.
     Rows that repeat an id repeat its lines, and share their verdict.
 
-    Equal lines are one node.  The minimum of the shingle hashes under each of 36 permutations
-    proposes candidates in bands; links are confirmed on the full shingle sets.  At 80 %
-    overlap the chance that no band proposes a pair is about 2 in 10,000.
+    Equal lines are one node, known by two hashes.  The minima of the shingle hashes under 16 permutations
+    propose candidates in bands of two; links are confirmed on the full shingle sets.  No text is
+    shuffled but that of candidates.  Where two lines overlap by just 80 %, the chance that no band proposes
+    them is about 1 to 2 in 100; at 90 % it is below 1 in 1,000.
     """
     lines = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
              .withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line <> ''")
-             .withColumn("same", F.unhex(F.md5("line"))))
-    places = stage(lines.select("id", "line_no", "same"), "places")
+             .withColumn("h1", F.xxhash64("line")).withColumn("h2", F.xxhash64(F.lit(1), "line")))
+    same = F.struct("h1", "h2")
+    places = stage(lines.select("id", "line_no", same.alias("same")), "places")
 
-    # Each distinct line moves once, as text; its shingles are then made and reduced where it lies.
-    codes = lines.groupBy("same").agg(F.first("line").alias("line")).select("same", _coded(F.col("line")).alias("code"))
-    hashes = codes.select("same", "code", F.explode(_starts(F.col("code"))).alias("at")).select("same", _shingle(F.col("code"), F.col("at")).alias("h"))
+    code, starts = _windows(F.col("line"))
+    windows = lines.select("h1", "h2", code.alias("code"), starts.alias("starts")).select("h1", "h2", "code", F.explode("starts").alias("at"))
+    hashes = windows.select("h1", "h2", F.xxhash64(F.substring("code", F.col("at") * 4 + 1, F.lit(4 * SIGNATURE_SHINGLE))).alias("h"))
     # A permutation of random hashes is the exclusive or with a constant.
-    signed = hashes.groupBy("same").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)])
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + i}" for i in range(BAND_ROWS)]) for b in range(BANDS)]
-    signed = stage(signed.select("same", F.array(*bands).alias("bands")), "signatures")
+    signed = hashes.groupBy("h1", "h2").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)])
+    bands = [F.xxhash64(F.lit(b), f"m{b}", f"m{(b + 1) % BANDS}") for b in range(BANDS)]
+    signed = stage(signed.select(same.alias("same"), F.array(*bands).alias("bands")), "signatures")
     members = signed.select(F.explode("bands").alias("bucket"), F.col("same").alias("id"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stage(members.join(shared, "bucket", "left_semi"), "members")
+    shared = stage(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared")
+    members = stage(members.where(membership(shared)(F.col("bucket"))).join(shared, "bucket", "left_semi"), "members")
     listed = membership(members.select(F.xxhash64("id").alias("h")))
-    texts = lines.where(listed(F.xxhash64("same"))).groupBy(F.col("same").alias("id")).agg(F.first("line").alias("line"))
-    items = let(_coded(F.col("line")), lambda code: F.array_distinct(F.transform(_starts(code), lambda at: _shingle(code, at))))
-    sets = texts.select("id", items.alias("items"))
-    labels = link_groups(members, stage(sets, "sets"), SIMILARITY)
+    texts = lines.where(listed(F.xxhash64(same))).groupBy(same.alias("id")).agg(F.first("line").alias("items"))
+    labels = link_groups(members, stage(texts, "lines"), SIMILARITY, shingles)
     labelled = (places.join(labels.withColumnRenamed("id", "same"), "same", "left")
                 .select("id", "line_no", F.coalesce("label", "same").alias("label")))
     first = stage(labelled.groupBy("label").agg(F.min(F.struct("id", "line_no")).alias("first")), "first")
@@ -79,9 +84,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Documents left without any text go, and so do those that had none; rows without an id
     stay as they are.  Columns and their order stay.
     """
-    dropped = (line_groups(docs, id_col, text_col).where(~F.col("kept"))
-               .groupBy(F.col(id_col).alias("_id")).agg(F.collect_set("line_no").alias("_dropped")))
-    rows = docs.join(stage(dropped, "dropped"), F.col(id_col) == F.col("_id"), "left")
-    rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_dropped", i)), "\n")
-    text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(rest)
-    return rows.withColumn(text_col, text).where(F.length(F.btrim(text_col, F.lit(BLANKS + "\n"))) > 0).select(*docs.columns)
+    groups = line_groups(docs, id_col, text_col).where(~F.col("kept"))
+    dropped = stage(groups.groupBy(F.col(id_col).alias("id")).agg(F.array_sort(F.collect_set("line_no")).alias("gone")), "dropped")
+    # One struct holds all columns, whatever their names.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"))
+    maybe = F.col("id").isNotNull() & membership(dropped.select(F.xxhash64("id").alias("h")))(F.xxhash64("id"))
+    rows = rows.where(maybe).join(dropped, "id", "left").unionByName(rows.where(~maybe), allowMissingColumns=True)
+
+    def rest(lines: Column) -> Column:
+        """The lines between each two that go."""
+        edges = F.concat(F.array(F.lit(-1)), "gone", F.array(F.size(lines)))
+        return let(edges, lambda at: F.flatten(F.transform(F.sequence(F.lit(1), F.size(at) - 1), lambda i: F.slice(
+            lines, F.get(at, i - 1) + 2, F.get(at, i) - F.get(at, i - 1) - 1))))
+
+    text = F.col(f"row.{text_col}")
+    left = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(let(F.split(text, "\n"), rest), "\n"))
+    rows = rows.withColumn("left", left).where(F.length(F.btrim("left", F.lit(BLANKS + "\n"))) > 0)
+    return rows.select(*[F.col("left").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -11,6 +11,8 @@ every pair of a bucket has been either compared or joined through others by the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = now
 
 
-def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def link_groups(members: DataFrame, sets: DataFrame, percent: int, items: Callable[[Column], Column] = lambda own: own) -> DataFrame:
     """``(id, label)`` of all ids that are linked with a smaller one, label being the smallest of the group.
 
     ``members`` has (bucket, id), each id at most once in a bucket, and ``sets`` the distinct
-    items of each of these ids as (id, items).  Two ids of a bucket are linked if their sets
+    items of each of these ids as (id, items), or what ``items`` makes them of.  Two ids of a bucket are linked if their sets
     have ``percent`` of their union in common.
     """
     def similar(size_a: Column, size_b: Column, different: Column) -> Column:
@@ -61,6 +63,7 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     .where("id <> leader"), "buckets")
     compared = (members.select("leader", "id").distinct()
                 .join(sets.select(F.col("id").alias("leader"), F.col("items").alias("theirs")), "leader").join(sets, "id"))
+    compared = compared.select("leader", "id", items(F.col("items")).alias("items"), items(F.col("theirs")).alias("theirs"))
     compared = stage(compared.select("leader", "id", F.size("items").alias("size"), F.size("theirs").alias("leader_size"), F.concat(
         F.array_except("items", "theirs"), F.array_except("theirs", "items")).alias("apart")), "compared")
     links = compared.where(similar(F.col("size"), F.col("leader_size"), F.size("apart")))
@@ -79,7 +82,8 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         leaders = now.where((F.col("place") >= done) & (F.col("place") < reach)).select(
             "bucket", *[F.col(c).alias(f"{c}_a") for c in ("rank", "label", "size", "apart")])
         a, b = F.size("apart_a"), F.size("apart")
-        least = F.abs(a - b)  # if one list of differences holds the other
+        # If one list of differences holds the other, or one set the other.
+        least = F.greatest(F.abs(a - b), F.abs(F.col("size_a") - F.col("size")))
         found = leaders.join(now, (leaders["bucket"] == now["bucket"]) & (F.col("rank") > F.col("rank_a"))
                              & (F.col("label") != F.col("label_a")) & similar(F.col("size_a"), F.col("size"), least)
                              & similar(F.col("size_a"), F.col("size"), a + b - 2 * F.size(F.array_intersect("apart_a", "apart"))))
