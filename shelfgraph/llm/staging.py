@@ -14,11 +14,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the session's shared checkpoint folder and read it back.
 
     This cuts the lineage: later steps survive the loss of any executor without
-    computing ``df`` again.
+    computing ``df`` again.  Spark deletes the shuffle files of finished plans once the driver's garbage
+    collector has found them, which it is asked to do here; they would otherwise pile up until the end.
     """
     spark = df.sparkSession
     path = storage.run_dir(spark, name)
     df.write.parquet(path)
+    spark.sparkContext._jvm.java.lang.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
