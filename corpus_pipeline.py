@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph.llm import decontamination, jobs, line_dedup, near_dedup, packing, quality_rules
-from shelfgraph.llm.staging import stage
+from shelfgraph.llm.staging import membership, stage
 from shelfgraph.llm.text import words
 
 #: Benchmark items of fewer words are everyday phrases; documents that hold one stay.
@@ -28,12 +28,20 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(key, F.monotonically_increasing_id()), key
 
 
+def _without(rows: DataFrame, key: str, gone: DataFrame) -> DataFrame:
+    """``rows`` without those whose key is in ``gone``; only texts of rows that may be are shuffled."""
+    gone = stage(gone.select(key).distinct(), "gone")
+    maybe = membership(gone.select(F.xxhash64(key).alias("h")))(F.xxhash64(key))
+    return rows.where(~maybe).unionByName(rows.where(maybe).join(gone, key, "left_anti"))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules; those without text don't."""
-    rows, key = _keyed(docs)
-    # Stored first: a filter on the verdict would otherwise measure each text again per rule.
-    verdicts = stage(quality_rules.quality_verdicts(rows, id_col=key).select(key, "kept"), "verdicts")
-    return rows.join(verdicts.where("kept"), key, "left_semi").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", "lang")
+    verdicts = quality_rules.quality_verdicts(rows, id_col="row")
+    # A filter that needs the row number stays behind the verdict; moved before it, each rule would measure the text again.
+    numbered = verdicts.select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return numbered.where("kept and number >= 0").select("row.*")
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,15 +54,14 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
     rows, key = _keyed(docs)
-    return rows.join(near_dedup.near_duplicates(rows, id_col=key).where("kept"), key, "left_semi").select(*docs.columns)
+    return _without(rows, key, near_dedup.near_duplicates(rows, id_col=key).where("not kept")).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark, short items aside."""
     rows, key = _keyed(docs)
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.size(words(F.col("text"))) >= LEAST_BENCHMARK_WORDS)
-    leaks = decontamination.benchmark_passages(rows, benchmark, id_col=key)
-    return rows.join(leaks.select(key).distinct(), key, "left_anti").select(*docs.columns)
+    return _without(rows, key, decontamination.benchmark_passages(rows, benchmark, id_col=key)).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
