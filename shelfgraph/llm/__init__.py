@@ -1,7 +1,7 @@
 """Jobs that turn raw web text into training data: filtering, deduplication, scoring and packing.
 
-Functions that run in Python workers are sent by value, so executors need numpy and
-pyarrow but no copy of this package.
+Functions that run in Python workers are sent by value, but what they cache is found by name, so
+executors need a copy of this package beside numpy and pyarrow.
 """
 
 import sys

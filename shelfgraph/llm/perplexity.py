@@ -14,8 +14,8 @@ from shelfgraph.llm.staging import membership, stage
 #: Symbols are UTF-16 code units, so that a sequence of four fills one BIGINT.
 ORDER, SYMBOL_BITS = 4, 16
 HELD_OUT = 5
-#: A sequence is frequent if it makes up more than this part of all text; there can't be more than 2**19.
-FREQUENT = 1 / 2**19
+#: A sequence is frequent if it makes up more than this part of all text; there can't be more than 2**21.
+FREQUENT = 1 / 2**21
 BLOCK = 1 << 20
 
 
