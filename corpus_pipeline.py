@@ -9,11 +9,13 @@ result, and columns beside ``doc_id``, ``text`` and ``n_chars`` are passed on wh
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph.llm import decontamination, jobs, line_dedup, near_dedup, packing, quality_rules
-from shelfgraph.llm.staging import membership, stage
+from shelfgraph.llm.staging import membership, settled, stage
 from shelfgraph.llm.text import words
 
 #: Benchmark items of fewer words are everyday phrases; documents that hold one stay.
@@ -28,9 +30,9 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(key, F.monotonically_increasing_id()), key
 
 
-def _without(rows: DataFrame, key: str, gone: DataFrame) -> DataFrame:
-    """``rows`` without those whose key is in ``gone``; only texts of rows that may be are shuffled."""
-    gone = stage(gone.select(key).distinct(), "gone")
+def _without(rows: DataFrame, key: str, found: Callable[[], DataFrame]) -> DataFrame:
+    """``rows`` without those whose key is in what ``found`` returns; only texts of rows that may be are shuffled."""
+    gone = settled(lambda: found().select(key).distinct(), "gone")
     maybe = membership(gone.select(F.xxhash64(key).alias("h")))(F.xxhash64(key))
     return rows.where(~maybe).unionByName(rows.where(maybe).join(gone, key, "left_anti"))
 
@@ -54,14 +56,14 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
     rows, key = _keyed(docs)
-    return _without(rows, key, near_dedup.near_duplicates(rows, id_col=key).where("not kept")).select(*docs.columns)
+    return _without(rows, key, lambda: near_dedup.near_duplicates(rows, id_col=key).where("not kept")).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark, short items aside."""
     rows, key = _keyed(docs)
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.size(words(F.col("text"))) >= LEAST_BENCHMARK_WORDS)
-    return _without(rows, key, decontamination.benchmark_passages(rows, benchmark, id_col=key)).select(*docs.columns)
+    return _without(rows, key, lambda: decontamination.benchmark_passages(rows, benchmark, id_col=key)).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

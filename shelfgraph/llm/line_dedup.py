@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.linking import link_groups
-from shelfgraph.llm.staging import membership, stage
+from shelfgraph.llm.staging import membership, settled, stage
 from shelfgraph.llm.text import let
 
 SIMILARITY = 80  # per cent
@@ -38,6 +38,29 @@ def shingles(line: Column) -> Column:
     return F.when(F.length(line) < SHINGLE, F.array(F.hash(line))).otherwise(F.array_distinct(F.transform(every, lambda s: F.hash(s))))
 
 
+def _bucket_members(lines: DataFrame) -> DataFrame:
+    """``(bucket, id)`` of the lines, known by two hashes, that share a band of their signatures with another."""
+    code, starts = _windows(F.col("line"))
+    windows = lines.select("h1", "h2", code.alias("code"), starts.alias("starts")).select("h1", "h2", "code", F.explode("starts").alias("at"))
+    hashes = windows.select("h1", "h2", F.xxhash64(F.substring("code", F.col("at") * 4 + 1, F.lit(4 * SIGNATURE_SHINGLE))).alias("h"))
+    # A permutation of random hashes is the exclusive or with a constant.
+    signed = hashes.groupBy("h1", "h2").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)])
+    bands = [F.xxhash64(F.lit(b), f"m{b}", f"m{(b + 1) % BANDS}") for b in range(BANDS)]
+    signed = stage(signed.select(F.struct("h1", "h2").alias("same"), F.array(*bands).alias("bands")), "signatures")
+    members = signed.select(F.explode("bands").alias("bucket"), F.col("same").alias("id"))
+    shared = stage(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared")
+    return members.where(membership(shared)(F.col("bucket"))).join(shared, "bucket", "left_semi")
+
+
+def _labels(lines: DataFrame) -> DataFrame:
+    """``(id, label)`` of the lines that are linked with a smaller one."""
+    same = F.struct("h1", "h2")
+    members = settled(lambda: _bucket_members(lines), "members")
+    listed = membership(members.select(F.xxhash64("id").alias("h")))
+    texts = lines.where(listed(F.xxhash64(same))).groupBy(same.alias("id")).agg(F.first("line").alias("items"))
+    return link_groups(members, stage(texts, "lines"), SIMILARITY, shingles)
+
+
 def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group lines whose character shingles overlap by 80 % or more; one row per line that has text.
 
@@ -57,19 +80,7 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     same = F.struct("h1", "h2")
     places = stage(lines.select("id", "line_no", same.alias("same")), "places")
 
-    code, starts = _windows(F.col("line"))
-    windows = lines.select("h1", "h2", code.alias("code"), starts.alias("starts")).select("h1", "h2", "code", F.explode("starts").alias("at"))
-    hashes = windows.select("h1", "h2", F.xxhash64(F.substring("code", F.col("at") * 4 + 1, F.lit(4 * SIGNATURE_SHINGLE))).alias("h"))
-    # A permutation of random hashes is the exclusive or with a constant.
-    signed = hashes.groupBy("h1", "h2").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)])
-    bands = [F.xxhash64(F.lit(b), f"m{b}", f"m{(b + 1) % BANDS}") for b in range(BANDS)]
-    signed = stage(signed.select(same.alias("same"), F.array(*bands).alias("bands")), "signatures")
-    members = signed.select(F.explode("bands").alias("bucket"), F.col("same").alias("id"))
-    shared = stage(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared")
-    members = stage(members.where(membership(shared)(F.col("bucket"))).join(shared, "bucket", "left_semi"), "members")
-    listed = membership(members.select(F.xxhash64("id").alias("h")))
-    texts = lines.where(listed(F.xxhash64(same))).groupBy(same.alias("id")).agg(F.first("line").alias("items"))
-    labels = link_groups(members, stage(texts, "lines"), SIMILARITY, shingles)
+    labels = settled(lambda: _labels(lines), "labels")
     labelled = (places.join(labels.withColumnRenamed("id", "same"), "same", "left")
                 .select("id", "line_no", F.coalesce("label", "same").alias("label")))
     first = stage(labelled.groupBy("label").agg(F.min(F.struct("id", "line_no")).alias("first")), "first")
@@ -84,8 +95,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Documents left without any text go, and so do those that had none; rows without an id
     stay as they are.  Columns and their order stay.
     """
-    groups = line_groups(docs, id_col, text_col).where(~F.col("kept"))
-    dropped = stage(groups.groupBy(F.col(id_col).alias("id")).agg(F.array_sort(F.collect_set("line_no")).alias("gone")), "dropped")
+    def gone() -> DataFrame:
+        groups = line_groups(docs, id_col, text_col).where(~F.col("kept"))
+        return groups.groupBy(F.col(id_col).alias("id")).agg(F.array_sort(F.collect_set("line_no")).alias("gone"))
+
+    dropped = settled(gone, "dropped")
     # One struct holds all columns, whatever their names.
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"))
     maybe = F.col("id").isNotNull() & membership(dropped.select(F.xxhash64("id").alias("h")))(F.xxhash64("id"))

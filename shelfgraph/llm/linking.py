@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgraph.llm.staging import stage
+from shelfgraph.llm.staging import settled, stage
 
 LEADER_GROWTH = 8
 
@@ -58,36 +58,36 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int, items: Callab
         return 100 * (both - different) >= percent * (both + different)  # twice the intersection and the union
 
     rank = F.xxhash64("id")
+    # Members of several buckets with the same leader are compared with it, and with each other, once.
     counts = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(rank.alias("rank"), "id")).alias("first")).where("n > 1")
-    members = stage(members.join(counts, "bucket").select("bucket", "id", "n", rank.alias("rank"), F.col("first.id").alias("leader"))
-                    .where("id <> leader"), "buckets")
-    compared = (members.select("leader", "id").distinct()
-                .join(sets.select(F.col("id").alias("leader"), F.col("items").alias("theirs")), "leader").join(sets, "id"))
+    met = stage(members.join(counts, "bucket").select(F.col("first.id").alias("leader"), "id").where("id <> leader").distinct(), "met")
+    compared = met.join(sets.select(F.col("id").alias("leader"), F.col("items").alias("theirs")), "leader").join(sets, "id")
     compared = compared.select("leader", "id", items(F.col("items")).alias("items"), items(F.col("theirs")).alias("theirs"))
     compared = stage(compared.select("leader", "id", F.size("items").alias("size"), F.size("theirs").alias("leader_size"), F.concat(
         F.array_except("items", "theirs"), F.array_except("theirs", "items")).alias("apart")), "compared")
     links = compared.where(similar(F.col("size"), F.col("leader_size"), F.size("apart")))
-    labels = connected_components(links.select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    labels = settled(lambda: connected_components(links.select(F.col("leader").alias("a"), F.col("id").alias("b"))), "labels")
     place = (F.col("rank") / 2.0**64 + 0.5) * F.col("n")
     done = 0.0
     while True:
-        now = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        mixed = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        now = stage(now.join(mixed.select("bucket"), "bucket", "left_semi"), "unsettled")
+        now = met.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        mixed = now.groupBy("leader").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low <> high")
+        now = stage(now.join(mixed.select("leader", "n"), "leader").withColumn("rank", rank), "unsettled")
         largest = now.agg(F.max("n")).first()[0]
         if largest is None or done >= largest:
             return labels
         reach = max(1.0, done) * LEADER_GROWTH
-        now = now.join(compared, ["leader", "id"]).select("bucket", "rank", "label", "size", "apart", place.alias("place"))
+        now = now.join(compared, ["leader", "id"]).select("leader", "rank", "label", "size", "apart", place.alias("place"))
         leaders = now.where((F.col("place") >= done) & (F.col("place") < reach)).select(
-            "bucket", *[F.col(c).alias(f"{c}_a") for c in ("rank", "label", "size", "apart")])
+            "leader", *[F.col(c).alias(f"{c}_a") for c in ("rank", "label", "size", "apart")])
         a, b = F.size("apart_a"), F.size("apart")
         # If one list of differences holds the other, or one set the other.
         least = F.greatest(F.abs(a - b), F.abs(F.col("size_a") - F.col("size")))
-        found = leaders.join(now, (leaders["bucket"] == now["bucket"]) & (F.col("rank") > F.col("rank_a"))
+        found = leaders.join(now, (leaders["leader"] == now["leader"]) & (F.col("rank") > F.col("rank_a"))
                              & (F.col("label") != F.col("label_a")) & similar(F.col("size_a"), F.col("size"), least)
                              & similar(F.col("size_a"), F.col("size"), a + b - 2 * F.size(F.array_intersect("apart_a", "apart"))))
-        merged = connected_components(found.select(F.col("label_a").alias("a"), F.col("label").alias("b")))
+        pairs = found.select(F.col("label_a").alias("a"), F.col("label").alias("b"))
+        merged = settled(lambda pairs=pairs: connected_components(pairs), "merged")
         moved = labels.join(merged.select(F.col("id").alias("label"), F.col("label").alias("to")), "label", "left")
         labels = stage(moved.select("id", F.coalesce("to", "label").alias("label")).unionByName(merged), "labels")
         done = reach

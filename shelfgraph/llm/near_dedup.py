@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.linking import link_groups
-from shelfgraph.llm.staging import membership, stage
+from shelfgraph.llm.staging import membership, settled, stage
 from shelfgraph.llm.text import ascii_lower, words
 
 SHINGLE_WORDS = 5
@@ -80,6 +80,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ], ["id", "size", "same", "shingles", "bands"])
 
 
+def _labels(signed: DataFrame) -> DataFrame:
+    """``(id, label)`` of the shingle sets that are linked with a smaller one."""
+    members = signed.select(F.explode("bands").alias("bucket"), F.col("same").alias("id")).distinct()
+    shared = stage(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared")
+    members = stage(members.where(membership(shared)(F.col("bucket"))).join(shared, "bucket", "left_semi"), "members")
+    listed = membership(members.select(F.xxhash64("id").alias("h")))
+    sets = signed.where(listed(F.xxhash64("same"))).groupBy(F.col("same").alias("id")).agg(F.first("shingles").alias("items"))
+    return link_groups(members, stage(sets, "sets"), SIMILARITY)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose five-word shingle sets overlap by 85 % or more.
 
@@ -98,12 +108,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          F.transform(words(ascii_lower(F.col(text_col))), lambda w: F.xxhash64(w)).alias("words"))
     signed = stage(hashed.mapInArrow(
         _signatures, "id long, size long, same binary, shingles array<long>, bands array<long>"), "signatures")
-    members = signed.select(F.explode("bands").alias("bucket"), F.col("same").alias("id")).distinct()
-    shared = stage(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared")
-    members = stage(members.where(membership(shared)(F.col("bucket"))).join(shared, "bucket", "left_semi"), "members")
-    listed = membership(members.select(F.xxhash64("id").alias("h")))
-    sets = signed.where(listed(F.xxhash64("same"))).groupBy(F.col("same").alias("id")).agg(F.first("shingles").alias("items"))
-    labels = link_groups(members, stage(sets, "sets"), SIMILARITY)
+    labels = settled(lambda: _labels(signed), "labels")
     rows = (signed.select("id", "size", "same").join(labels.select(F.col("id").alias("same"), "label"), "same", "left")
             .withColumn("label", F.coalesce("label", "same")))
     first = stage(rows.where("size > 0").groupBy("label").agg(F.min("id").alias("component_id")), "first")

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline as pipeline
+from shelfgraph import storage
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars int, row_key string, id string"
 
@@ -72,3 +73,20 @@ def test_packing_and_empty_tables(spark, table, folder):
     assert all(len(r.ids) == r.length for r in pieces)
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_finished_steps_leave_no_tables(spark, table, folder):
+    def staged():
+        return {name.split("-run-")[0]: name for name in storage.list_dirs(spark, f"{storage.work_root(spark)}/shelfgraph")
+                if "-run-" in name and name not in before}
+
+    docs = table((1, prose(1)), (2, prose(1) + " end"), (3, prose(2)), (4, f"{prose(3)}\n{prose(1)}"))
+    for function, left in ((pipeline.new_lines, {"dropped", "membership"}), (pipeline.one_of_each, {"gone", "membership"})):
+        before = set(storage.list_dirs(spark, f"{storage.work_root(spark)}/shelfgraph"))
+        assert function(spark, docs, folder).count() and set(staged()) == left
+
+
+def test_deletes_only_own_folders(spark, tmp_path):
+    with pytest.raises(KeyError):
+        storage.delete_run_dir(spark, str(tmp_path))
+    assert tmp_path.exists()
