@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfgraph import vocab
-from shelfgraph.operators import search
-from shelfgraph.operators.requests import answer_search_requests
+from shelfgraph.operators import block_search, search
+from shelfgraph.operators.requests import answer_search_requests, search_request_hit_counts
 from shelfgraph.plans import folder as reports
 from tests.brute import BruteIndex, levenshtein
 
@@ -117,3 +117,21 @@ def test_single_search_equals_logged_search(spark, folder, index):
     log = spark.createDataFrame([(1, vocab.NAME, "  lyrvo   KIENDSURK ")], "request_id bigint, field string, query string")
     logged = answer_search_requests(index, log).orderBy("rank").collect()
     assert [(r.rank, r.id, r.score) for r in hits.collect()] == [(r.rank, r.id, r.score) for r in logged]
+
+
+def test_searches_over_many_blocks_of_books(spark, index, brute, monkeypatch):
+    monkeypatch.setattr(block_search, "BOOKS", 40)
+    monkeypatch.setattr(block_search, "SEARCHES", 3)
+    asked = [(vocab.NAME, "lyrvo kiendsurk"), (vocab.NAME, '"the lyrvo"'), (vocab.NAME, '"the"'), (vocab.DESCRIPTION, "of the of"),
+             (vocab.DESCRIPTION, '" Of the "'), (vocab.DESCRIPTION, '"the the"'), (vocab.NAME, "nowhere"), ("title", "the"), (None, "the"), (vocab.NAME, None)]
+    log = spark.createDataFrame([(i, *a) for i, a in enumerate(asked)], "request_id long, field string, query string")
+    counts = {r.request_id: r.total for r in search_request_hit_counts(index, log).collect()}
+    answers = answer_search_requests(index, log, 7).collect()
+    for i, (field, query) in enumerate(asked):
+        hits = {}
+        if field in vocab.INDEX_FIELDS and query:
+            hits = brute.near(field, query.strip('"'), 0) if '"' in query else brute.any(field, query)
+        assert counts[i] == len(hits)
+        best = sorted((-round(score, 6), book) for book, score in hits.items())[:7]
+        own = sorted((r.rank, r.id, r.score) for r in answers if r.request_id == i)
+        assert own == [(n, book, pytest.approx(-score, abs=2e-6)) for n, (score, book) in enumerate(best, 1)]
