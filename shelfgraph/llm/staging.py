@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph import storage
 
-#: Folders staged since the innermost :func:`settled` began.
-_STEPS: ContextVar[list[str]] = ContextVar("steps")
-
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the session's shared checkpoint folder and read it back.
@@ -23,7 +19,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = storage.run_dir(spark, name)
-    _STEPS.get([]).append(path)
+    storage.STEPS.get([]).append(path)
     df.write.parquet(path)
     spark.sparkContext._jvm.java.lang.System.gc()
     return spark.read.schema(df.schema).parquet(path)
@@ -35,11 +31,11 @@ def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
     Nothing else that ``make`` staged may be in use afterwards.
     """
     steps: list[str] = []
-    outer = _STEPS.set(steps)
+    outer = storage.STEPS.set(steps)
     try:
         df = make()
     finally:
-        _STEPS.reset(outer)
+        storage.STEPS.reset(outer)
     result = stage(df, name)
     for path in steps:
         storage.delete_run_dir(df.sparkSession, path)
