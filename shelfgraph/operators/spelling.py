@@ -55,7 +55,8 @@ def suggest_spellings(requests: DataFrame, term_stats: DataFrame, field_stats: D
     known = term_stats.select("field", "term", "df", F.explode(_keys(F.col("term"))).alias("part")).select(
         "field", "term", "df", F.xxhash64("field", F.length("term"), "part").alias("key"))
     edits = F.levenshtein(F.col("word"), F.col("term"), MAX_EDITS)
-    near = known.join(asked, ["key", "field"]).select("field", "word", "term", "df", edits.alias("edits")).where("edits >= 0")
+    # Neither side is small: each word and term has up to hundreds of keys, which size estimates leave out.
+    near = known.join(asked.hint("shuffle_merge"), ["key", "field"]).select("field", "word", "term", "df", edits.alias("edits")).where("edits >= 0")
     best = near.groupBy("field", "word").agg(F.min(F.struct("edits", (-F.col("df")).alias("few"), "term")).alias("best"))
     return missing.join(best, ["field", "word"], "left").select(
         "field", "word", "requests", F.col("best.term").alias("suggestion"), F.col("best.edits").alias("edits"), (-F.col("best.few")).alias("df"))

@@ -41,3 +41,10 @@ def test_no_pairs_of_all_words(spark, data_dir):
 
     plan = reports.suggest_spellings(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_keys_of_terms_are_not_broadcast(spark, data_dir):
+    from shelfgraph.plans import folder as reports
+
+    plan = reports.suggest_spellings(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key#" in plan and "BroadcastHashJoin [key#" not in plan
