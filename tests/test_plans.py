@@ -9,6 +9,7 @@ from shelfgraph.operators import search
 from shelfgraph.operators.catalog import build_catalog
 from shelfgraph.operators.requests import answer_search_requests
 from shelfgraph.plans import folder as reports
+from shelfgraph.plans import jobs
 from shelfgraph.sources import dump
 from shelfgraph.sources.feed import read_catalog_feed, read_search_requests
 
@@ -82,3 +83,17 @@ def test_term_buckets_prune_and_keep_results(spark, folder, scratch, monkeypatch
     a = sorted(tuple(r) for r in answer_search_requests(bucketed, log).collect())
     b = sorted(tuple(r) for r in answer_search_requests(plain, log).collect())
     assert a == b
+
+
+def test_subgraph_reads_parsed_statements(spark, scratch, data_dir, monkeypatch):
+    seen = []
+    select = jobs.subgraph.lines_about_books
+
+    def lines_about_books(classified):
+        seen.append(classified._jdf.queryExecution().optimizedPlan().toString())
+        return select(classified)
+
+    monkeypatch.setattr(jobs.subgraph, "lines_about_books", lines_about_books)
+    folder = f"{data_dir}/sf0.001"
+    lines = jobs.extract_book_subgraph(spark, f"{folder}/dump_lines.parquet", f"{folder}/iri_prefixes.parquet", scratch)
+    assert lines.count() > 0 and len(seen) == 1 and "regexp_replace" not in seen[0]
