@@ -99,3 +99,20 @@ def test_compacted_index_equals_appended_one(spark, scratch, data_dir):
     assert jobs.applied_batches(compacted) == jobs.applied_batches(appended)
     again = jobs.append_to_index(spark, feed_path, f"{scratch}/compacted")
     assert again.committed_parts() == ["000000"]
+
+
+def test_many_deliveries_take_no_more_jobs_than_few(spark, scratch):
+    """Deliveries made up for the test: every third record comes again in the next delivery."""
+    def jobs_for(deliveries):
+        rows = [(f"b{n - (n % 3 == 0)}", n // 4, [f"title {n}"]) for n in range(4 * deliveries)]
+        feed = spark.createDataFrame(rows, "id string, batch_no long, names array<string>").withColumn(
+            "delivered_at", F.timestamp_seconds(F.col("batch_no") * 86_400))
+        path = f"{scratch}/feed-{deliveries}"
+        feed.select(*[F.col(f.name) if f.name in feed.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                      for f in schemas.CATALOG_FEED]).write.parquet(path)
+        spark.sparkContext.setJobGroup(path, "appends")
+        index = jobs.append_to_index(spark, path, f"{scratch}/index-{deliveries}")
+        assert len(index.committed_parts()) == deliveries
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
+
+    assert jobs_for(12) < 2 * jobs_for(3)
