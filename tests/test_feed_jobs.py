@@ -113,6 +113,11 @@ def test_many_deliveries_take_no_more_jobs_than_few(spark, scratch):
         spark.sparkContext.setJobGroup(path, "appends")
         index = jobs.append_to_index(spark, path, f"{scratch}/index-{deliveries}")
         assert len(index.committed_parts()) == deliveries
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
-
-    assert jobs_for(12) < 2 * jobs_for(3)
+        appends = len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
+        spark.sparkContext.setJobGroup(f"{path}-merges", "merges")
+        assert jobs.upsert_feed(spark, path, f"{scratch}/current-{deliveries}").count() == index.indexed().count()
+        return appends, len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{path}-merges"))
+
+    few, many = jobs_for(3), jobs_for(12)
+    assert many[0] < 2 * few[0]
+    assert many[1] < 2 * few[1]
