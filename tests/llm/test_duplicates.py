@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from shelfgraph.llm import linking, line_dedup, near_dedup
 from shelfgraph.llm.decontamination import benchmark_passages
 
@@ -40,6 +42,26 @@ def test_near_duplicates_against_all_pairs(make_docs):
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
 
 
+def test_groups_of_more_than_one_block(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK", 8)
+    rng = random.Random(3)
+    # Four chains of sets, each set like its neighbours alone, and copies of one set with an item of their own.
+    sets = {40 * c + i: set(range(1000 * c + 3 * i, 1000 * c + 3 * i + 60)) for c in range(4) for i in range(40)}
+    sets |= {200 + i: {*range(5000, 5060), 6000 + i} for i in range(60)}
+    ids = dict(zip(sets, rng.sample(range(1000), len(sets)), strict=True))
+    sets = {ids[i]: s for i, s in sets.items()}
+    members = spark.createDataFrame([(1, i) for i in sets], "bucket long, id long")
+    items = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, items array<long>")
+    got = {r.id: r.label for r in linking.link_groups(members, items, 85).collect()}
+    assert {i: got.get(i, i) for i in sets} == _groups(sets, 85)
+
+
+def test_work_grows_with_unlinked_sets_alone():
+    items = np.concatenate([[*range(60), 100 + i] for i in range(3000)])
+    pairs = linking.similar_pairs(items, np.arange(1, 3001) * 61, 85)
+    assert len(pairs) == 1 and len(pairs[0][1]) == 2999
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {(r.id, r.label) for r in linking.connected_components(edges).collect()}
