@@ -60,33 +60,46 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingled(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], pa.Array]]:
+    """Some rows of the batch at a time with their shingle sets and a digest of each set; word hashes are the last column."""
     with np.errstate(over="ignore"):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                lists = part.column(1)
-                ends = lists.offsets.to_numpy()
-                values = lists.values.to_numpy(zero_copy_only=False).view(np.uint64)
-                sets = [shingle_set(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                sizes = np.array([len(s) for s in sets], dtype=np.int64)
-                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                flat = np.concatenate(sets).view(np.int64) if sets else np.empty(0, np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(sizes),
-                    pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(offsets, pa.array(flat)),
-                    pa.array([band_hashes(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                ], ["id", "size", "same", "shingles", "bands"])
-
-
-def _labels(signed: DataFrame) -> DataFrame:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            lists = part.column(part.num_columns - 1)
+            ends = lists.offsets.to_numpy()
+            values = lists.values.to_numpy(zero_copy_only=False).view(np.uint64)
+            sets = [shingle_set(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield part, sets, pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary())
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, sets, same in _shingled(batch):
+            yield pa.RecordBatch.from_arrays([
+                part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()), same,
+                pa.array([band_hashes(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+            ], ["id", "source", "size", "same", "bands"])
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, sets, same in _shingled(batch):
+            offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            flat = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([same, pa.ListArray.from_arrays(offsets, pa.array(flat))], ["id", "items"])
+
+
+def _labels(hashed: DataFrame, signed: DataFrame) -> DataFrame:
     """``(id, label)`` of the shingle sets that are linked with a smaller one."""
     members = signed.select(F.explode("bands").alias("bucket"), F.col("same").alias("id")).distinct()
     shared = stage(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared")
     members = stage(members.where(membership(shared)(F.col("bucket"))).join(shared, "bucket", "left_semi"), "members")
-    listed = membership(members.select(F.xxhash64("id").alias("h")))
-    sets = signed.where(listed(F.xxhash64("same"))).groupBy(F.col("same").alias("id")).agg(F.first("shingles").alias("items"))
+    # Sets are made again for those texts alone that may be linked, one text for each set.
+    wanted = members.select(F.col("id").alias("same")).distinct()
+    texts = signed.join(wanted, "same", "left_semi").groupBy("same").agg(F.min("source").alias("source")).select("source")
+    texts = stage(texts, "texts")
+    sets = hashed.where(membership(texts)(F.col("source"))).select("words").mapInArrow(_sets, "id binary, items array<long>")
+    sets = sets.groupBy("id").agg(F.first("items").alias("items"))
     return link_groups(members, stage(sets, "sets"), SIMILARITY)
 
 
@@ -104,11 +117,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     candidates, and each link is confirmed on the full sets.  At 85 % overlap the chance
     that no band proposes a pair is about 1 in 100,000.
     """
-    hashed = docs.select(F.col(id_col).cast("long").alias("id"),
+    hashed = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("source"),
                          F.transform(words(ascii_lower(F.col(text_col))), lambda w: F.xxhash64(w)).alias("words"))
     signed = stage(hashed.mapInArrow(
-        _signatures, "id long, size long, same binary, shingles array<long>, bands array<long>"), "signatures")
-    labels = settled(lambda: _labels(signed), "labels")
+        _signatures, "id long, source long, size long, same binary, bands array<long>"), "signatures")
+    labels = settled(lambda: _labels(hashed, signed), "labels")
     rows = (signed.select("id", "size", "same").join(labels.select(F.col("id").alias("same"), "label"), "same", "left")
             .withColumn("label", F.coalesce("label", "same")))
     first = stage(rows.where("size > 0").groupBy("label").agg(F.min("id").alias("component_id")), "first")

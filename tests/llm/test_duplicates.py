@@ -42,6 +42,20 @@ def test_near_duplicates_against_all_pairs(make_docs):
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
 
 
+def test_shingle_sets_are_stored_for_candidates_alone(make_docs, monkeypatch):
+    stored, stage = {}, near_dedup.stage
+
+    def noted(df, name):
+        table = stage(df, name)
+        stored[name] = (table.count(), table.columns)
+        return table
+
+    monkeypatch.setattr(near_dedup, "stage", noted)
+    near_dedup.near_duplicates(make_docs(*_near_copies(2, 400, 1), *(t for i in range(2, 9) for t in _near_copies(1, 400, i)))).collect()
+    assert stored["signatures"] == (9, ["id", "source", "size", "same", "bands"])
+    assert stored["sets"][0] == 2
+
+
 def test_groups_of_more_than_one_block(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK", 8)
     rng = random.Random(3)
